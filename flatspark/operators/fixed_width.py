@@ -39,7 +39,9 @@ def rebuild_line(fields: Column, widths: Column) -> Column:
     )
 
 
-def fixed_width_files(landed_files: DataFrame, catalog: DataFrame, layout_id: Column | None = None) -> DataFrame:
+def fixed_width_files(
+    landed_files: DataFrame, catalog: DataFrame, layout_id: Column | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Fixed-width deliveries with their layout and a rejection reason before decoding.
 
     ``layout_id`` overrides the file's own layout (a request may name another).
@@ -49,7 +51,7 @@ def fixed_width_files(landed_files: DataFrame, catalog: DataFrame, layout_id: Co
     files = landed_files.filter(F.col("file_format") == "fixed_width")
     lid = F.col("layout_id") if layout_id is None else layout_id
     files = files.select(
-        "file_id", "path", "source_system", "business_date", "received_at", lid.alias("layout_id")
+        "file_id", "path", "source_system", "business_date", "received_at", *keep, lid.alias("layout_id")
     )
     cat = catalog.select(
         "layout_id", "names", "widths", "starts", "total_width", "charset", "header_on", "personal",

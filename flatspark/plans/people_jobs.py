@@ -3,7 +3,6 @@ quarantining, merging into current records and delivery comparisons."""
 
 from __future__ import annotations
 
-import hashlib
 import json
 import time
 from dataclasses import dataclass
@@ -26,7 +25,7 @@ from flatspark.operators.people import (
     record_lines,
     valid_people,
 )
-from flatspark.sources.storage import job_dir, materialize
+from flatspark.sources.storage import job_dir, materialize, source_tag
 from flatspark.sources.tables import Landing
 from flatspark.sources.text_files import with_header_first, write_lines
 
@@ -196,8 +195,7 @@ def person_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
     scan = plan_people(Landing(spark, data_dir))
     v = hash_personal(_valid_with_files(scan))
     updates = current_records(v)
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    tgt = target or f"{job_dir(spark, 'person_upsert')}/{tag}"
+    tgt = target or f"{job_dir(spark, 'person_upsert')}/{source_tag(data_dir)}"
     cur = merge_current(spark, updates, tgt)
     return cur.select("person_id", *CURRENT_COLUMNS, "updated_at", "file_id")
 

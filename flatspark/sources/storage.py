@@ -8,6 +8,7 @@ temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,6 +34,11 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/flatspark/{job}"
 
 
+def source_tag(data_dir: str) -> str:
+    """Short stable tag of an input folder, so stateful jobs keep separate state per input."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job."""
     return f"{work_root(spark)}/flatspark/{job}/run-{uuid.uuid4().hex}"

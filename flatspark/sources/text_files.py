@@ -18,10 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatspark.functions.charset import UTF_8, WINDOWS_1252, to_latin1_carrier
+from flatspark.functions.charset import C1_CP1252, C1_LATIN1, UTF_8, WINDOWS_1252, to_latin1_carrier
 
 # Characters that cannot occur in written lines; they disable quoting,
 # separation and comments when the CSV writer is used as a plain line writer.
+_LATIN1_CARRIER = str.maketrans(C1_CP1252, C1_LATIN1)
 _NO_SEP, _NO_QUOTE, _NO_ESCAPE, _NO_COMMENT = "\uffff", "\ufdd0", "\ufdd1", "\ufffe"
 
 
@@ -60,34 +61,41 @@ def write_lines(
     line_sep: str = "\n",
     charset: str = UTF_8,
     dynamic_overwrite: bool = False,
+    header: str | None = None,
 ) -> None:
     """Write one text line per row, in ``order_by`` order, each followed by ``line_sep``.
 
     With ``partition_by`` each key value gets its own folder. UTF-8 goes
     through the text writer; Windows-1252 through the CSV writer used as a
     plain line writer with an ISO-8859-1 carrier, which yields the exact bytes.
-    Values must not hold CR or LF; callers refuse those first.
+    With ``header``, every part file starts with that line, so each part is a
+    complete file of its own. Values must not hold CR or LF; callers refuse
+    those first.
     """
     keys = [*partition_by, *order_by]
     ordered = lines.repartitionByRange(*keys).sortWithinPartitions(*keys)
     out = ordered.select(*partition_by, F.col(value).alias("value"))
     if charset == WINDOWS_1252:
         out = out.select(*partition_by, to_latin1_carrier(F.col("value")).alias("value"))
+        if header is not None:
+            header = header.translate(_LATIN1_CARRIER)
+    if header is not None:
+        out = out.withColumnRenamed("value", header)
     w = out.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if dynamic_overwrite:
         w = w.option("partitionOverwriteMode", "dynamic")
-    if charset == UTF_8:
+    if charset == UTF_8 and header is None:
         w.option("lineSep", line_sep).text(path)
-    elif charset == WINDOWS_1252:
+    elif charset in (UTF_8, WINDOWS_1252):
         (
             w.option("sep", _NO_SEP)
             .option("quote", _NO_QUOTE)
             .option("escape", _NO_ESCAPE)
             .option("comment", _NO_COMMENT)
-            .option("header", False)
-            .option("encoding", "ISO-8859-1")
+            .option("header", header is not None)
+            .option("encoding", "ISO-8859-1" if charset == WINDOWS_1252 else "UTF-8")
             .option("lineSep", line_sep)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
