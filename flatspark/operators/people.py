@@ -71,8 +71,12 @@ def record_lines(person_lines: DataFrame, files: DataFrame, headers: DataFrame)
     """
     recs = person_lines.filter(F.col("line_no") > 1).join(files.select("file_id"), "file_id", "left_semi")
     recs = recs.join(headers, "file_id", "left")
-    tokens = csv_tokens(F.col("line"))
-    return recs.withColumn("tokens", tokens).withColumn("values", csv_values(F.col("tokens")))
+    # Each line is split once: the split happens inside one-row generators,
+    # and Catalyst never pushes a filter on a generated column beneath its
+    # generator, so later filters on field values cannot re-run the split.
+    cols = ["file_id", "line_no", "line", "header"]
+    recs = recs.select(*cols, F.inline(F.array(F.struct(csv_tokens(F.col("line")).alias("tokens")))))
+    return recs.select(*cols, "tokens", F.inline(F.array(F.struct(csv_values(F.col("tokens")).alias("values")))))
 
 
 def value_of(name: str) -> Column:
@@ -87,6 +91,7 @@ def people_table(records: DataFrame, columns: list[str] | tuple[str, ...]) -> Da
     return records.select("file_id", "line_no", *[value_of(c).alias(c) for c in columns])
 
 
+
 def malformed(records: DataFrame) -> DataFrame:
     """Lines that do not split into exactly the header's fields, with the first reason."""
     fields = F.size("tokens")

@@ -83,12 +83,12 @@ def anonymize_derived_people(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Landing(spark, data_dir).table("customer")
     key = F.col("c_custkey")
     address = F.when(
-        F.pmod(key, F.lit(50)) != 0,
+        key % 50 != 0,
         F.concat(key.cast("string"), F.lit(" "), F.col("c_mktsegment"), F.lit(" St, Unit "), F.col("c_nationkey").cast("string")),
     )
     people = c.select(
         key.alias("id"),
-        F.concat(F.lit("First"), F.pmod(key, F.lit(97)).cast("string")).alias("first_name"),
+        F.concat(F.lit("First"), (key % 97).cast("string")).alias("first_name"),
         F.col("c_name").alias("last_name"),
         address.alias("address"),
         F.col("c_nationkey").alias("region_code"),
@@ -159,3 +159,39 @@ def documents_fixed_width_export(spark: SparkSession, data_dir: str, output_dir:
     vals = [F.col("doc_id").cast("string"), F.col("lang"), F.col("source"), F.col("text")]
     f = _export_fixed_width(format_fixed_width(d, DOCUMENTS_LAYOUT, vals).drop("text"), DOCUMENTS_LAYOUT, out, "doc_id")
     return f.select("doc_id", "status", "line")
+
+
+# Reference SQL (DuckDB) for anonymize_derived_people.
+DERIVED_PEOPLE_DIGESTS_SQL = r"""
+SELECT c_custkey AS id, sha256('First' || (c_custkey % 97)) AS first_name, sha256(c_name) AS last_name,
+  sha256(CASE WHEN c_custkey % 50 <> 0 THEN c_custkey || ' ' || c_mktsegment || ' St, Unit ' || c_nationkey END)
+    AS address,
+  c_nationkey AS region_code
+FROM customer
+"""
+
+_CUSTOMER_STATUS_SQL = r"""
+WITH v AS (
+  SELECT c_custkey, CAST(c_custkey AS VARCHAR) AS k, coalesce(c_name, '') AS n, coalesce(c_mktsegment, '') AS s
+  FROM customer
+), st AS (
+  SELECT *, CASE
+    WHEN regexp_matches(k || n || s, '[\r\n]') THEN 'newline'
+    WHEN regexp_matches(k || n || s, '[^\x{00}-\x{7F}\x{A0}-\x{FF}€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ]') THEN 'unmappable'
+    WHEN length(k) > 10 OR length(n) > 20 OR length(s) > 14 THEN 'overflow'
+    ELSE 'ok' END AS status
+  FROM v
+)"""
+
+# Reference SQL (DuckDB) for customer_fixed_width_sink.
+CUSTOMER_EXTRACT_LINES_SQL = _CUSTOMER_STATUS_SQL + r"""
+SELECT c_custkey, status, CASE WHEN status = 'ok' THEN rpad(k, 10, ' ') || rpad(n, 20, ' ') || rpad(s, 14, ' ') END AS line
+FROM st
+"""
+
+# Reference SQL (DuckDB) for customer_extract_pseudonymize: values read back are
+# the written values without surrounding spaces.
+CUSTOMER_EXTRACT_DIGESTS_SQL = _CUSTOMER_STATUS_SQL + r"""
+SELECT trim(k) AS c_custkey, sha256(NULLIF(trim(n), '')) AS c_name, trim(s) AS c_mktsegment
+FROM st WHERE status = 'ok'
+"""

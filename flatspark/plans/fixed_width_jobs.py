@@ -263,3 +263,44 @@ def layout_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field of every valid layout with its 1-based start, width and end."""
     return field_positions(layout_catalog(Landing(spark, data_dir).layouts))
+
+
+# Reference SQL (DuckDB) for layout_validate over the layouts table.
+LAYOUT_VALIDITY_SQL = r"""
+WITH c AS (
+  SELECT layout_id, column_names, offsets, personal_columns,
+    (column_names IS NULL OR offsets IS NULL OR len(column_names) = 0 OR len(offsets) = 0
+      OR len(column_names) <> len(offsets)) AS count_bad,
+    coalesce(len(list_filter(offsets, lambda o: o IS NULL OR NOT regexp_full_match(trim(o, ' '), '[0-9]+')
+      OR coalesce(TRY_CAST(trim(o, ' ') AS INTEGER) <= 0, true))) > 0, true) AS width_bad,
+    coalesce(lower(fixed_width_encoding) NOT IN ('windows-1252', 'cp1252', 'utf-8', 'utf8'), true) AS charset_bad,
+    coalesce(lower(include_header) NOT IN ('true', 'false'), true) AS flag_bad
+  FROM layouts
+), r AS (
+  SELECT *, CASE WHEN count_bad THEN 'count_mismatch' WHEN width_bad THEN 'bad_width'
+    WHEN charset_bad THEN 'unsupported_charset' WHEN flag_bad THEN 'bad_header_flag' END AS reason
+  FROM c
+)
+SELECT layout_id, reason IS NULL AS valid, reason,
+  CASE WHEN reason IS NULL THEN CAST(list_sum(list_transform(offsets, lambda o: CAST(trim(o, ' ') AS INTEGER))) AS INTEGER) END
+    AS total_width
+FROM r
+"""
+
+# Reference SQL (DuckDB) for layout_positions: fields of valid layouts.
+LAYOUT_FIELD_POSITIONS_SQL = r"""
+WITH v AS (""" + LAYOUT_VALIDITY_SQL + r"""),
+f AS (
+  SELECT l.layout_id, i AS field_no, l.column_names[i] AS field_name,
+    CAST(trim(l.offsets[i], ' ') AS INTEGER) AS width, l.personal_columns
+  FROM layouts l JOIN v USING (layout_id), range(1, len(l.column_names) + 1) t(i)
+  WHERE v.valid
+), s AS (
+  SELECT *, CAST(1 + coalesce(sum(width) OVER (PARTITION BY layout_id ORDER BY field_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS start
+  FROM f
+)
+SELECT layout_id, CAST(field_no AS INTEGER) AS field_no, field_name, start, width,
+  CAST(start + width - 1 AS INTEGER) AS "end", coalesce(list_contains(personal_columns, field_name), false) AS personal
+FROM s
+"""

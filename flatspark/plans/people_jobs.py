@@ -288,3 +288,16 @@ def review_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, se
     t = pseudonymize(plan_people(Landing(spark, data_dir)).table())
     u = F.xxhash64(F.lit(seed), F.lit("review"), "file_id", "line_no").bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
     return t.filter(u < F.lit(fraction)).select("file_id", "line_no", "first_name", "last_name", "address", "email", "status")
+
+
+# Reference SQL (DuckDB) for person_dedup.
+DISTINCT_PERSON_LINES_SQL = r"""
+WITH d AS (
+  SELECT pl.line, lf.received_at, pl.file_id, pl.line_no
+  FROM person_lines pl JOIN landed_files lf USING (file_id)
+  WHERE pl.line_no > 1 AND lf.file_format = 'csv'
+), g AS (
+  SELECT line, count(*) AS copies, min({'r': received_at, 'f': file_id, 'l': line_no}) AS m FROM d GROUP BY line
+)
+SELECT line, copies, m.f AS first_file_id, m.l AS first_line_no FROM g
+"""

@@ -14,7 +14,7 @@ from flatspark.plans.fixed_width_jobs import line_transcode, scanned_values
 from flatspark.plans.people_jobs import _valid_with_files, plan_people
 from flatspark.sources.tables import Landing
 
-LATENESS = F.expr("INTERVAL 72 HOURS")
+LATENESS_HOURS = 72
 
 
 def line_counts(land: Landing) -> DataFrame:
@@ -88,7 +88,8 @@ def line_ending_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _late(received: str = "received_at") -> F.Column:
-    return F.col(received) >= F.col("business_date").cast("timestamp_ntz") + LATENESS
+    deadline = F.timestamp_add("HOUR", F.lit(LATENESS_HOURS), F.col("business_date").cast("timestamp_ntz"))
+    return F.col(received) >= deadline
 
 
 def daily_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,3 +178,86 @@ def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     est = distinct_estimate(v, ["source", "month"], F.col("person_id"), rsd=0.005, exact_below=2000, name="approx_persons")
     recs = v.groupBy("source", "month").agg(F.count(F.lit(1)).alias("records"))
     return recs.join(est, ["source", "month"]).select("source", "month", "records", "approx_persons")
+
+
+_LINE_COUNTS_SQL = r"""
+lines AS (
+  SELECT file_id, count(*) AS lines FROM (
+    SELECT DISTINCT file_id, line_no FROM fw_lines
+    UNION SELECT DISTINCT file_id, line_no FROM person_lines
+  ) GROUP BY file_id
+)"""
+
+# Reference SQL (DuckDB) for file_row_counts.
+FILE_ROW_COUNTS_SQL = r"""
+WITH """ + _LINE_COUNTS_SQL + r""",
+f AS (
+  SELECT lf.file_id, lf.file_format,
+    CASE WHEN lf.file_format = 'csv' THEN true ELSE coalesce(lower(l.include_header) = 'true', false) END AS header
+  FROM landed_files lf LEFT JOIN layouts l ON lf.layout_id = l.layout_id
+)
+SELECT f.file_id, f.file_format, coalesce(lines.lines, 0) AS lines, header,
+  CASE WHEN header AND coalesce(lines.lines, 0) > 0 THEN lines.lines - 1 ELSE coalesce(lines.lines, 0) END AS data_rows
+FROM f LEFT JOIN lines USING (file_id)
+"""
+
+# Reference SQL (DuckDB) for line_ending_profile.
+LINE_TERMINATOR_COUNTS_SQL = r"""
+WITH u AS (
+  SELECT DISTINCT file_id, line_no, line_end FROM fw_lines
+  WHERE file_id IN (SELECT file_id FROM landed_files WHERE file_format = 'fixed_width')
+), g AS (
+  SELECT file_id,
+    count(*) FILTER (WHERE line_end = chr(10)) AS lf,
+    count(*) FILTER (WHERE line_end = chr(13) || chr(10)) AS crlf,
+    count(*) FILTER (WHERE line_end = chr(13)) AS cr,
+    count(*) FILTER (WHERE line_end = '') AS "none"
+  FROM u GROUP BY file_id
+)
+SELECT *, ((lf > 0)::INT + (crlf > 0)::INT + (cr > 0)::INT) > 1 AS mixed FROM g
+"""
+
+# Reference SQL (DuckDB) for daily_ingest_volume.
+DAILY_INGEST_VOLUME_SQL = r"""
+WITH """ + _LINE_COUNTS_SQL + r"""
+SELECT business_date, lower(trim(source_system)) AS source, file_format, count(*) AS files,
+  coalesce(sum(lines.lines), 0) AS lines,
+  count(*) FILTER (WHERE received_at >= CAST(business_date AS TIMESTAMP) + INTERVAL 72 HOUR) AS late_files,
+  max(received_at) AS last_received
+FROM landed_files LEFT JOIN lines USING (file_id)
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) for late_file_cutoff.
+ON_TIME_LINES_SQL = r"""
+WITH """ + _LINE_COUNTS_SQL + r""",
+f AS (
+  SELECT file_id, business_date, lower(trim(source_system)) AS source,
+    received_at >= CAST(business_date AS TIMESTAMP) + INTERVAL 72 HOUR AS late
+  FROM landed_files
+)
+SELECT business_date, source, count(*) FILTER (WHERE NOT late) AS on_time_files,
+  count(*) FILTER (WHERE late) AS late_files,
+  coalesce(sum(lines.lines) FILTER (WHERE NOT late), 0) AS on_time_lines
+FROM f LEFT JOIN lines USING (file_id)
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) for redelivered_files.
+REDELIVERED_FILES_SQL = r"""
+WITH f AS (
+  SELECT file_id, row_number() OVER w AS rn, first_value(file_id) OVER w AS first_file_id
+  FROM landed_files WINDOW w AS (PARTITION BY path ORDER BY received_at, file_id)
+), c AS (
+  SELECT DISTINCT file_id, line_no, raw || encode(line_end) AS content FROM fw_lines
+  UNION ALL SELECT DISTINCT file_id, line_no, encode(line) FROM person_lines
+), p AS (SELECT file_id, first_file_id FROM f WHERE rn > 1),
+a AS (SELECT p.file_id, c.line_no, c.content FROM p JOIN c ON c.file_id = p.file_id),
+b AS (SELECT p.file_id, c.line_no, c.content FROM p JOIN c ON c.file_id = p.first_file_id),
+d AS (
+  SELECT DISTINCT coalesce(a.file_id, b.file_id) AS file_id
+  FROM a FULL JOIN b ON a.file_id = b.file_id AND a.line_no = b.line_no
+  WHERE a.content IS DISTINCT FROM b.content
+)
+SELECT p.file_id, p.first_file_id, p.file_id NOT IN (SELECT file_id FROM d) AS identical FROM p
+"""
