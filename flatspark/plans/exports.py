@@ -46,7 +46,7 @@ def customer_lines(customer: DataFrame) -> DataFrame:
 
 def _export_fixed_width(formatted: DataFrame, layout: Layout, out: str, key: str) -> DataFrame:
     formatted = materialize(formatted)
-    write_fixed_width(formatted, f"{out}/lines", layout, order_by=[key])
+    write_fixed_width(formatted, f"{out}/lines", layout, order_by=[])
     formatted.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out}/quarantine")
     return formatted
 
@@ -114,10 +114,8 @@ def lineitem_fixed_width_round_trip(spark: SparkSession, data_dir: str, output_d
     """
     out = output_dir or run_dir(spark, "lineitem_fixed_width_round_trip")
     li = Landing(spark, data_dir).table("lineitem")
-    li = li.withColumn("_row", F.monotonically_increasing_id())
-    formatted = format_fixed_width(li, LINEITEM_LAYOUT, lineitem_values(li))
-    formatted = formatted.select("_row", "status", "line", *LINEITEM_LAYOUT.names)
-    write_fixed_width(formatted.select("_row", "status", "line"), f"{out}/lines", LINEITEM_LAYOUT, order_by=["_row"])
+    formatted = materialize(format_fixed_width(li, LINEITEM_LAYOUT, lineitem_values(li)))
+    write_fixed_width(formatted.select("status", "line"), f"{out}/lines", LINEITEM_LAYOUT, order_by=[])
     formatted.filter(F.col("status") != "ok").drop("line").write.mode("overwrite").parquet(f"{out}/quarantine")
     return read_fixed_width(spark, f"{out}/lines", LINEITEM_LAYOUT)
 
@@ -140,9 +138,9 @@ def events_records(events: DataFrame) -> DataFrame:
 def events_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export events as spreadsheet-style UTF-8 CSV with a header and CRLF after each record."""
     out = output_dir or job_dir(spark, "events_csv_export")
-    rec = materialize(events_records(Landing(spark, data_dir).table("events")).withColumn("_row", F.monotonically_increasing_id()))
+    rec = materialize(events_records(Landing(spark, data_dir).table("events")))
     write_lines(
-        rec.select("_row", "csv_record"), f"{out}/csv", order_by=["_row"], value="csv_record",
+        rec.select("csv_record"), f"{out}/csv", order_by=[], value="csv_record",
         line_sep="\r\n", header=",".join(EVENTS_COLUMNS),
     )
     return rec.select("event_id", "csv_record")

@@ -45,7 +45,10 @@ def read_numbered_lines(spark: SparkSession, path: str | Sequence[str]) -> DataF
     )
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    return raw.join(splits, ["file_path", "block_start"]).select(
+    # One row per input split: input bytes / split size rows (about 800,000 for
+    # 100 TB at 128 MiB splits), so the table is broadcast and the lines
+    # themselves are never shuffled.
+    return raw.join(F.broadcast(splits), ["file_path", "block_start"]).select(
         "file_path",
         (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
         "value",
@@ -73,7 +76,12 @@ def write_lines(
     those first.
     """
     keys = [*partition_by, *order_by]
-    ordered = lines.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    if order_by:
+        ordered = lines.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    elif partition_by:
+        ordered = lines.sortWithinPartitions(*partition_by)
+    else:
+        ordered = lines
     out = ordered.select(*partition_by, F.col(value).alias("value"))
     if charset == WINDOWS_1252:
         out = out.select(*partition_by, to_latin1_carrier(F.col("value")).alias("value"))
