@@ -45,9 +45,13 @@ class Conversion:
         return rejected_files(self.files, self.decoded)
 
 
-def plan_conversion(land: Landing, files_filter: Column | None = None, layout_id: Column | None = None) -> Conversion:
+def plan_conversion(
+    land: Landing, files_filter: Column | None = None, layout_id: Column | None = None, landed: DataFrame | None = None
+) -> Conversion:
+    """Conversion of the fixed-width deliveries in ``landed`` (default: all landed files)."""
     catalog = layout_catalog(land.layouts)
-    landed = land.landed_files if files_filter is None else land.landed_files.filter(files_filter)
+    landed = land.landed_files if landed is None else landed
+    landed = landed if files_filter is None else landed.filter(files_filter)
     files = fixed_width_files(landed, catalog, layout_id)
     decoded = decoded_lines(land.fw_lines, files)
     return Conversion(files, decoded, accepted_lines(decoded))

@@ -41,8 +41,9 @@ class PeopleScan:
         return people_table(self.records, self.columns)
 
 
-def plan_people(land: Landing, files_filter=None) -> PeopleScan:
-    files = csv_deliveries(land.landed_files)
+def plan_people(land: Landing, files_filter=None, landed: DataFrame | None = None) -> PeopleScan:
+    """People records of the CSV deliveries in ``landed`` (default: all landed files)."""
+    files = csv_deliveries(land.landed_files if landed is None else landed)
     if files_filter is not None:
         files = files.filter(files_filter)
     headers = file_headers(land.person_lines, files)
