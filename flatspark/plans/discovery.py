@@ -102,14 +102,20 @@ def charset_detect(spark: SparkSession, data_dir: str, tolerance: float = 0.01)
     guess = (
         F.when((F.col("ebcdic_spaces") > F.col("ascii_spaces")) & (F.col("ebcdic_digits") > 0), F.lit("cp037"))
         .when(F.col("high_bytes") == 0, F.lit("ascii"))
-        .when(F.col("invalid_utf8_lines") <= F.col("lines") * tolerance, F.lit("utf-8"))
+        .when(F.col("invalid_utf8_lines") == 0, F.lit("utf-8"))
         .when(F.col("cp1252_undefined_lines") <= F.col("lines") * tolerance, F.lit("windows-1252"))
+        .when(F.col("invalid_utf8_lines") <= F.col("lines") * tolerance, F.lit("utf-8"))
         .otherwise(F.lit("unknown"))
     )
     j = files.select("file_id", "layout_id", "declared", F.col("charset").alias("declared_supported")).join(
         stats, "file_id"
     ).withColumn("guessed", guess)
-    fits = (F.col("guessed") == "ascii") | (F.col("guessed") == F.col("declared_supported"))
+    fits = (
+        F.when(F.col("guessed") == "cp037", F.lit(False))
+        .when(F.col("declared_supported") == "utf-8", F.col("invalid_utf8_lines") <= F.col("lines") * tolerance)
+        .when(F.col("declared_supported") == "windows-1252", F.col("cp1252_undefined_lines") <= F.col("lines") * tolerance)
+        .otherwise(F.lit(False))
+    )
     problem = (
         F.when(F.col("declared").isNull(), F.lit("missing"))
         .when(F.col("declared_supported").isNull(), F.lit("unsupported"))
