@@ -25,7 +25,7 @@ from flatspark.operators.people import (
     record_lines,
     valid_people,
 )
-from flatspark.sources.storage import job_dir, materialize, source_tag
+from flatspark.sources.storage import job_dir, list_dir, materialize, path_exists, source_tag
 from flatspark.sources.tables import Landing
 from flatspark.sources.text_files import with_header_first, write_lines
 
@@ -167,16 +167,11 @@ def merge_current(spark: SparkSession, updates: DataFrame, target: str) -> DataF
     nothing and an older update never replaces a newer record. Each version is
     written to its own folder; the highest version is current.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(conf)
-    versions = []
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                versions.append(int(name[1:]))
+    versions = [
+        int(n[1:])
+        for n in list_dir(spark, target)
+        if n.startswith("v") and n[1:].isdigit() and path_exists(spark, f"{target}/{n}/_SUCCESS")
+    ]
     cols = ["person_id", *CURRENT_COLUMNS, "updated_at", "file_id", "received_at", "line_no"]
     merged = updates.select(*cols)
     if versions:

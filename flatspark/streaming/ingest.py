@@ -17,7 +17,7 @@ from flatspark.operators.fixed_width import with_csv_record
 from flatspark.operators.people import PEOPLE_COLUMNS
 from flatspark.plans.fixed_width_jobs import CONVERSION_COLUMNS, plan_conversion
 from flatspark.plans.people_jobs import plan_people
-from flatspark.sources.storage import job_dir, source_tag
+from flatspark.sources.storage import is_dir, job_dir, path_exists, source_tag
 from flatspark.sources.tables import Landing
 
 
@@ -25,7 +25,7 @@ def landed_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | N
     """landed_files as a streaming source."""
     path = f"{data_dir.rstrip('/')}/landed_files.parquet"
     schema = spark.read.parquet(path).schema
-    if not _is_dir(spark, path):
+    if not is_dir(spark, path):
         # a single-file table: a glob keeps the streaming source on its folder
         path = path[:-1] + "[t]"
     reader = spark.readStream.schema(schema).format("parquet")
@@ -34,18 +34,6 @@ def landed_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | N
     return reader.load(path)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _run(spark: SparkSession, stream: DataFrame, process, checkpoint: str) -> None:
     q = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -65,7 +53,7 @@ def run_fixed_width_stream_ingest(spark: SparkSession, data_dir: str, out: str)
         files = batch.filter(F.col("file_format") == "fixed_width")
         first = files.groupBy("path").agg(F.min(F.struct("received_at", "file_id")).alias("f"))
         kept = files.join(first, "path").filter(F.col("file_id") == F.col("f.file_id")).drop("f")
-        if _exists(s, f"{out}/paths"):
+        if path_exists(s, f"{out}/paths"):
             kept = kept.join(s.read.parquet(f"{out}/paths"), "path", "left_anti")
         kept = kept.cache()
         redeliveries = files.join(kept.select("file_id"), "file_id", "left_anti").select("file_id", "path")
@@ -84,7 +72,7 @@ def fixed_width_stream_ingest(spark: SparkSession, data_dir: str, output_dir: st
     """Run the fixed-width stream ingest to the end of what has landed and return all converted rows."""
     out = output_dir or f"{job_dir(spark, 'fixed_width_stream_ingest')}/{source_tag(data_dir)}"
     run_fixed_width_stream_ingest(spark, data_dir, out)
-    if not _exists(spark, f"{out}/rows"):
+    if not path_exists(spark, f"{out}/rows"):
         return spark.createDataFrame([], "file_id bigint, line_no bigint, is_header boolean, fields array<string>, csv_record string")
     return spark.read.parquet(f"{out}/rows").select(*CONVERSION_COLUMNS)
 
@@ -109,7 +97,7 @@ def person_stream_anonymize(spark: SparkSession, data_dir: str, output_dir: str
     """
     out = output_dir or f"{job_dir(spark, 'person_stream_anonymize')}/{source_tag(data_dir)}"
     run_person_stream_anonymize(spark, data_dir, out)
-    if not _exists(spark, f"{out}/rows"):
+    if not path_exists(spark, f"{out}/rows"):
         cols = ", ".join(f"{c} string" for c in PEOPLE_COLUMNS)
         return spark.createDataFrame([], f"file_id bigint, line_no bigint, {cols}")
     df = spark.read.option("mergeSchema", True).parquet(f"{out}/rows")

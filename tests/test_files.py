@@ -84,3 +84,19 @@ def test_layout_rejects_bad_specs():
     with pytest.raises(ValueError):
         Layout(("a",), (1,), "cp037")
     assert Layout.from_dict({"ColumnNames": ["x"], "Offsets": [" 4"], "IncludeHeader": "True"}).widths == (4,)
+
+
+def test_csv_write_read_round_trip(spark, tmp_path):
+    from flatspark.sources.delimited import read_csv, write_csv
+
+    # made-up people rows for the test
+    rows = [(1, 'Ann "A"', "12 Main St, Apt 4", "x\ny"), (2, "#Bo", " lead", None), (3, "Cy\\", "plain", "z")]
+    df = spark.createDataFrame(rows, "id int, name string, address string, note string")
+    out = str(tmp_path / "csv")
+    write_csv(df, out, order_by=["id"])
+    text = b"".join(_bytes(out)).decode("utf-8")
+    assert text == (
+        'id,name,address,note\r\n1,"Ann ""A""","12 Main St, Apt 4","x\ny"\r\n2,#Bo, lead,\r\n3,Cy\\,plain,z\r\n'
+    )
+    back = read_csv(spark, out, multi_line=True).orderBy(F.col("id").cast("int")).collect()
+    assert [tuple(r) for r in back] == [("1", 'Ann "A"', "12 Main St, Apt 4", "x\ny"), ("2", "#Bo", " lead", None), ("3", "Cy\\", "plain", "z")]
