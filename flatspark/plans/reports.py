@@ -111,7 +111,7 @@ def late_file_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per business date and source, counting only deliveries within 72 hours.
 
     The incremental version of this report is
-    :func:`flatspark.streaming.late_cutoff.run_late_file_cutoff`.
+    :func:`flatspark.streaming.late_cutoff.late_file_cutoff_stream`.
     """
     land = Landing(spark, data_dir)
     files = land.landed_files.select("file_id", "business_date", source_name().alias("source"), "received_at")
