@@ -76,3 +76,17 @@ def csv_values(tokens: Column) -> Column:
 def has_unclosed_quote(tokens: Column) -> Column:
     """True when a quoted field of the line never closes."""
     return F.exists(tokens, lambda t: t.startswith('"') & ~t.rlike(_CLOSED_QUOTED))
+
+
+def with_csv_values(df, line: str = "line", keep_tokens: bool = False):
+    """Add ``values`` (and optionally ``tokens``) of the CSV line in column ``line``.
+
+    The split runs inside one-row generators: Catalyst never pushes a filter
+    on a generated column beneath its generator and never copies a generator
+    into each expression that uses its output, so each line is split once
+    however many fields are read from it.
+    """
+    cols = df.columns
+    t = df.select(*cols, F.inline(F.array(F.struct(csv_tokens(F.col(line)).alias("tokens")))))
+    v = t.select(*cols, "tokens", F.inline(F.array(F.struct(csv_values(F.col("tokens")).alias("values")))))
+    return v if keep_tokens else v.drop("tokens")

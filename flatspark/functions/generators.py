@@ -1,9 +1,11 @@
 """Reproducible synthetic values.
 
-Every draw is a 64-bit hash of (seed, field tag, row key), so a value depends
-only on those three and never on partitioning, task order or retries. Words,
-streets and cities are built from a small syllable alphabet: the shapes and
-ranges of realistic values without any real personal data.
+Every value is derived from a 64-bit hash of (seed, field tag, row key), so it
+depends only on those three and never on partitioning, task order or retries.
+One hash feeds several choices through disjoint bit ranges, which keeps the
+expressions small enough for whole-stage code generation. Words, streets and
+cities are built from a small syllable alphabet: realistic shapes and ranges
+without any real personal data.
 """
 
 from __future__ import annotations
@@ -26,29 +28,34 @@ def draw(seed: Column, tag: str, key: Column) -> Column:
     return F.xxhash64(seed, F.lit(tag), key).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
+def _bits(h: Column, shift: int, n: int) -> Column:
+    """A value in [0, n) from the bits of ``h`` above ``shift``."""
+    return F.pmod(F.shiftright(h, shift), F.lit(n))
+
+
 def gen_int(seed: Column, tag: str, key: Column, lo: int, hi: int) -> Column:
     """Uniform integer in [lo, hi], both included."""
     return (F.lit(lo) + F.pmod(draw(seed, tag, key), F.lit(hi - lo + 1))).cast("bigint")
 
 
-def _pick(options: tuple[str, ...], seed: Column, tag: str, key: Column) -> Column:
-    arr = F.array(*[F.lit(o) for o in options])
-    return F.element_at(arr, (F.pmod(draw(seed, tag, key), F.lit(len(options))) + 1).cast("int"))
+def _pick(options: tuple[str, ...], index: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(o) for o in options]), (index + 1).cast("int"))
 
 
-def gen_word(seed: Column, tag: str, key: Column, max_len: int = 12) -> Column:
-    """A lower-case word of two to four syllables, at most ``max_len`` letters."""
-    n = gen_int(seed, tag + ":n", key, 2, 4)
-    parts = [_pick(SYLLABLES, seed, f"{tag}:{i}", key) for i in range(4)]
+def _word_from(h: Column, max_len: int) -> Column:
+    n = _bits(h, 0, 3) + 2
+    syl = [_pick(SYLLABLES, _bits(h, 2 + 5 * i, len(SYLLABLES))) for i in range(4)]
     word = F.concat(
-        parts[0],
-        parts[1],
-        F.when(n >= 3, parts[2]).otherwise(F.lit("")),
-        F.when(n >= 4, parts[3]).otherwise(F.lit("")),
+        syl[0], syl[1], F.when(n >= 3, syl[2]).otherwise(F.lit("")), F.when(n >= 4, syl[3]).otherwise(F.lit(""))
     )
     return F.substring(word, 1, max_len)
 
 
+def gen_word(seed: Column, tag: str, key: Column, max_len: int = 12) -> Column:
+    """A lower-case word of two to four syllables, at most ``max_len`` letters."""
+    return _word_from(draw(seed, tag, key), max_len)
+
+
 def gen_name(seed: Column, tag: str, key: Column) -> Column:
     """A capitalized name-like word of letters only."""
     return F.initcap(gen_word(seed, tag, key, 14))
@@ -56,12 +63,8 @@ def gen_name(seed: Column, tag: str, key: Column) -> Column:
 
 def gen_letters(seed: Column, tag: str, key: Column, count: int = 2) -> Column:
     """``count`` upper-case ASCII letters."""
-    return F.concat(
-        *[
-            F.substring(F.lit(LETTERS), (F.pmod(draw(seed, f"{tag}:{i}", key), F.lit(26)) + 1).cast("int"), 1)
-            for i in range(count)
-        ]
-    )
+    h = draw(seed, tag, key)
+    return F.concat(*[F.substring(F.lit(LETTERS), (_bits(h, 5 * i, 26) + 1).cast("int"), 1) for i in range(count)])
 
 
 def gen_address(seed: Column, tag: str, key: Column, multiline: bool = True) -> Column:
@@ -70,29 +73,33 @@ def gen_address(seed: Column, tag: str, key: Column, multiline: bool = True) ->
     With ``multiline`` the city part is on a second line, as a mailing label
     would print it; otherwise it follows after a comma.
     """
+    a = draw(seed, tag + ":a", key)
+    b = draw(seed, tag + ":b", key)
     sep = F.lit("\n") if multiline else F.lit(", ")
     return F.concat(
-        gen_int(seed, tag + ":no", key, 1, 9999).cast("string"),
+        (_bits(a, 0, 9999) + 1).cast("string"),
         F.lit(" "),
-        F.initcap(gen_word(seed, tag + ":street", key, 10)),
+        F.initcap(_word_from(F.shiftright(a, 14), 10)),
         F.lit(" "),
-        _pick(STREET_SUFFIXES, seed, tag + ":sfx", key),
+        _pick(STREET_SUFFIXES, _bits(a, 42, len(STREET_SUFFIXES))),
         sep,
-        F.initcap(gen_word(seed, tag + ":city", key, 10)),
+        F.initcap(_word_from(b, 10)),
         F.lit(", "),
-        gen_letters(seed, tag + ":state", key),
+        F.substring(F.lit(LETTERS), (_bits(b, 24, 26) + 1).cast("int"), 1),
+        F.substring(F.lit(LETTERS), (_bits(b, 29, 26) + 1).cast("int"), 1),
         F.lit(" "),
-        F.lpad(gen_int(seed, tag + ":zip", key, 0, 99999).cast("string"), 5, "0"),
+        F.lpad(_bits(b, 34, 100000).cast("string"), 5, "0"),
     )
 
 
 def gen_phone(seed: Column, tag: str, key: Column) -> Column:
     """A phone number in one of four common North American layouts."""
-    a = F.lpad(gen_int(seed, tag + ":a", key, 200, 999).cast("string"), 3, "0")
-    b = F.lpad(gen_int(seed, tag + ":b", key, 0, 999).cast("string"), 3, "0")
-    c = F.lpad(gen_int(seed, tag + ":c", key, 0, 9999).cast("string"), 4, "0")
-    x = gen_int(seed, tag + ":x", key, 100, 999).cast("string")
-    style = gen_int(seed, tag + ":style", key, 0, 3)
+    h = draw(seed, tag, key)
+    a = (_bits(h, 0, 800) + 200).cast("string")
+    b = F.lpad(_bits(h, 10, 1000).cast("string"), 3, "0")
+    c = F.lpad(_bits(h, 20, 10000).cast("string"), 4, "0")
+    x = (_bits(h, 34, 900) + 100).cast("string")
+    style = _bits(h, 44, 4)
     return (
         F.when(style == 0, F.concat_ws("-", a, b, c))
         .when(style == 1, F.concat(F.lit("("), a, F.lit(")"), b, F.lit("-"), c))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatspark.functions.csv import csv_tokens, csv_values, has_unclosed_quote
+from flatspark.functions.csv import has_unclosed_quote, with_csv_values
 from flatspark.functions.hashing import DEFAULT_PERSONAL_COLUMNS, sha256_hex
 
 # Columns of the people CSV deliveries, in file order; later deliveries add consent_flag.
@@ -70,13 +70,8 @@ def record_lines(person_lines: DataFrame, files: DataFrame, headers: DataFrame)
     Columns: file_id, line_no, line, tokens, values, header.
     """
     recs = person_lines.filter(F.col("line_no") > 1).join(files.select("file_id"), "file_id", "left_semi")
-    recs = recs.join(headers, "file_id", "left")
-    # Each line is split once: the split happens inside one-row generators,
-    # and Catalyst never pushes a filter on a generated column beneath its
-    # generator, so later filters on field values cannot re-run the split.
-    cols = ["file_id", "line_no", "line", "header"]
-    recs = recs.select(*cols, F.inline(F.array(F.struct(csv_tokens(F.col("line")).alias("tokens")))))
-    return recs.select(*cols, "tokens", F.inline(F.array(F.struct(csv_values(F.col("tokens")).alias("values")))))
+    recs = recs.join(headers, "file_id", "left").select("file_id", "line_no", "line", "header")
+    return with_csv_values(recs, "line", keep_tokens=True)
 
 
 def value_of(name: str) -> Column:

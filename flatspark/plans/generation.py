@@ -2,8 +2,9 @@
 
 Every value is a hash draw of (seed, field, record number), so equal seeds
 and counts give equal rows at any partitioning. Records are produced in
-chunks: one row per chunk is exploded into its records after a shuffle, so a
-request for billions of records spreads over the cluster instead of one task.
+chunks of 10,000: one row per chunk is exploded into its records after a
+shuffle over all cores, so a request for billions of records spreads over the
+cluster instead of one task.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatspark.functions.csv import csv_record_from_array, csv_tokens, csv_values
+from flatspark.functions.csv import csv_record_from_array, with_csv_values
 from flatspark.functions.generators import gen_address, gen_int, gen_letters, gen_name, gen_phone, gen_word
 from flatspark.functions.text import pad_right, strip_ws
 from flatspark.layout import Layout
 from flatspark.operators.people import PEOPLE_COLUMNS
-from flatspark.sources.storage import run_dir
+from flatspark.sources.storage import materialize, run_dir
 from flatspark.sources.tables import Landing
 from flatspark.sources.text_files import read_numbered_lines, write_lines
 
@@ -28,14 +29,17 @@ TEN_FIELD_LAYOUT = Layout(
     True,
 )
 FIELDS = TEN_FIELD_LAYOUT.names
-CHUNK = 100_000
+CHUNK = 10_000
 
 
 def record_numbers(requests: DataFrame, n: Column, chunk: int = CHUNK) -> DataFrame:
     """One row per (request row, record_no) for record_no in [0, n)."""
     r = requests.withColumn("_n", n).filter(F.col("_n") > 0)
     chunks = r.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("bigint"))))
-    chunks = chunks.repartition("_chunk", *[c for c in ("request_id",) if c in r.columns])
+    # An explicit partition count: adaptive execution would merge this tiny
+    # shuffle (one row per chunk) into a single task and generate serially.
+    parts = max(requests.sparkSession.sparkContext.defaultParallelism, 1)
+    chunks = chunks.repartition(parts, "_chunk", *[c for c in ("request_id",) if c in r.columns])
     lo = F.col("_chunk") * chunk
     hi = F.least(F.col("_n"), lo + chunk) - 1
     return chunks.withColumn("record_no", F.explode(F.sequence(lo, hi))).drop("_chunk", "_n")
@@ -114,16 +118,16 @@ def generate_round_trip(spark: SparkSession, data_dir: str, output_dir: str | No
     header = body.select("request_id").distinct().select(
         "request_id", F.lit(0).cast("bigint").alias("pos"), F.lit(",".join(FIELDS)).alias("value")
     )
-    write_lines(
-        header.unionByName(body), f"{out}/csv", order_by=["pos"], partition_by=["request_id"], line_sep="\r\n"
-    )
+    # computed once: the range partitioner samples it before the write reads it
+    lines = materialize(header.unionByName(body))
+    write_lines(lines, f"{out}/csv", order_by=["pos"], partition_by=["request_id"], line_sep="\r\n")
 
     back = _ordered_lines(spark, f"{out}/csv", per_file_header=False).filter(F.col("pos") > 1)
-    vals = csv_values(csv_tokens(F.col("value")))
+    back = with_csv_values(back, "value")
     return back.select(
         "request_id",
         (F.col("pos") - 2).alias("record_no"),
-        *[strip_ws(F.coalesce(F.get(vals, i), F.lit(""))).alias(n) for i, n in enumerate(FIELDS)],
+        *[strip_ws(F.coalesce(F.get("values", i), F.lit(""))).alias(n) for i, n in enumerate(FIELDS)],
     )
 
 
