@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flatspark.functions.csv import has_unclosed_quote, with_csv_values
 from flatspark.functions.hashing import DEFAULT_PERSONAL_COLUMNS, sha256_hex
+from flatspark.sources.tables import spread
 
 # Columns of the people CSV deliveries, in file order; later deliveries add consent_flag.
 PEOPLE_COLUMNS = (
@@ -69,7 +70,7 @@ def record_lines(person_lines: DataFrame, files: DataFrame, headers: DataFrame)
 
     Columns: file_id, line_no, line, tokens, values, header.
     """
-    recs = person_lines.filter(F.col("line_no") > 1).join(files.select("file_id"), "file_id", "left_semi")
+    recs = spread(person_lines.filter(F.col("line_no") > 1)).join(files.select("file_id"), "file_id", "left_semi")
     recs = recs.join(headers, "file_id", "left").select("file_id", "line_no", "line", "header")
     return with_csv_values(recs, "line", keep_tokens=True)
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatspark.sources.storage import materialize
+
 
 def distinct_estimate(
     df: DataFrame,
@@ -23,8 +25,12 @@ def distinct_estimate(
     exact_below: int = 2000,
     name: str = "approx_distinct",
 ) -> DataFrame:
-    """Per group of ``keys``: distinct non-null ``value`` count, exact when small."""
-    v = df.select(*keys, value.alias("_v")).filter(F.col("_v").isNotNull())
+    """Per group of ``keys``: distinct non-null ``value`` count, exact when small.
+
+    The narrow (keys, value) projection is checkpointed once, so the estimate
+    and the exact recount read it instead of recomputing the whole input plan.
+    """
+    v = materialize(df.select(*keys, value.alias("_v")).filter(F.col("_v").isNotNull()))
     est = v.groupBy(*keys).agg(F.approx_count_distinct("_v", rsd).alias("_est"))
     small = est.filter(F.col("_est") < exact_below).select(*keys)
     exact = (

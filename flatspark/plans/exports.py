@@ -15,7 +15,7 @@ from flatspark.functions.hashing import sha256_hex
 from flatspark.layout import Layout
 from flatspark.sources.fixed_width import format_fixed_width, read_fixed_width, write_fixed_width
 from flatspark.sources.storage import job_dir, materialize, run_dir
-from flatspark.sources.tables import Landing
+from flatspark.sources.tables import Landing, spread
 from flatspark.sources.text_files import write_lines
 
 CUSTOMER_LAYOUT = Layout(("c_custkey", "c_name", "c_mktsegment"), (10, 20, 14), "windows-1252", True)
@@ -113,7 +113,7 @@ def lineitem_fixed_width_round_trip(spark: SparkSession, data_dir: str, output_d
     ``<out>/quarantine``. Returns the fields of every written row as read back.
     """
     out = output_dir or run_dir(spark, "lineitem_fixed_width_round_trip")
-    li = Landing(spark, data_dir).table("lineitem")
+    li = spread(Landing(spark, data_dir).table("lineitem"))
     formatted = materialize(format_fixed_width(li, LINEITEM_LAYOUT, lineitem_values(li)))
     write_fixed_width(formatted.select("status", "line"), f"{out}/lines", LINEITEM_LAYOUT, order_by=[])
     formatted.filter(F.col("status") != "ok").drop("line").write.mode("overwrite").parquet(f"{out}/quarantine")

@@ -175,7 +175,7 @@ def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct persons per source and month of business date, with exact record counts."""
     v = _valid_with_files(plan_people(Landing(spark, data_dir)), require_updated_at=False)
     v = v.withColumn("month", F.trunc("business_date", "month"))
-    est = distinct_estimate(v, ["source", "month"], F.col("person_id"), rsd=0.005, exact_below=2000, name="approx_persons")
+    est = distinct_estimate(v, ["source", "month"], F.col("person_id"), rsd=0.01, exact_below=2000, name="approx_persons")
     recs = v.groupBy("source", "month").agg(F.count(F.lit(1)).alias("records"))
     return recs.join(est, ["source", "month"]).select("source", "month", "records", "approx_persons")
 

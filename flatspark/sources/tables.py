@@ -38,3 +38,15 @@ class Landing:
     @property
     def run_requests(self) -> DataFrame:
         return self.table("run_requests")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan has fewer partitions than cores.
+
+    A Parquet file stored as one row group is read by a single task, which
+    would then do all the per-line parsing alone. Large inputs have many row
+    groups and files, so on a cluster this is normally a no-op and adds no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
