@@ -15,7 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatspark.functions.charset import canonical_charset
 from flatspark.operators.fixed_width import fixed_width_files, unique_lines
 from flatspark.operators.layouts import layout_catalog
 from flatspark.plans.fixed_width_jobs import plan_conversion
