@@ -6,11 +6,12 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatspark.functions.csv import csv_record
 from flatspark.functions.hashing import DEFAULT_PERSONAL_COLUMNS, pseudonymize
+from flatspark.operators.ordering import prior_in_group
 from flatspark.operators.people import (
     CURRENT_COLUMNS,
     PEOPLE_COLUMNS,
@@ -219,12 +220,14 @@ def late_person_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records older than an update of the same person received in an earlier file.
 
     Records are first reduced to one row per (person, file); the running
-    maximum then runs over a person's files, not over their records.
+    maximum over earlier files is then computed piecewise, so a person
+    delivered in very many files is spread over many tasks.
     """
     v = _valid_with_files(plan_people(Landing(spark, data_dir)))
     per_file = v.groupBy("person_id", "file_id", "received_at").agg(F.max("updated_at").alias("file_max"))
-    w = Window.partitionBy("person_id").orderBy("received_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-    seen = per_file.withColumn("newest_seen", F.max("file_max").over(w)).select("person_id", "file_id", "newest_seen")
+    seen = prior_in_group(
+        per_file, ["person_id"], ["received_at", "file_id"], "file_max", kind="max", name="newest_seen"
+    ).select("person_id", "file_id", "newest_seen")
     j = v.join(seen, ["person_id", "file_id"])
     return j.filter(F.col("updated_at") < F.col("newest_seen")).select(
         "file_id", "line_no", "person_id", "updated_at", "newest_seen"
@@ -238,10 +241,10 @@ def person_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     key = F.struct("updated_at", "line_no", *CURRENT_COLUMNS)
     per_file = v.groupBy("file_id", "person_id").agg(F.max(key).alias("r"))
     per_file = per_file.select("file_id", "person_id", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS])
-    order = Window.partitionBy("source").orderBy("received_at", "file_id")
-    chain = scan.files.select("file_id", F.lag("file_id").over(order).alias("prev_file_id")).filter(
-        F.col("prev_file_id").isNotNull()
-    )
+    chain = prior_in_group(
+        scan.files.select("source", "received_at", "file_id"), ["source"], ["received_at", "file_id"], "file_id",
+        kind="last", name="prev_file_id",
+    ).select("file_id", "prev_file_id").filter(F.col("prev_file_id").isNotNull())
     cur = per_file.join(chain, "file_id")
     prev = per_file.select(
         F.col("file_id").alias("prev_file_id"), "person_id", *[F.col(c).alias(f"p_{c}") for c in CURRENT_COLUMNS]
