@@ -57,7 +57,7 @@ def customer_fixed_width_sink(spark: SparkSession, data_dir: str, output_dir: st
     Writes the 'ok' lines after the padded header line; refused rows go to
     ``<out>/quarantine`` with their status.
     """
-    out = output_dir or job_dir(spark, "customer_fixed_width_sink")
+    out = output_dir or job_dir(spark, "customer_fixed_width_sink", data_dir)
     f = _export_fixed_width(customer_lines(Landing(spark, data_dir).table("customer")), CUSTOMER_LAYOUT, out, "c_custkey")
     return f.select("c_custkey", "status", "line")
 
@@ -137,7 +137,7 @@ def events_records(events: DataFrame) -> DataFrame:
 
 def events_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export events as spreadsheet-style UTF-8 CSV with a header and CRLF after each record."""
-    out = output_dir or job_dir(spark, "events_csv_export")
+    out = output_dir or job_dir(spark, "events_csv_export", data_dir)
     rec = materialize(events_records(Landing(spark, data_dir).table("events")))
     write_lines(
         rec.select("csv_record"), f"{out}/csv", order_by=[], value="csv_record",
@@ -152,7 +152,7 @@ def documents_fixed_width_export(spark: SparkSession, data_dir: str, output_dir:
     Texts with line breaks, characters outside Windows-1252 or excess length
     are refused into ``<out>/quarantine`` with their status.
     """
-    out = output_dir or job_dir(spark, "documents_fixed_width_export")
+    out = output_dir or job_dir(spark, "documents_fixed_width_export", data_dir)
     d = Landing(spark, data_dir).table("documents").select("doc_id", "lang", "source", "text")
     vals = [F.col("doc_id").cast("string"), F.col("lang"), F.col("source"), F.col("text")]
     f = _export_fixed_width(format_fixed_width(d, DOCUMENTS_LAYOUT, vals).drop("text"), DOCUMENTS_LAYOUT, out, "doc_id")

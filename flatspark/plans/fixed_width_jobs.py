@@ -104,7 +104,7 @@ def fixed_width_to_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     record first when the layout has one) and ``<out>/rejected`` (file_id,
     reason). Returns one row per converted line.
     """
-    out = output_dir or job_dir(spark, "fixed_width_to_csv")
+    out = output_dir or job_dir(spark, "fixed_width_to_csv", data_dir)
     conv = plan_conversion(Landing(spark, data_dir))
     rows = materialize(with_csv_record(conv.rows).select(*CONVERSION_COLUMNS))
     write_conversion(rows, conv.rejected(), out)
@@ -196,7 +196,7 @@ def line_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.col("reason").isNotNull()
     )
     q = materialize(q)
-    out = output_dir or job_dir(spark, "line_quarantine")
+    out = output_dir or job_dir(spark, "line_quarantine", data_dir)
     q.write.mode("overwrite").parquet(f"{out}/quarantine")
     return q.drop("raw")
 
@@ -216,7 +216,7 @@ def anonymize_fixed_width(spark: SparkSession, data_dir: str, output_dir: str |
     Header rows pass unchanged; in data rows each personal field's stripped,
     non-empty value becomes its SHA-256. Only digests reach the written files.
     """
-    out = output_dir or job_dir(spark, "anonymize_fixed_width")
+    out = output_dir or job_dir(spark, "anonymize_fixed_width", data_dir)
     conv = plan_conversion(Landing(spark, data_dir))
     fields = F.when(F.col("is_header"), F.col("fields")).otherwise(
         _pseudonymize_fields(F.col("fields"), F.col("names"), F.col("personal"))
@@ -244,7 +244,7 @@ def conversion_backfill(
         cond = cond & (F.col("business_date") >= F.to_date(F.lit(from_date)))
     if to_date is not None:
         cond = cond & (F.col("business_date") <= F.to_date(F.lit(to_date)))
-    out = output_dir or job_dir(spark, "conversion_backfill")
+    out = output_dir or job_dir(spark, "conversion_backfill", data_dir)
     conv = plan_conversion(Landing(spark, data_dir), files_filter=cond)
     dates = conv.files.select("file_id", "business_date")
     rows = with_csv_record(conv.rows).join(dates, "file_id")

@@ -25,7 +25,7 @@ from flatspark.operators.people import (
     record_lines,
     valid_people,
 )
-from flatspark.sources.storage import job_dir, list_dir, materialize, path_exists, source_tag
+from flatspark.sources.storage import job_dir, list_dir, materialize, path_exists
 from flatspark.sources.tables import Landing
 from flatspark.sources.text_files import write_lines
 
@@ -92,7 +92,7 @@ def anonymize_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes ``<out>/records`` (CSV with header) and ``<out>/report`` (rows,
     seconds). Returns the pseudonymized records with file_id and line_no.
     """
-    out = output_dir or job_dir(spark, "anonymize_csv")
+    out = output_dir or job_dir(spark, "anonymize_csv", data_dir)
     table = plan_people(Landing(spark, data_dir)).table()
     rows, seconds = anonymize_people(table, f"{out}/records")
     report = spark.createDataFrame([(rows, float(seconds))], "rows bigint, seconds double")
@@ -105,7 +105,7 @@ def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
     Writes one UTF-8 CSV of all records, header record first.
     """
-    out = output_dir or job_dir(spark, "csv_sink")
+    out = output_dir or job_dir(spark, "csv_sink", data_dir)
     table = plan_people(Landing(spark, data_dir)).table()
     cols = [c for c in PEOPLE_COLUMNS]
     rec = table.select("file_id", "line_no", csv_record(*[F.col(c) if c in table.columns else F.lit(None) for c in cols]).alias("csv_record"))
@@ -122,7 +122,7 @@ def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def malformed_csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """People lines that do not split into exactly the header's fields, written to a quarantine."""
-    out = output_dir or job_dir(spark, "malformed_csv_quarantine")
+    out = output_dir or job_dir(spark, "malformed_csv_quarantine", data_dir)
     q = materialize(malformed(plan_people(Landing(spark, data_dir)).records))
     q.write.mode("overwrite").parquet(f"{out}/quarantine")
     return q.drop("line")
@@ -191,7 +191,7 @@ def person_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
     scan = plan_people(Landing(spark, data_dir))
     v = hash_personal(_valid_with_files(scan))
     updates = current_records(v)
-    tgt = target or f"{job_dir(spark, 'person_upsert')}/{source_tag(data_dir)}"
+    tgt = target or job_dir(spark, "person_upsert", data_dir)
     cur = merge_current(spark, updates, tgt)
     return cur.select("person_id", *CURRENT_COLUMNS, "updated_at", "file_id")
 

@@ -29,9 +29,10 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of a job; reruns replace what the job owns there."""
-    return f"{work_root(spark)}/flatspark/{job}"
+def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
+    """Stable output folder of a job for one input folder; reruns replace what the job owns there."""
+    base = f"{work_root(spark)}/flatspark/{job}"
+    return base if data_dir is None else f"{base}/{source_tag(data_dir)}"
 
 
 def source_tag(data_dir: str) -> str:

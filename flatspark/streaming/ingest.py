@@ -17,7 +17,7 @@ from flatspark.operators.fixed_width import with_csv_record
 from flatspark.operators.people import PEOPLE_COLUMNS
 from flatspark.plans.fixed_width_jobs import CONVERSION_COLUMNS, plan_conversion
 from flatspark.plans.people_jobs import plan_people
-from flatspark.sources.storage import is_dir, job_dir, path_exists, source_tag
+from flatspark.sources.storage import is_dir, job_dir, path_exists
 from flatspark.sources.tables import Landing
 
 
@@ -70,7 +70,7 @@ def run_fixed_width_stream_ingest(spark: SparkSession, data_dir: str, out: str)
 
 def fixed_width_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the fixed-width stream ingest to the end of what has landed and return all converted rows."""
-    out = output_dir or f"{job_dir(spark, 'fixed_width_stream_ingest')}/{source_tag(data_dir)}"
+    out = output_dir or job_dir(spark, "fixed_width_stream_ingest", data_dir)
     run_fixed_width_stream_ingest(spark, data_dir, out)
     if not path_exists(spark, f"{out}/rows"):
         return spark.createDataFrame([], "file_id bigint, line_no bigint, is_header boolean, fields array<string>, csv_record string")
@@ -95,7 +95,7 @@ def person_stream_anonymize(spark: SparkSession, data_dir: str, output_dir: str
     Batches may see different header columns; reading them back merges the
     schemas, giving the union of columns with nulls where a file lacks one.
     """
-    out = output_dir or f"{job_dir(spark, 'person_stream_anonymize')}/{source_tag(data_dir)}"
+    out = output_dir or job_dir(spark, "person_stream_anonymize", data_dir)
     run_person_stream_anonymize(spark, data_dir, out)
     if not path_exists(spark, f"{out}/rows"):
         cols = ", ".join(f"{c} string" for c in PEOPLE_COLUMNS)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flatspark.operators.people import source_name
 from flatspark.plans.reports import LATENESS_HOURS, line_counts
-from flatspark.sources.storage import job_dir, list_dir, path_exists, source_tag
+from flatspark.sources.storage import job_dir, list_dir, path_exists
 from flatspark.sources.tables import Landing
 from flatspark.streaming.ingest import _run, landed_stream
 
@@ -73,7 +73,7 @@ def run_late_file_cutoff_stream(spark: SparkSession, data_dir: str, out: str, fi
 
 def late_file_cutoff_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the stream to the end of what has landed; return closed and open totals combined."""
-    out = output_dir or f"{job_dir(spark, 'late_file_cutoff')}/{source_tag(data_dir)}"
+    out = output_dir or job_dir(spark, "late_file_cutoff", data_dir)
     run_late_file_cutoff_stream(spark, data_dir, out)
     parts = []
     if path_exists(spark, f"{out}/closed"):
