@@ -9,9 +9,7 @@ leaves an aggregate.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from flatspark.operators.fixed_width import fixed_width_files, unique_lines
 from flatspark.operators.layouts import layout_catalog
 from flatspark.plans.fixed_width_jobs import plan_conversion
 from flatspark.plans.people_jobs import plan_people
+from flatspark.sources.storage import materialize
 from flatspark.sources.tables import Landing
 
 # Type names in the order the CSV reader's inference tries them, narrowest first.
@@ -205,13 +204,33 @@ FEATURES = (
 )
 
 
+def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 0.01, steps: int = 2000, rate: float = 0.5):
+    """Logistic regression by gradient descent on standardized features.
+
+    Returns (mean, scale, weights, bias). Used on per-column summaries, a few
+    rows per layout field or CSV column, never on data rows.
+    """
+    mean = x.mean(axis=0)
+    scale = x.std(axis=0)
+    scale[scale == 0] = 1.0
+    z = (x - mean) / scale
+    w = np.zeros(z.shape[1])
+    b = 0.0
+    for _ in range(steps):
+        p = 1.0 / (1.0 + np.exp(-(z @ w + b)))
+        w -= rate * (z.T @ (p - y) / len(y) + l2 * w)
+        b -= rate * float(np.mean(p - y))
+    return mean, scale, w, b
+
+
 def personal_column_detect(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Suggest columns to pseudonymize, learned from the layouts' own personal-field lists.
 
-    Each fixed-width layout field and each people CSV column is described by
-    the shapes of its values. A logistic regression is fitted on the layout
-    fields, labelled by their layout's personal_columns, and scores every
-    column; ``suggested`` marks scores at or above ``threshold``.
+    Each fixed-width layout field and each people CSV column is summarized by
+    the shapes of its values (Spark aggregates). A logistic regression is
+    fitted on the layout fields' summaries, labelled by their layout's
+    personal_columns, and applied to every column as a column expression;
+    ``suggested`` marks scores at or above ``threshold``.
     """
     land = Landing(spark, data_dir)
     conv = plan_conversion(land)
@@ -227,13 +246,17 @@ def personal_column_detect(spark: SparkSession, data_dir: str, threshold: float
         F.lit(None).cast("boolean").alias("labelled_personal"), F.get("values", F.col("pos")).alias("v"),
     )
     keys = ["source", "layout_id", "column_name", "labelled_personal"]
-    feats = _column_features(fw_vals.unionByName(csv_vals), keys).fillna(0.0, subset=list(FEATURES))
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(feats)
-    train = assembled.filter(F.col("labelled_personal").isNotNull()).withColumn(
-        "label", F.col("labelled_personal").cast("double")
-    )
-    model = LogisticRegression(maxIter=100, regParam=0.01).fit(train)
-    scored = model.transform(assembled).withColumn("score", vector_to_array("probability")[1])
-    return scored.select(
-        *keys, "values", *FEATURES, F.round("score", 4).alias("score"), (F.col("score") >= threshold).alias("suggested")
-    )
+    feats = materialize(_column_features(fw_vals.unionByName(csv_vals), keys).fillna(0.0, subset=list(FEATURES)))
+    train = feats.filter(F.col("labelled_personal").isNotNull()).select(*FEATURES, "labelled_personal").collect()
+    if train and len({r["labelled_personal"] for r in train}) == 2:
+        x = np.array([[float(r[f]) for f in FEATURES] for r in train])
+        y = np.array([1.0 if r["labelled_personal"] else 0.0 for r in train])
+        mean, scale, w, b = fit_logistic(x, y)
+        logit = F.lit(float(b))
+        for f, m, s, wi in zip(FEATURES, mean, scale, w):
+            logit = logit + F.lit(float(wi)) * (F.col(f) - F.lit(float(m))) / F.lit(float(s))
+        score = F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
+    else:
+        score = F.lit(None).cast("double")
+    scored = feats.withColumn("score", F.round(score, 4))
+    return scored.select(*keys, "values", *FEATURES, "score", (F.col("score") >= threshold).alias("suggested"))
