@@ -90,9 +90,13 @@ def file_decode_status(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("file_id").agg(F.bool_and("ok").alias("all_ok"))
 
 
-def accepted_lines(decoded: DataFrame) -> DataFrame:
-    """Lines of files whose every line decodes, with is_header and the sliced fields."""
-    good = file_decode_status(decoded).filter("all_ok").select("file_id")
+def accepted_lines(decoded: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """Lines of files whose every line decodes, with is_header and the sliced fields.
+
+    ``status`` is :func:`file_decode_status` of ``decoded`` when already computed.
+    """
+    status = file_decode_status(decoded) if status is None else status
+    good = status.filter("all_ok").select("file_id")
     acc = decoded.join(good, "file_id", "left_semi")
     is_header = F.col("header_on") & (F.col("line_no") == 1)
     return acc.withColumns(
@@ -104,8 +108,9 @@ def with_csv_record(df: DataFrame, fields: str = "fields") -> DataFrame:
     return df.withColumn("csv_record", csv_record_from_array(F.col(fields)))
 
 
-def rejected_files(files: DataFrame, decoded: DataFrame) -> DataFrame:
+def rejected_files(files: DataFrame, decoded: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Every fixed-width delivery that cannot be converted, with its reason."""
+    status = file_decode_status(decoded) if status is None else status
     early = files.filter(F.col("reject_reason").isNotNull()).select("file_id", F.col("reject_reason").alias("reason"))
-    late = file_decode_status(decoded).filter(~F.col("all_ok")).select("file_id", F.lit("undecodable").alias("reason"))
+    late = status.filter(~F.col("all_ok")).select("file_id", F.lit("undecodable").alias("reason"))
     return early.unionByName(late)

@@ -20,6 +20,7 @@ from flatspark.functions.text import WHITESPACE, has_non_ascii
 from flatspark.operators.fixed_width import (
     accepted_lines,
     decoded_lines,
+    file_decode_status,
     fixed_width_files,
     rebuild_line,
     rejected_files,
@@ -40,21 +41,32 @@ class Conversion:
     files: DataFrame
     decoded: DataFrame
     rows: DataFrame
+    status: DataFrame | None = None
 
     def rejected(self) -> DataFrame:
-        return rejected_files(self.files, self.decoded)
+        return rejected_files(self.files, self.decoded, self.status)
 
 
 def plan_conversion(
-    land: Landing, files_filter: Column | None = None, layout_id: Column | None = None, landed: DataFrame | None = None
+    land: Landing,
+    files_filter: Column | None = None,
+    layout_id: Column | None = None,
+    landed: DataFrame | None = None,
+    keep_status: bool = False,
 ) -> Conversion:
-    """Conversion of the fixed-width deliveries in ``landed`` (default: all landed files)."""
+    """Conversion of the fixed-width deliveries in ``landed`` (default: all landed files).
+
+    With ``keep_status`` the per-file decode status (one row per file) is
+    checkpointed once and shared by the converted rows and the rejected list,
+    so lines are not decoded again just to list rejections.
+    """
     catalog = layout_catalog(land.layouts)
     landed = land.landed_files if landed is None else landed
     landed = landed if files_filter is None else landed.filter(files_filter)
     files = fixed_width_files(landed, catalog, layout_id)
     decoded = decoded_lines(land.fw_lines, files)
-    return Conversion(files, decoded, accepted_lines(decoded))
+    status = materialize(file_decode_status(decoded)) if keep_status else None
+    return Conversion(files, decoded, accepted_lines(decoded, status), status)
 
 
 def write_conversion(rows: DataFrame, rejected: DataFrame, out: str, partition_by: tuple[str, ...] = ("file_id",)) -> None:
@@ -105,7 +117,7 @@ def fixed_width_to_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     reason). Returns one row per converted line.
     """
     out = output_dir or job_dir(spark, "fixed_width_to_csv", data_dir)
-    conv = plan_conversion(Landing(spark, data_dir))
+    conv = plan_conversion(Landing(spark, data_dir), keep_status=True)
     rows = materialize(with_csv_record(conv.rows).select(*CONVERSION_COLUMNS))
     write_conversion(rows, conv.rejected(), out)
     return rows
@@ -217,7 +229,7 @@ def anonymize_fixed_width(spark: SparkSession, data_dir: str, output_dir: str |
     non-empty value becomes its SHA-256. Only digests reach the written files.
     """
     out = output_dir or job_dir(spark, "anonymize_fixed_width", data_dir)
-    conv = plan_conversion(Landing(spark, data_dir))
+    conv = plan_conversion(Landing(spark, data_dir), keep_status=True)
     fields = F.when(F.col("is_header"), F.col("fields")).otherwise(
         _pseudonymize_fields(F.col("fields"), F.col("names"), F.col("personal"))
     )
@@ -245,7 +257,7 @@ def conversion_backfill(
     if to_date is not None:
         cond = cond & (F.col("business_date") <= F.to_date(F.lit(to_date)))
     out = output_dir or job_dir(spark, "conversion_backfill", data_dir)
-    conv = plan_conversion(Landing(spark, data_dir), files_filter=cond)
+    conv = plan_conversion(Landing(spark, data_dir), files_filter=cond, keep_status=True)
     dates = conv.files.select("file_id", "business_date")
     rows = with_csv_record(conv.rows).join(dates, "file_id")
     rows = materialize(rows.select("business_date", *CONVERSION_COLUMNS))
