@@ -159,7 +159,7 @@ def documents_fixed_width_export(spark: SparkSession, data_dir: str, output_dir:
     return f.select("doc_id", "status", "line")
 
 
-# Reference SQL (DuckDB) for anonymize_derived_people.
+# Expected-result SQL (DuckDB) for anonymize_derived_people.
 DERIVED_PEOPLE_DIGESTS_SQL = r"""
 SELECT c_custkey AS id, sha256('First' || (c_custkey % 97)) AS first_name, sha256(c_name) AS last_name,
   sha256(CASE WHEN c_custkey % 50 <> 0 THEN c_custkey || ' ' || c_mktsegment || ' St, Unit ' || c_nationkey END)
@@ -181,13 +181,13 @@ WITH v AS (
   FROM v
 )"""
 
-# Reference SQL (DuckDB) for customer_fixed_width_sink.
+# Expected-result SQL (DuckDB) for customer_fixed_width_sink.
 CUSTOMER_EXTRACT_LINES_SQL = _CUSTOMER_STATUS_SQL + r"""
 SELECT c_custkey, status, CASE WHEN status = 'ok' THEN rpad(k, 10, ' ') || rpad(n, 20, ' ') || rpad(s, 14, ' ') END AS line
 FROM st
 """
 
-# Reference SQL (DuckDB) for customer_extract_pseudonymize: values read back are
+# Expected-result SQL (DuckDB) for customer_extract_pseudonymize: values read back are
 # the written values without surrounding spaces.
 CUSTOMER_EXTRACT_DIGESTS_SQL = _CUSTOMER_STATUS_SQL + r"""
 SELECT trim(k) AS c_custkey, sha256(NULLIF(trim(n), '')) AS c_name, trim(s) AS c_mktsegment

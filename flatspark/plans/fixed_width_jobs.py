@@ -281,7 +281,7 @@ def layout_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_positions(layout_catalog(Landing(spark, data_dir).layouts))
 
 
-# Reference SQL (DuckDB) for layout_validate over the layouts table.
+# Expected-result SQL (DuckDB) for layout_validate over the layouts table.
 LAYOUT_VALIDITY_SQL = r"""
 WITH c AS (
   SELECT layout_id, column_names, offsets, personal_columns,
@@ -303,7 +303,7 @@ SELECT layout_id, reason IS NULL AS valid, reason,
 FROM r
 """
 
-# Reference SQL (DuckDB) for layout_positions: fields of valid layouts.
+# Expected-result SQL (DuckDB) for layout_positions: fields of valid layouts.
 LAYOUT_FIELD_POSITIONS_SQL = r"""
 WITH v AS (""" + LAYOUT_VALIDITY_SQL + r"""),
 f AS (

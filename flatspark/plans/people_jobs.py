@@ -288,7 +288,7 @@ def review_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, se
     return t.filter(u < F.lit(fraction)).select("file_id", "line_no", "first_name", "last_name", "address", "email", "status")
 
 
-# Reference SQL (DuckDB) for person_dedup.
+# Expected-result SQL (DuckDB) for person_dedup.
 DISTINCT_PERSON_LINES_SQL = r"""
 WITH d AS (
   SELECT pl.line, lf.received_at, pl.file_id, pl.line_no

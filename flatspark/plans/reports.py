@@ -188,7 +188,7 @@ lines AS (
   ) GROUP BY file_id
 )"""
 
-# Reference SQL (DuckDB) for file_row_counts.
+# Expected-result SQL (DuckDB) for file_row_counts.
 FILE_ROW_COUNTS_SQL = r"""
 WITH """ + _LINE_COUNTS_SQL + r""",
 f AS (
@@ -201,7 +201,7 @@ SELECT f.file_id, f.file_format, coalesce(lines.lines, 0) AS lines, header,
 FROM f LEFT JOIN lines USING (file_id)
 """
 
-# Reference SQL (DuckDB) for line_ending_profile.
+# Expected-result SQL (DuckDB) for line_ending_profile.
 LINE_TERMINATOR_COUNTS_SQL = r"""
 WITH u AS (
   SELECT DISTINCT file_id, line_no, line_end FROM fw_lines
@@ -217,7 +217,7 @@ WITH u AS (
 SELECT *, ((lf > 0)::INT + (crlf > 0)::INT + (cr > 0)::INT) > 1 AS mixed FROM g
 """
 
-# Reference SQL (DuckDB) for daily_ingest_volume.
+# Expected-result SQL (DuckDB) for daily_ingest_volume.
 DAILY_INGEST_VOLUME_SQL = r"""
 WITH """ + _LINE_COUNTS_SQL + r"""
 SELECT business_date, lower(trim(source_system)) AS source, file_format, count(*) AS files,
@@ -228,7 +228,7 @@ FROM landed_files LEFT JOIN lines USING (file_id)
 GROUP BY ALL
 """
 
-# Reference SQL (DuckDB) for late_file_cutoff.
+# Expected-result SQL (DuckDB) for late_file_cutoff.
 ON_TIME_LINES_SQL = r"""
 WITH """ + _LINE_COUNTS_SQL + r""",
 f AS (
@@ -243,7 +243,7 @@ FROM f LEFT JOIN lines USING (file_id)
 GROUP BY ALL
 """
 
-# Reference SQL (DuckDB) for redelivered_files.
+# Expected-result SQL (DuckDB) for redelivered_files.
 REDELIVERED_FILES_SQL = r"""
 WITH f AS (
   SELECT file_id, row_number() OVER w AS rn, first_value(file_id) OVER w AS first_file_id
