@@ -96,14 +96,16 @@ def cross_format_pseudonym_match(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def person_link_components(spark: SparkSession, data_dir: str, max_rounds: int = 100) -> DataFrame:
+def person_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group person ids linked, directly or through others, by a shared email address.
 
-    Connected components by label propagation on the person-email graph:
-    each round gives every email the smallest label among its persons and
-    every person the smallest label among its emails, until nothing changes.
-    Each round is two grouped aggregates; labels are checkpointed every round
-    so lineage stays short.
+    Connected components by minimum-label propagation on the person-email
+    graph, with pointer jumping: each round gives every email the smallest
+    label among its persons, every person the smallest label among its
+    emails, and then every person the label of its label. Labels are always
+    person ids of the same component, so the jump is safe and long chains
+    collapse in few rounds. Rounds run until no label changes; each round is
+    a few grouped aggregates and joins, checkpointed to keep lineage short.
     """
     v = _valid_with_files(plan_people(Landing(spark, data_dir)), require_updated_at=False)
     persons = v.select("person_id").distinct()
@@ -112,13 +114,18 @@ def person_link_components(spark: SparkSession, data_dir: str, max_rounds: int =
         v.select("person_id", email.alias("email")).filter(F.col("email").isNotNull()).distinct()
     )
     labels = materialize(persons.select("person_id", F.col("person_id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         by_email = edges.join(labels, "person_id").groupBy("email").agg(F.min("label").alias("elabel"))
         proposed = edges.join(by_email, "email").groupBy("person_id").agg(F.min("elabel").alias("plabel"))
-        new = labels.join(proposed, "person_id", "left").select(
+        step = labels.join(proposed, "person_id", "left").select(
             "person_id", F.least("label", F.coalesce("plabel", "label")).alias("label"), F.col("label").alias("old")
         )
-        new = materialize(new)
+        hop = step.select(F.col("person_id").alias("label"), F.col("label").alias("hop"))
+        new = materialize(
+            step.join(hop, "label", "left").select(
+                "person_id", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
+            )
+        )
         changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new.drop("old")
         if changed == 0:

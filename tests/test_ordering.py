@@ -30,3 +30,29 @@ def test_prior_in_group_with_hot_group(spark):
             prev = v
     assert got_max == want_max
     assert got_last == want_last
+
+
+def test_link_components_long_chain(spark, tmp_path):
+    """A chain of persons linked pairwise by emails collapses to one component."""
+    import datetime as dt
+
+    from flatspark.plans import privacy
+
+    folder = str(tmp_path / "tables")
+    n = 60
+    # made-up deliveries for the test: person i shares an email with person i + 1
+    header = "person_id,first_name,last_name,address,email,phone,birth_date,region_code,signup_ts,balance,status,updated_at"
+    lines = [(1, 1, header)]
+    for i in range(n):
+        lines.append((1, 2 * i + 2, f"{1000 + i},A,B,,link{i}@example.test,,,,,,,2026-01-01 00:00:00"))
+        lines.append((1, 2 * i + 3, f"{1000 + i + 1},A,B,,link{i}@example.test,,,,,,,2026-01-01 00:00:00"))
+    lines.append((1, 2 * n + 2, "5000,C,D,,alone@example.test,,,,,,,2026-01-01 00:00:00"))
+    spark.createDataFrame(lines, "file_id bigint, line_no bigint, line string").write.parquet(f"{folder}/person_lines.parquet")
+    spark.createDataFrame(
+        [(1, "landing/x/a.csv", "csv", None, "crm", dt.date(2026, 1, 1), dt.datetime(2026, 1, 2))],
+        "file_id bigint, path string, file_format string, layout_id bigint, source_system string, "
+        "business_date date, received_at timestamp_ntz",
+    ).write.parquet(f"{folder}/landed_files.parquet")
+    got = {r.person_id: (r.component, r.size) for r in privacy.person_link_components(spark, folder).collect()}
+    assert got[5000] == (5000, 1)
+    assert {got[1000 + i] for i in range(n + 1)} == {(1000, n + 1)}
