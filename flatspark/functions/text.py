@@ -33,6 +33,11 @@ def rstrip_spaces(c: Column | str) -> Column:
     return F.rtrim(_col(c))
 
 
+def rstrip_ws(c: Column | str) -> Column:
+    """Remove trailing Unicode whitespace."""
+    return F.rtrim(_col(c), F.lit(WHITESPACE))
+
+
 def pad_right(c: Column | str, width: Column | int) -> Column:
     """Pad with spaces on the right to at least ``width`` characters; never cut."""
     c = _col(c)

@@ -196,7 +196,7 @@ def line_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     body = d.filter(~(F.col("header_on") & (F.col("line_no") == 1))).join(heads, "file_id", "left")
     chars = F.col("chars")
-    trimmed_chars = F.length(F.call_function("rtrim", F.col("text"), F.lit(WHITESPACE)))
+    trimmed_chars = F.length(F.rtrim(F.col("text"), F.lit(WHITESPACE)))
     reason = (
         F.when(~F.col("ok"), F.lit("undecodable"))
         .when(chars == 0, F.lit("blank"))
@@ -320,3 +320,146 @@ SELECT layout_id, CAST(field_no AS INTEGER) AS field_no, field_name, start, widt
   CAST(start + width - 1 AS INTEGER) AS "end", coalesce(list_contains(personal_columns, field_name), false) AS personal
 FROM s
 """
+
+
+def _sql_chars(chars: str) -> str:
+    return "(" + " || ".join(f"chr({ord(c)})" for c in chars) + ")"
+
+
+# Windows-1252 code points of bytes 0x80-0x9F in order, -1 where undefined (from Python's codec).
+_CP1252_C1_SQL = "[" + ", ".join(
+    str(ord(bytes([b]).decode("cp1252"))) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D) else "-1"
+    for b in range(0x80, 0xA0)
+) + "]"
+
+# Lines of files whose layout exists and names a supported charset, decoded (text null when not).
+_DECODED_LINES_SQL = r"""
+v AS (""" + LAYOUT_VALIDITY_SQL + r"""),
+lay AS (
+  SELECT l.layout_id, l.column_names AS names,
+    CASE WHEN lower(l.fixed_width_encoding) IN ('windows-1252', 'cp1252') THEN 'windows-1252'
+         WHEN lower(l.fixed_width_encoding) IN ('utf-8', 'utf8') THEN 'utf-8' END AS charset,
+    coalesce(lower(l.include_header) = 'true', false) AS header_on,
+    v.reason IS NULL OR v.reason = 'bad_header_flag' AS convertible,
+    CASE WHEN v.reason IS NULL OR v.reason = 'bad_header_flag'
+      THEN list_transform(l.offsets, lambda o: CAST(trim(o, ' ') AS INTEGER)) END AS widths
+  FROM layouts l JOIN v USING (layout_id)
+),
+f AS (
+  SELECT lf.file_id, lay.* FROM landed_files lf JOIN lay ON lf.layout_id = lay.layout_id
+  WHERE lf.file_format = 'fixed_width' AND lay.charset IS NOT NULL
+),
+u AS (SELECT DISTINCT file_id, line_no, raw FROM fw_lines),
+b AS (
+  SELECT u.file_id, u.line_no, u.raw, f.* EXCLUDE (file_id),
+    list_transform(range(0, octet_length(u.raw)),
+      lambda i: CAST(('0x' || substr(hex(u.raw), 2 * i + 1, 2)) AS INTEGER)) AS bytes
+  FROM u JOIN f USING (file_id)
+),
+dec AS (
+  SELECT *, CASE
+    WHEN charset = 'utf-8' THEN try(decode(raw))
+    WHEN list_bool_or(list_transform(bytes, lambda x: x IN (129, 141, 143, 144, 157))) THEN NULL
+    ELSE array_to_string(list_transform(bytes, lambda x: chr(CAST(
+      CASE WHEN x BETWEEN 128 AND 159 THEN """ + _CP1252_C1_SQL + r"""[x - 127] ELSE x END AS INTEGER))), '')
+    END AS text
+  FROM b
+)"""
+
+# Data and header rows of convertible files, cut into stripped fields.
+_CONVERTED_SQL = _DECODED_LINES_SQL + r""",
+good AS (SELECT file_id FROM dec WHERE convertible GROUP BY file_id HAVING bool_and(text IS NOT NULL)),
+rows AS (
+  SELECT d.file_id, d.layout_id, d.line_no, d.header_on AND d.line_no = 1 AS is_header, d.names, d.widths, d.text,
+    list_transform(range(1, len(d.widths) + 1), lambda i: trim(substring(d.text,
+      CAST(1 + coalesce(list_sum(d.widths[1:i - 1]), 0) AS BIGINT), d.widths[i]), """ + _sql_chars(WHITESPACE) + r""")) AS fields
+  FROM dec d SEMI JOIN good USING (file_id)
+)"""
+
+# Expected-result SQL (DuckDB) for line_transcode.
+LINE_DECODE_SQL = "WITH " + _DECODED_LINES_SQL + r"""
+SELECT file_id, line_no, text IS NOT NULL AS ok, text, CAST(length(text) AS INTEGER) AS chars FROM dec
+"""
+
+# Expected-result SQL (DuckDB) for encoding_issue_report.
+ENCODING_ISSUES_SQL = "WITH " + _DECODED_LINES_SQL + r"""
+SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE text IS NULL) AS undecodable,
+  count(*) FILTER (WHERE regexp_matches(text, '[^\x00-\x7F]')) AS non_ascii,
+  count(*) FILTER (WHERE contains(text, chr(9))) AS tabs,
+  count(*) FILTER (WHERE contains(text, chr(160))) AS nbsp
+FROM dec GROUP BY file_id
+"""
+
+# Expected-result SQL (DuckDB) for fixed_width_to_csv.
+CONVERTED_ROWS_SQL = "WITH " + _CONVERTED_SQL + r"""
+SELECT file_id, line_no, is_header, fields,
+  CASE WHEN len(fields) = 1 AND fields[1] = '' THEN '""'
+       ELSE array_to_string(list_transform(fields, lambda x: CASE WHEN regexp_matches(x, '[,"\r\n]')
+         THEN '"' || replace(x, '"', '""') || '"' ELSE x END), ',') END AS csv_record
+FROM rows
+"""
+
+# Expected-result SQL (DuckDB) for fixed_width_scan.
+FIELD_VALUES_SQL = "WITH " + _CONVERTED_SQL + r"""
+SELECT file_id, line_no, CAST(i AS INTEGER) AS field_no, names[i] AS field_name, fields[i] AS value
+FROM rows, range(1, len(fields) + 1) t(i) WHERE NOT is_header
+"""
+
+# Expected-result SQL (DuckDB) for fixed_width_scan_header.
+HEADER_NAMES_SQL = "WITH " + _CONVERTED_SQL + r"""
+SELECT file_id, CAST(i AS INTEGER) AS field_no, fields[i] AS header_name
+FROM rows, range(1, len(fields) + 1) t(i) WHERE is_header
+"""
+
+# Expected-result SQL (DuckDB) for header_mismatch_report.
+HEADER_MISMATCH_SQL = "WITH " + _CONVERTED_SQL + r""",
+d AS (
+  SELECT file_id, CAST(len(list_filter(range(1, len(fields) + 1),
+    lambda i: fields[i] IS DISTINCT FROM names[i])) AS INTEGER) AS differing_fields
+  FROM rows WHERE is_header
+)
+SELECT file_id, differing_fields = 0 AS matches, differing_fields FROM d
+"""
+
+# Expected-result SQL (DuckDB) for fixed_width_round_trip_check.
+ROUND_TRIP_DIFF_SQL = "WITH " + _CONVERTED_SQL + r""",
+r AS (
+  SELECT file_id, line_no, rtrim(text, ' ') AS decoded,
+    rtrim(array_to_string(list_transform(range(1, len(fields) + 1),
+      lambda i: rpad(fields[i], CAST(greatest(length(fields[i]), widths[i]) AS INTEGER), ' ')), ''), ' ') AS rebuilt
+  FROM rows WHERE NOT is_header
+)
+SELECT file_id, line_no, CAST(length(decoded) AS INTEGER) AS decoded_chars, CAST(length(rebuilt) AS INTEGER) AS rebuilt_chars
+FROM r WHERE decoded <> rebuilt
+"""
+
+# Expected-result SQL (DuckDB) for line_quarantine.
+QUARANTINED_LINES_SQL = "WITH " + _DECODED_LINES_SQL + r""",
+c AS (SELECT * FROM dec WHERE convertible),
+h AS (SELECT file_id, text AS header_text FROM c WHERE header_on AND line_no = 1),
+q AS (
+  SELECT c.file_id, c.line_no, CAST(length(c.text) AS INTEGER) AS chars, CASE
+    WHEN c.text IS NULL THEN 'undecodable'
+    WHEN length(c.text) = 0 THEN 'blank'
+    WHEN c.header_on AND c.text = h.header_text THEN 'header_copy'
+    WHEN length(c.text) < list_sum(c.widths) THEN 'short'
+    WHEN length(rtrim(c.text, """ + _sql_chars(WHITESPACE) + r""")) > list_sum(c.widths) THEN 'long'
+    END AS reason
+  FROM c LEFT JOIN h USING (file_id)
+  WHERE NOT (c.header_on AND c.line_no = 1)
+)
+SELECT file_id, line_no, reason, chars FROM q WHERE reason IS NOT NULL
+"""
+
+# Expected-result SQL (DuckDB) for field_profile.
+FIELD_PROFILE_SQL = "WITH " + _CONVERTED_SQL + r""",
+x AS (
+  SELECT layout_id, CAST(i AS INTEGER) AS field_no, names[i] AS field_name, widths[i] AS width, fields[i] AS value
+  FROM rows, range(1, len(fields) + 1) t(i) WHERE NOT is_header
+)
+SELECT layout_id, field_no, field_name, count(*) AS rows, count(*) FILTER (WHERE value = '') AS empty,
+  count(DISTINCT value) FILTER (WHERE value <> '') AS distinct_values, CAST(max(length(value)) AS INTEGER) AS max_chars,
+  count(*) FILTER (WHERE length(value) > width) AS over_width,
+  count(*) FILTER (WHERE regexp_matches(value, '[^\x00-\x7F]')) AS non_ascii
+FROM x GROUP BY ALL
+"""
