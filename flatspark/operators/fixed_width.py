@@ -77,10 +77,14 @@ def decoded_lines(fw_lines: DataFrame, files: DataFrame, shape_checked: bool = T
         keep = F.col("reject_reason").isNull()
     else:
         keep = F.col("charset").isNotNull()
-    usable = files.filter(keep).select(
-        "file_id", "layout_id", "names", "widths", "starts", "total_width", "charset", "header_on", "personal"
-    )
-    lines = unique_lines(fw_lines).join(usable, "file_id")
+    usable = files.filter(keep)
+    # Lines meet only the narrow (file_id, layout_id) table; the layout's arrays
+    # come from a broadcast of one row per layout, a table of fixed size.
+    layout_cols = usable.select(
+        "layout_id", "names", "widths", "starts", "total_width", "charset", "header_on", "personal"
+    ).dropDuplicates(["layout_id"])
+    lines = unique_lines(fw_lines).join(usable.select("file_id", "layout_id"), "file_id")
+    lines = lines.join(F.broadcast(layout_cols), "layout_id")
     text, ok = decode_line(F.col("raw"), F.col("charset"))
     return lines.withColumns({"text": text, "ok": ok}).withColumn("chars", F.length("text"))
 
