@@ -279,3 +279,62 @@ def malformed_lines(folder):
         if reason:
             out.add((r.file_id, r.line_no, reason, len(vals), h))
     return out
+
+
+PEOPLE = ("person_id", "first_name", "last_name", "address", "email", "phone", "birth_date",
+          "region_code", "signup_ts", "balance", "status", "updated_at", "consent_flag")
+
+
+def leaks(folder):
+    out = set()
+    for d in people_records(folder):
+        for part in ("first_name", "last_name"):
+            name = (d[part] or "").strip()
+            if len(name) < 3:
+                continue
+            for c in PEOPLE:
+                if c in ("first_name", "last_name", "address"):
+                    continue
+                if d[c] is not None and name.lower() in d[c].lower():
+                    out.add((d["file_id"], d["line_no"], c, part))
+    return out
+
+
+ROSTER = (("member_id", 9, "person_id"), ("first_name", 15, "first_name"), ("last_name", 20, "last_name"),
+          ("address", 30, "address"), ("region", 4, "region_code"), ("joined", 10, "signup_ts"))
+
+
+def roster_lines(folder):
+    out = {}
+    for d in people_records(folder):
+        vals = []
+        for name, w, src in ROSTER:
+            v = d[src] or ""
+            vals.append(v[:10] if name == "joined" else v)
+        if any(("\r" in v or "\n" in v) for v in vals):
+            out[(d["file_id"], d["line_no"])] = ("newline", None)
+        elif any(len(v) > w for v, (_, w, _) in zip(vals, ROSTER)):
+            out[(d["file_id"], d["line_no"])] = ("overflow", None)
+        else:
+            out[(d["file_id"], d["line_no"])] = (None, "".join(v.ljust(w) for v, (_, w, _) in zip(vals, ROSTER)))
+    return out
+
+
+def column_profile(folder):
+    files = load(folder, "landed_files")
+    ids = set(files[files.file_format == "csv"].file_id)
+    lines = load(folder, "person_lines")
+    lines = lines[lines.file_id.isin(ids)]
+    heads = {r.file_id: r.line.split(",") for r in lines[lines.line_no == 1].itertuples()}
+    stats = {}
+    for r in lines[lines.line_no > 1].itertuples():
+        vals, _ = split_csv(r.line)
+        for i, c in enumerate(heads.get(r.file_id, [])):
+            v = vals[i] if i < len(vals) else None
+            s = stats.setdefault(c, [0, 0, set(), None])
+            s[0] += 1
+            if v is not None:
+                s[1] += 1
+                s[2].add(v)
+                s[3] = len(v) if s[3] is None else max(s[3], len(v))
+    return {c: (s[0], s[1], len(s[2]), s[3]) for c, s in stats.items()}

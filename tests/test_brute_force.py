@@ -68,3 +68,28 @@ def test_malformed_csv_quarantine(spark, data_root, scale, tmp_out):
     folder = _folder(data_root, scale)
     got = {tuple(r) for r in people_jobs.malformed_csv_quarantine(spark, folder, output_dir=tmp_out).collect()}
     assert got == brute.malformed_lines(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_plaintext_leak_check(spark, data_root, scale):
+    from flatspark.plans import privacy
+
+    folder = _folder(data_root, scale)
+    got = {tuple(r) for r in privacy.plaintext_leak_check(spark, folder).collect()}
+    assert got == brute.leaks(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_csv_to_fixed_width(spark, data_root, scale, tmp_out):
+    from flatspark.plans import roster
+
+    folder = _folder(data_root, scale)
+    got = {(r.file_id, r.line_no): (r.reason, r.line) for r in roster.csv_to_fixed_width(spark, folder, output_dir=tmp_out).collect()}
+    assert got == brute.roster_lines(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_person_column_profile(spark, data_root, scale):
+    folder = _folder(data_root, scale)
+    got = {r.column_name: tuple(r)[1:] for r in people_jobs.person_column_profile(spark, folder).collect()}
+    assert got == brute.column_profile(folder)
