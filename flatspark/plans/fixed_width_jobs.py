@@ -24,6 +24,7 @@ from flatspark.operators.fixed_width import (
     fixed_width_files,
     rebuild_line,
     rejected_files,
+    split_fields,
     with_csv_record,
 )
 from flatspark.operators.layouts import field_positions, layout_catalog
@@ -41,10 +42,9 @@ class Conversion:
     files: DataFrame
     decoded: DataFrame
     rows: DataFrame
-    status: DataFrame | None = None
 
     def rejected(self) -> DataFrame:
-        return rejected_files(self.files, self.decoded, self.status)
+        return rejected_files(self.files, self.decoded)
 
 
 def plan_conversion(
@@ -52,21 +52,14 @@ def plan_conversion(
     files_filter: Column | None = None,
     layout_id: Column | None = None,
     landed: DataFrame | None = None,
-    keep_status: bool = False,
 ) -> Conversion:
-    """Conversion of the fixed-width deliveries in ``landed`` (default: all landed files).
-
-    With ``keep_status`` the per-file decode status (one row per file) is
-    checkpointed once and shared by the converted rows and the rejected list,
-    so lines are not decoded again just to list rejections.
-    """
+    """Conversion of the fixed-width deliveries in ``landed`` (default: all landed files)."""
     catalog = layout_catalog(land.layouts)
     landed = land.landed_files if landed is None else landed
     landed = landed if files_filter is None else landed.filter(files_filter)
     files = fixed_width_files(landed, catalog, layout_id)
     decoded = decoded_lines(land.fw_lines, files)
-    status = materialize(file_decode_status(decoded)) if keep_status else None
-    return Conversion(files, decoded, accepted_lines(decoded, status), status)
+    return Conversion(files, decoded, accepted_lines(decoded))
 
 
 def write_conversion(rows: DataFrame, rejected: DataFrame, out: str, partition_by: tuple[str, ...] = ("file_id",)) -> None:
@@ -87,6 +80,45 @@ def write_conversion(rows: DataFrame, rejected: DataFrame, out: str, partition_b
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
 
 
+def convert_once(
+    land: Landing,
+    files_filter: Column | None = None,
+    pseudonymize_personal: bool = False,
+    extra: tuple[str, ...] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Converted rows and the rejected list from a single pass over the lines.
+
+    Every line of every file that may be decoded is decoded, sliced and
+    rendered once, and the result is checkpointed with its ``ok`` flag. The
+    per-file "every line decodes" check (one row per file) and the accepted
+    rows are light passes over that checkpoint; the accepted rows are
+    checkpointed in turn, so the ordered writer's sampling and writing and the
+    returned frame read them instead of repeating the join. ``extra`` names file columns (such as
+    business_date) to carry onto the rows.
+    """
+    conv = plan_conversion(land, files_filter=files_filter)
+    lines = conv.decoded.withColumns(
+        {
+            "is_header": F.col("header_on") & (F.col("line_no") == 1),
+            "fields": split_fields(F.col("text"), F.col("starts"), F.col("widths")),
+        }
+    )
+    if pseudonymize_personal:
+        lines = lines.withColumn(
+            "fields",
+            F.when(F.col("is_header"), F.col("fields")).otherwise(
+                _pseudonymize_fields(F.col("fields"), F.col("names"), F.col("personal"))
+            ),
+        )
+    if extra:
+        lines = lines.join(conv.files.select("file_id", *extra), "file_id")
+    every = materialize(with_csv_record(lines).select(*extra, *CONVERSION_COLUMNS, "ok"))
+    status = materialize(file_decode_status(every))
+    rows = every.join(status.filter("all_ok").select("file_id"), "file_id", "left_semi")
+    rows = materialize(rows.select(*extra, *CONVERSION_COLUMNS))
+    return rows, rejected_files(conv.files, None, status)
+
+
 def line_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every line of files whose layout names a supported charset; flag undecodable lines."""
     land = Landing(spark, data_dir)
@@ -117,9 +149,8 @@ def fixed_width_to_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     reason). Returns one row per converted line.
     """
     out = output_dir or job_dir(spark, "fixed_width_to_csv", data_dir)
-    conv = plan_conversion(Landing(spark, data_dir), keep_status=True)
-    rows = materialize(with_csv_record(conv.rows).select(*CONVERSION_COLUMNS))
-    write_conversion(rows, conv.rejected(), out)
+    rows, rejected = convert_once(Landing(spark, data_dir))
+    write_conversion(rows, rejected, out)
     return rows
 
 
@@ -229,13 +260,8 @@ def anonymize_fixed_width(spark: SparkSession, data_dir: str, output_dir: str |
     non-empty value becomes its SHA-256. Only digests reach the written files.
     """
     out = output_dir or job_dir(spark, "anonymize_fixed_width", data_dir)
-    conv = plan_conversion(Landing(spark, data_dir), keep_status=True)
-    fields = F.when(F.col("is_header"), F.col("fields")).otherwise(
-        _pseudonymize_fields(F.col("fields"), F.col("names"), F.col("personal"))
-    )
-    rows = conv.rows.withColumn("fields", fields)
-    rows = materialize(with_csv_record(rows).select(*CONVERSION_COLUMNS))
-    write_conversion(rows, conv.rejected(), out)
+    rows, rejected = convert_once(Landing(spark, data_dir), pseudonymize_personal=True)
+    write_conversion(rows, rejected, out)
     return rows
 
 
@@ -257,11 +283,8 @@ def conversion_backfill(
     if to_date is not None:
         cond = cond & (F.col("business_date") <= F.to_date(F.lit(to_date)))
     out = output_dir or job_dir(spark, "conversion_backfill", data_dir)
-    conv = plan_conversion(Landing(spark, data_dir), files_filter=cond, keep_status=True)
-    dates = conv.files.select("file_id", "business_date")
-    rows = with_csv_record(conv.rows).join(dates, "file_id")
-    rows = materialize(rows.select("business_date", *CONVERSION_COLUMNS))
-    write_conversion(rows, conv.rejected(), out, partition_by=("business_date", "file_id"))
+    rows, rejected = convert_once(Landing(spark, data_dir), files_filter=cond, extra=("business_date",))
+    write_conversion(rows, rejected, out, partition_by=("business_date", "file_id"))
     return rows
 
 
