@@ -338,3 +338,76 @@ def column_profile(folder):
                 s[2].add(v)
                 s[3] = len(v) if s[3] is None else max(s[3], len(v))
     return {c: (s[0], s[1], len(s[2]), s[3]) for c, s in stats.items()}
+
+
+def anonymized_fixed_width(folder):
+    files = load(folder, "landed_files").set_index("file_id")
+    layouts = {r["layout_id"]: layout_info(r) for _, r in load(folder, "layouts").iterrows()}
+    out = {}
+    for (fid, ln), (is_header, fields, _) in converted_rows(folder).items():
+        lay = layouts[files.loc[fid, "layout_id"]]
+        if not is_header:
+            fields = [sha(v) if n in lay["personal"] and v != "" else v for v, n in zip(fields, lay["names"])]
+        out[(fid, ln)] = (is_header, fields, csv_record(fields))
+    return out
+
+
+def scanned_values(folder):
+    files = load(folder, "landed_files").set_index("file_id")
+    layouts = {r["layout_id"]: layout_info(r) for _, r in load(folder, "layouts").iterrows()}
+    for (fid, ln), (is_header, fields, _) in converted_rows(folder).items():
+        if is_header:
+            continue
+        lid = files.loc[fid, "layout_id"]
+        lay = layouts[lid]
+        for i, (v, n) in enumerate(zip(fields, lay["names"])):
+            yield lid, i + 1, n, v
+
+
+def top_values(folder, k=10):
+    counts = {}
+    for lid, no, _, v in scanned_values(folder):
+        if v != "":
+            counts.setdefault((lid, no), {}).setdefault(v, 0)
+            counts[(lid, no)][v] += 1
+    out = set()
+    for key, c in counts.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        for rank, (v, n) in enumerate(ranked, 1):
+            out.add((key[0], key[1], rank, v, n))
+    return out
+
+
+def distinct_counts(folder):
+    sets = {}
+    for lid, no, _, v in scanned_values(folder):
+        if v != "":
+            sets.setdefault((lid, no), set()).add(v)
+    return {k: len(v) for k, v in sets.items()}
+
+
+def reversal_audit(folder):
+    names = {v for _, _, n, v in scanned_values(folder) if n in ("first_name", "last_name") and v != ""}
+    known = {sha(v) for v in names}
+    recs = people_records(folder)
+    out = {}
+    for col in ("first_name", "last_name"):
+        digests = {sha(d[col]) for d in recs if d[col] is not None}
+        rev = len(digests & known)
+        out[col] = (len(digests), rev, rev / len(digests) if digests else None)
+    return out
+
+
+def quasi_groups(folder, k=5):
+    groups = {}
+    for p, row in current_people(folder).items():
+        bd, region = row[5], row[6]
+        year = None
+        if bd is not None and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", bd):
+            try:
+                dt.date.fromisoformat(bd)
+                year = int(bd[:4])
+            except ValueError:
+                year = None
+        groups[(year, region)] = groups.get((year, region), 0) + 1
+    return {(y, r, n) for (y, r), n in groups.items() if n < k}

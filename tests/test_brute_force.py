@@ -93,3 +93,33 @@ def test_person_column_profile(spark, data_root, scale):
     folder = _folder(data_root, scale)
     got = {r.column_name: tuple(r)[1:] for r in people_jobs.person_column_profile(spark, folder).collect()}
     assert got == brute.column_profile(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_anonymize_fixed_width(spark, data_root, scale, tmp_out):
+    folder = _folder(data_root, scale)
+    rows = fixed_width_jobs.anonymize_fixed_width(spark, folder, output_dir=tmp_out).collect()
+    got = {(r.file_id, r.line_no): (r.is_header, list(r.fields), r.csv_record) for r in rows}
+    assert got == brute.anonymized_fixed_width(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_field_top_values_and_distinct(spark, data_root, scale):
+    from flatspark.plans import reports
+
+    folder = _folder(data_root, scale)
+    assert {tuple(r) for r in reports.field_top_values(spark, folder).collect()} == brute.top_values(folder)
+    exact = brute.distinct_counts(folder)
+    for r in reports.field_distinct_approx(spark, folder).collect():
+        want = exact[(r.layout_id, r.field_no)]
+        assert (abs(r.approx_distinct - want) <= 1) if want < 1000 else (abs(r.approx_distinct - want) <= 0.05 * want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_privacy_reports(spark, data_root, scale):
+    from flatspark.plans import privacy
+
+    folder = _folder(data_root, scale)
+    got = {r.column_name: (r.digests, r.reversible, r.share) for r in privacy.pseudonym_reversal_audit(spark, folder).collect()}
+    assert got == brute.reversal_audit(folder)
+    assert {tuple(r) for r in privacy.quasi_identifier_groups(spark, folder).collect()} == brute.quasi_groups(folder)
