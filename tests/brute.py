@@ -411,3 +411,52 @@ def quasi_groups(folder, k=5):
                 year = None
         groups[(year, region)] = groups.get((year, region), 0) + 1
     return {(y, r, n) for (y, r), n in groups.items() if n < k}
+
+
+def header_drift(folder):
+    files = load(folder, "landed_files")
+    csv_files = files[files.file_format == "csv"].copy()
+    csv_files["source"] = csv_files.source_system.str.strip().str.lower()
+    lines = load(folder, "person_lines")
+    heads = {r.file_id: r.line.split(",") for r in lines[lines.line_no == 1].itertuples()}
+    out = {}
+    for _, g in csv_files.groupby("source"):
+        g = g.sort_values(["received_at", "file_id"])
+        ref = heads.get(g.file_id.iloc[0], [])
+        for fid in g.file_id:
+            cols = heads.get(fid, [])
+            added = [c for c in cols if c not in ref]
+            missing = [c for c in ref if c not in cols]
+            out[fid] = (cols, added, missing, bool(added or missing))
+    return out
+
+
+def persons_per_source_month(folder):
+    files = load(folder, "landed_files").set_index("file_id")
+    out = {}
+    for d in valid_records(folder, need_updated=False):
+        f = files.loc[d["file_id"]]
+        key = (f.source_system.strip().lower(), f.business_date.replace(day=1))
+        s = out.setdefault(key, [0, set()])
+        s[0] += 1
+        s[1].add(d["pid"])
+    return {k: (v[0], len(v[1])) for k, v in out.items()}
+
+
+def cross_format_pairs(folder):
+    files = load(folder, "landed_files").set_index("file_id")
+    layouts = load(folder, "layouts").set_index("layout_id")
+    payroll = set(layouts[layouts.layout_name == "payroll_v2"].index)
+    info = {lid: layout_info(r) for lid, r in layouts.iterrows()}
+    fw = set()
+    for (fid, ln), (is_header, fields, _) in converted_rows(folder).items():
+        lid = files.loc[fid, "layout_id"]
+        if is_header or lid not in payroll:
+            continue
+        names = info[lid]["names"]
+        f, l = fields[names.index("first_name")], fields[names.index("last_name")]
+        if f != "" and l != "":
+            fw.add((sha(f), sha(l)))
+    csv = {(sha(d["first_name"]), sha(d["last_name"])) for d in people_records(folder)
+           if d["first_name"] is not None and d["last_name"] is not None}
+    return (len(fw), len(csv), len(fw & csv))

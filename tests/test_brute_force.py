@@ -123,3 +123,22 @@ def test_privacy_reports(spark, data_root, scale):
     got = {r.column_name: (r.digests, r.reversible, r.share) for r in privacy.pseudonym_reversal_audit(spark, folder).collect()}
     assert got == brute.reversal_audit(folder)
     assert {tuple(r) for r in privacy.quasi_identifier_groups(spark, folder).collect()} == brute.quasi_groups(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_people_reports(spark, data_root, scale):
+    from flatspark.plans import privacy, reports
+
+    folder = _folder(data_root, scale)
+    drift = {r.file_id: (list(r.columns), list(r.added), list(r.missing), r.drifted)
+             for r in people_jobs.person_header_drift(spark, folder).collect()}
+    assert drift == brute.header_drift(folder)
+    exact = brute.persons_per_source_month(folder)
+    got = {(r.source, r.month): (r.records, r.approx_persons) for r in reports.approx_distinct_persons(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for k, (records, approx) in got.items():
+        want_records, want = exact[k]
+        assert records == want_records
+        assert (abs(approx - want) <= 1) if want < 1000 else (abs(approx - want) <= 0.03 * want)
+    r = privacy.cross_format_pseudonym_match(spark, folder).first()
+    assert tuple(r) == brute.cross_format_pairs(folder)
