@@ -107,16 +107,15 @@ def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """
     out = output_dir or job_dir(spark, "csv_sink", data_dir)
     table = plan_people(Landing(spark, data_dir)).table()
-    cols = [c for c in PEOPLE_COLUMNS]
-    rec = table.select("file_id", "line_no", csv_record(*[F.col(c) if c in table.columns else F.lit(None) for c in cols]).alias("csv_record"))
-    rec = materialize(rec)
-    keyed = rec.select(
-        F.col("file_id").alias("k1"), F.col("line_no").alias("k2"), F.col("csv_record").alias("value")
+    values = [F.col(c) if c in table.columns else F.lit(None).cast("string") for c in PEOPLE_COLUMNS]
+    # computed once: the range partitioner samples it before the writer reads it
+    rec = materialize(table.select("file_id", "line_no", csv_record(*values).alias("csv_record")))
+    # the header line sorts first: its (file_id, line_no) key is below every record's
+    header = spark.range(1).select(
+        F.lit(-1).cast("bigint").alias("file_id"), F.lit(-1).cast("bigint").alias("line_no"),
+        F.lit(",".join(PEOPLE_COLUMNS)).alias("csv_record"),
     )
-    heads = spark.range(1).select(
-        F.lit(-1).cast("bigint").alias("k1"), F.lit(-1).cast("bigint").alias("k2"), F.lit(",".join(cols)).alias("value")
-    )
-    write_lines(heads.unionByName(keyed), f"{out}/csv", order_by=["k1", "k2"], line_sep="\r\n")
+    write_lines(header.unionByName(rec), f"{out}/csv", order_by=["file_id", "line_no"], value="csv_record", line_sep="\r\n")
     return rec
 
 

@@ -100,3 +100,13 @@ def test_csv_write_read_round_trip(spark, tmp_path):
     )
     back = read_csv(spark, out, multi_line=True).orderBy(F.col("id").cast("int")).collect()
     assert [tuple(r) for r in back] == [("1", 'Ann "A"', "12 Main St, Apt 4", "x\ny"), ("2", "#Bo", " lead", None), ("3", "Cy\\", "plain", "z")]
+
+
+def test_csv_sink_writes_header_then_records(spark, sf001, tmp_path):
+    from flatspark.plans import people_jobs
+
+    out = str(tmp_path / "sink")
+    rows = people_jobs.csv_sink(spark, sf001, output_dir=out).orderBy("file_id", "line_no").collect()
+    text = b"".join(_bytes(f"{out}/csv")).decode("utf-8")
+    header = "person_id,first_name,last_name,address,email,phone,birth_date,region_code,signup_ts,balance,status,updated_at,consent_flag"
+    assert text == header + "\r\n" + "".join(r.csv_record + "\r\n" for r in rows)
