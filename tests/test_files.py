@@ -110,3 +110,19 @@ def test_csv_sink_writes_header_then_records(spark, sf001, tmp_path):
     text = b"".join(_bytes(f"{out}/csv")).decode("utf-8")
     header = "person_id,first_name,last_name,address,email,phone,birth_date,region_code,signup_ts,balance,status,updated_at,consent_flag"
     assert text == header + "\r\n" + "".join(r.csv_record + "\r\n" for r in rows)
+
+
+def test_fixed_width_to_csv_writes_one_ordered_csv_per_file(spark, sf001, tmp_path):
+    from flatspark.plans import fixed_width_jobs
+
+    out = str(tmp_path / "conv")
+    rows = fixed_width_jobs.fixed_width_to_csv(spark, sf001, output_dir=out).collect()
+    by_file = {}
+    for r in sorted(rows, key=lambda r: (r.file_id, r.line_no)):
+        by_file.setdefault(r.file_id, []).append(r.csv_record + "\r\n")
+    written = {int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{out}/csv/file_id=*")}
+    assert written == set(by_file)
+    for fid, records in by_file.items():
+        assert b"".join(_bytes(f"{out}/csv/file_id={fid}")).decode("utf-8") == "".join(records)
+    rejected = {r.file_id for r in spark.read.parquet(f"{out}/rejected").collect()}
+    assert not rejected & set(by_file)
