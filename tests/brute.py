@@ -161,9 +161,11 @@ def parse_updated(v):
         return None
 
 
-def current_people(folder):
+def current_people(folder, as_of=None):
     best = {}
     for d in people_records(folder):
+        if as_of is not None and d["received_at"] > as_of:
+            continue
         pid = d["person_id"]
         if pid is None or not re.fullmatch(r"[0-9]+", pid):
             continue

@@ -142,3 +142,25 @@ def test_people_reports(spark, data_root, scale):
         assert (abs(approx - want) <= 1) if want < 1000 else (abs(approx - want) <= 0.03 * want)
     r = privacy.cross_format_pseudonym_match(spark, folder).first()
     assert tuple(r) == brute.cross_format_pairs(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_person_snapshot_asof(spark, data_root, scale):
+    import datetime as dt
+
+    folder = _folder(data_root, scale)
+    as_of = "2026-03-15 12:00:00"
+    got = {r.person_id: tuple(r)[1:] for r in people_jobs.person_snapshot_asof(spark, folder, as_of=as_of).collect()}
+    assert got == brute.current_people(folder, as_of=dt.datetime(2026, 3, 15, 12, 0, 0))
+
+
+def test_review_sample_is_reproducible_and_sized(spark, sf001):
+    a = {tuple(r) for r in people_jobs.review_sample(spark, sf001, fraction=0.2, seed=3).collect()}
+    b = {tuple(r) for r in people_jobs.review_sample(spark, sf001, fraction=0.2, seed=3).collect()}
+    c = {tuple(r) for r in people_jobs.review_sample(spark, sf001, fraction=0.2, seed=4).collect()}
+    n = people_jobs.person_csv_scan(spark, sf001).count()
+    assert a == b and a != c
+    assert abs(len(a) - 0.2 * n) <= 4 * (n * 0.2 * 0.8) ** 0.5
+    full = {(r.file_id, r.line_no): tuple(r) for r in people_jobs.anonymize_csv(spark, sf001).select(
+        "file_id", "line_no", "first_name", "last_name", "address", "email", "status").collect()}
+    assert all(full[(r[0], r[1])] == r for r in a)
