@@ -41,13 +41,20 @@ class PeopleScan:
         return people_table(self.records, self.columns)
 
 
-def plan_people(land: Landing, files_filter=None, landed: DataFrame | None = None) -> PeopleScan:
-    """People records of the CSV deliveries in ``landed`` (default: all landed files)."""
+def plan_people(
+    land: Landing, files_filter=None, landed: DataFrame | None = None, columns: list[str] | None = None
+) -> PeopleScan:
+    """People records of the CSV deliveries in ``landed`` (default: all landed files).
+
+    ``columns`` fixes the output columns (for example the union over all
+    deliveries when only some are read); by default they are the union of
+    the headers of the files read.
+    """
     files = csv_deliveries(land.landed_files if landed is None else landed)
     if files_filter is not None:
         files = files.filter(files_filter)
     headers = file_headers(land.person_lines, files)
-    columns = header_union(headers, files)
+    columns = header_union(headers, files) if columns is None else list(columns)
     records = record_lines(land.person_lines, files, headers)
     return PeopleScan(files, headers, records, columns)
 
@@ -57,11 +64,17 @@ def person_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_people(Landing(spark, data_dir)).table()
 
 
-def write_people_csv(df: DataFrame, path: str) -> None:
-    """Pseudonymized records as CSV with a header line in every part file."""
+def write_people_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Pseudonymized records as CSV with a header line in every part file.
+
+    With ``partition_by`` each key value gets its own folder, and only the
+    folders of the values written now are replaced.
+    """
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        w.option("header", True)
         .option("escape", '"')
         .option("lineSep", "\r\n")
         .option("ignoreLeadingWhiteSpace", False)

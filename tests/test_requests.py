@@ -29,3 +29,8 @@ def test_budgeted_rows_match_anonymized_records(spark, sf001, tmp_out):
             assert r.rows == per_file[reqs[r.request_id]]
         else:
             assert r.rows is None
+    written = spark.read.option("header", True).option("escape", '"').csv(f"{tmp_out}/records")
+    counts = {r.request_id: r["count"] for r in written.groupBy("request_id").count().collect()}
+    assert counts == {r.request_id: r.rows for r in res if r.status == "ok" and r.rows}
+    digests = written.select("first_name", "last_name", "address").collect()
+    assert all(v is None or len(v) == 64 for row in digests for v in row)
