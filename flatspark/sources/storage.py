@@ -79,3 +79,10 @@ def materialize(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within its file system; fails when that isn't possible."""
+    p, fs = _fs_path(spark, source)
+    if not fs.rename(p, _fs_path(spark, target)[0]):
+        raise OSError(f"cannot rename {source} to {target}")
