@@ -18,11 +18,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatspark.llm.hashing import U64, Spans, signed
-from flatspark.sources.storage import materialize
+from flatspark.sources.storage import run_dir
 
 PIECE = 1 << 20  # long texts are hashed in pieces of so many passages
 _PLACE = U64(2**24 - 1)
@@ -54,8 +55,8 @@ def parse(data: np.ndarray, length: int, trigger: int) -> Iterator[tuple[np.ndar
 def _parser(length: int, trigger: int) -> Callable:
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch.column("key"), batch.column("text")):
-                for anchor, phrase, first, last in parse(_bytes(text.as_py()), length, trigger):
+            for key, text in zip(batch.column("_key"), batch.column("text")):
+                for anchor, phrase, first, last in parse(np.frombuffer(_encoded(text), np.uint8), length, trigger):
                     columns = [np.full(len(first), key.as_py()), signed(anchor), signed(phrase), first, last]
                     waiting.append(columns)
             if waiting:
@@ -67,8 +68,18 @@ def _parser(length: int, trigger: int) -> Callable:
     return phrases
 
 
-def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+def _encoded(text: pa.StringScalar) -> bytes:
+    return (text.as_py() or "").encode("utf-8", "replace")
+
+
+def _pack(texts: pa.Array) -> pa.Array:
+    """Texts as compressed bytes: they are shuffled, and Spark's own compression is weaker."""
+    packer = zstandard.ZstdCompressor(level=3)
+    return pa.array([packer.compress(_encoded(t)) for t in texts], pa.binary())
+
+
+def _unpack(data: pa.BinaryScalar) -> bytes:
+    return zstandard.decompress(data.as_py())
 
 
 def _passages(length: int) -> Callable:
@@ -77,44 +88,50 @@ def _passages(length: int) -> Callable:
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                data = _bytes(batch.column("text")[row].as_py())
+                data = np.frombuffer(_unpack(batch.column("_text")[row]), np.uint8)
                 asked = batch.column("asked")[row].values
                 anchors, first, last, single = (asked.field(i).to_numpy(zero_copy_only=False) for i in range(4))
                 out: list[list[np.ndarray]] = []
                 for anchor, a, b, one in zip(anchors, first, last, single):
                     hashes = Spans(data[a : b + length]).of_length(length)
                     n = len(hashes)
-                    out.append([np.full(n, batch.column("key")[row].as_py()), np.full(n, anchor), signed(hashes), np.arange(a, b + 1), np.full(n, one)])
+                    out.append([np.full(n, batch.column("_key")[row].as_py()), np.full(n, anchor), signed(hashes), np.arange(a, b + 1), np.full(n, one)])
                 arrays = [pa.array(np.concatenate(c)) for c in zip(*out)]
                 yield pa.RecordBatch.from_arrays(arrays, ["key", "anchor", "passage", "start", "single"])
 
     return passages
 
 
-def repeated_starts(docs: DataFrame, length: int, trigger: int) -> DataFrame:
-    """Ranges ``key, first, last`` of the bytes at which a repeated passage starts, for ``docs`` of ``key, text``."""
-    fields = "key long, anchor long, phrase long, first long, last long"
-    phrases = materialize(docs.mapInArrow(_parser(length, trigger), fields))
-    dictionary = phrases.groupBy("anchor", "phrase").agg(
+def repeated_starts(docs: DataFrame, packed: DataFrame, length: int, trigger: int) -> DataFrame:
+    """Ranges ``_key, first, last`` of the bytes at which a repeated passage starts.
+
+    ``docs`` has ``_key, text``, and ``packed`` the same rows with the text as ``_text``.
+    """
+    spark = docs.sparkSession
+    phrases = docs.mapInArrow(_parser(length, trigger), "key long, anchor long, phrase long, first long, last long")
+    entries = phrases.groupBy("anchor", "phrase").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("at")
     )
-    dictionary = materialize(dictionary)
-    shared = dictionary.groupBy("anchor").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1")
+    shared = entries.groupBy("anchor").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1")
+    # Only phrases whose trigger occurs twice are kept; the phrases of the texts are cheaper to parse again than to store.
+    folder = run_dir(spark, "phrase-dictionary")
+    entries.join(shared, "anchor", "left").where("n > 1 OR entries > 1").write.parquet(folder)
+    dictionary = spark.read.parquet(folder)
     whole = phrases.join(dictionary.where("n > 1").select("anchor", "phrase"), ["anchor", "phrase"])
-    compared = dictionary.join(shared, "anchor").select("at.*", "anchor", (F.col("n") == 1).alias("single"))
-    asked = compared.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last", "single")).alias("asked"))
-    found = docs.join(asked, "key").select("key", "text", "asked").mapInArrow(
+    compared = dictionary.where("entries > 1").select("at.*", "anchor", (F.col("n") == 1).alias("single"))
+    asked = compared.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("anchor", "first", "last", "single")).alias("asked"))
+    found = packed.join(asked, "_key").mapInArrow(
         _passages(length), "key long, anchor long, passage long, start long, single boolean"
     )
-    found = found.repartition("anchor", "passage")
-    often = found.groupBy("anchor", "passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    part = found.where("single").join(often, ["anchor", "passage"])
-    return whole.select("key", "first", "last").union(part.select("key", "start", "start"))
+    # Copies are one entry by now, so a passage has as many rows here as it has different surroundings.
+    often = F.count(F.lit(1)).over(Window.partitionBy("anchor", "passage")) > 1
+    part = found.withColumn("often", often).where("often AND single")
+    return whole.select(F.col("key").alias("_key"), "first", "last").union(part.select("key", "start", "start"))
 
 
-def _removed(text: str | None, starts: list[dict] | None, length: int) -> tuple[bytes, list[tuple[int, int]]]:
+def _removed(data: bytes, starts: list[dict] | None, length: int) -> tuple[bytes, list[tuple[int, int]]]:
     """The bytes that stay, and the spans that go."""
-    data, spans = (text or "").encode("utf-8", "replace"), []
+    spans: list[tuple[int, int]] = []
     for first, last in sorted((s["first"], s["last"]) for s in starts or ()):
         if spans and first <= spans[-1][1]:
             spans[-1] = (spans[-1][0], max(spans[-1][1], last + length))
@@ -126,11 +143,14 @@ def _removed(text: str | None, starts: list[dict] | None, length: int) -> tuple[
 
 def _remover(length: int) -> Callable:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    kind = pa.struct([("kept", pa.binary()), ("removed", pa.list_(span))])
+    kind = pa.struct([("text", pa.string()), ("kept", pa.binary()), ("removed", pa.list_(span))])
 
     def remove(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = [_removed(t.as_py(), s.as_py(), length) for t, s in zip(texts, starts)]
-        return pa.array([{"kept": k, "removed": [{"start": a, "end": b} for a, b in r]} for k, r in rows], kind)
+        rows = []
+        for data, own in zip(map(_unpack, texts), starts):
+            kept, removed = _removed(data, own.as_py(), length)
+            rows.append({"text": data, "kept": kept, "removed": [{"start": a, "end": b} for a, b in removed]})
+        return pa.array(rows, kind)
 
     return remove
 
@@ -144,12 +164,15 @@ def remove_repeated(docs: DataFrame, length: int = 400, trigger: int = 150) -> D
     other. A passage may be cut within a character, so what is kept is binary.
     Existing columns with the added names are replaced.
     """
-    rows = docs.drop("kept", "removed").withColumn("_key", F.xxhash64("doc_id", "text"))
-    starts = repeated_starts(rows.select(F.col("_key").alias("key"), "text"), length, trigger)
-    starts = starts.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("first", "last")).alias("_starts"))
-    remove = F.arrow_udf(_remover(length), "kept binary, removed array<struct<start:long,end:long>>")
-    out = rows.join(starts, "_key", "left").withColumn("_out", remove("text", "_starts"))
-    return out.select(*[c for c in rows.columns if c != "_key"], "_out.*")
+    others = [c for c in docs.columns if c not in ("text", "kept", "removed")]
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    packed = keyed.select(*others, "_key", F.arrow_udf(_pack, "binary")("text").alias("_text"), F.col("text").isNull().alias("_null"))
+    starts = repeated_starts(keyed.select("_key", "text"), packed, length, trigger)
+    starts = starts.groupBy("_key").agg(F.collect_set(F.struct("first", "last")).alias("_starts"))
+    remove = F.arrow_udf(_remover(length), "text string, kept binary, removed array<struct<start:long,end:long>>")
+    out = packed.join(starts, "_key", "left").withColumn("_out", remove("_text", "_starts"))
+    text = F.when(~F.col("_null"), F.col("_out.text")).alias("text")
+    return out.select(*[text if c == "text" else c for c in docs.columns if c in ("text", *others)], "_out.kept", "_out.removed")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
