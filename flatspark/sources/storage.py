@@ -81,6 +81,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, job: str):
+    """Write ``df`` as Parquet into the shared work folder and return the table.
+
+    Unlike a checkpoint it is compressed, has a known size and carries no
+    constraints of the plan that made it, which pile up over many rounds.
+    """
+    folder = run_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file within its file system; fails when that isn't possible."""
     p, fs = _fs_path(spark, source)
