@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatspark.sources.storage import materialize
+from flatspark.sources.storage import stored
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     ignored. An empty table gives an empty result.
     """
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-    edges = materialize(edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct())
+    edges = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct()
+    edges = stored(edges, "components")
     before = None
     while True:
         # Larger neighbours of every node move to the smallest node of its neighbourhood.
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         # Smaller neighbours of every node, and the node itself, move to the smallest of them.
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = materialize(small.union(least.select("u", F.col("m").alias("v"))).distinct())
+        edges = stored(small.union(least.select("u", F.col("m").alias("v"))).distinct(), "components")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -101,6 +101,8 @@ def train(
     """Fit the two layers to ``(rows, counts, language)`` of each text; every fifth text only calibrates."""
     rng = np.random.default_rng(seed)
     langs = sorted({lang for _, _, lang in examples})
+    if not langs:
+        return Model([], np.zeros((0, 1 << BITS)), np.zeros(0), 1.0, 1.0)
     table = rng.normal(0, 0.1, (1 << BITS, width)).astype(np.float32)
     layer, bias = np.zeros((width, len(langs)), np.float32), np.zeros(len(langs), np.float32)
     data = [(rows, (counts / counts.sum()).astype(np.float32), langs.index(lang)) for rows, counts, lang in examples]
@@ -122,11 +124,11 @@ def train(
     logits = np.array([scores[:, data[i][0]] @ data[i][1] + bias for i in held]).reshape(len(held), len(langs))
     truth = np.array([data[i][2] for i in held], int)
     loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), truth] + 1e-12).mean()
-    temperature = min(np.geomspace(0.02, 5, 60), key=loss) if langs else 1.0
+    temperature = min(np.geomspace(0.02, 5, 60), key=loss)
     # The least score such that accepted predictions on the calibration texts are wrong at most at the given rate.
     chances = _softmax(logits / temperature)
-    by_score = np.argsort(-chances.max(axis=1)) if langs else np.zeros(0, int)
-    errors = np.cumsum(chances.argmax(axis=1)[by_score] != truth[by_score]) if langs else by_score
+    by_score = np.argsort(-chances.max(axis=1))
+    errors = np.cumsum(chances.argmax(axis=1)[by_score] != truth[by_score])
     good = np.flatnonzero(errors <= error * np.arange(1, len(errors) + 1))
     least = float(chances.max(axis=1)[by_score[good[-1]]]) if len(good) else 1.0
     return Model(langs, scores, bias, float(temperature), least)

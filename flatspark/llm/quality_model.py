@@ -81,8 +81,9 @@ def kneser_ney(texts: DataFrame) -> DataFrame:
 
     ``log_p`` is the log probability of the n-gram's last character after the
     others. ``backoff`` is added where an unknown character follows the n-gram
-    and the next shorter one is asked; null if nothing follows it. The row of
-    the empty n-gram has the probability of a character never seen.
+    and the next shorter one is asked; null if nothing follows it. Spaces before
+    a text only have a ``backoff``. The row of the empty n-gram has the
+    probability of a character never seen.
     """
     counted = texts.where(F.length("text") > 0).select("text").mapInArrow(_count_grams, "gram string, n long")
     levels = {ORDER: materialize(counted.groupBy("gram").agg(F.sum("n").alias("n")))}
@@ -102,7 +103,7 @@ def kneser_ney(texts: DataFrame) -> DataFrame:
         below = materialize(level.select("gram", F.log(p).alias("log_p")))
         known.append(below)
         contexts.append(totals.select(F.col("context").alias("gram"), F.log("share").alias("backoff")))
-    return reduce(DataFrame.union, known).join(reduce(DataFrame.union, contexts), "gram", "left")
+    return reduce(DataFrame.union, known).join(reduce(DataFrame.union, contexts), "gram", "full")
 
 
 class Table:
@@ -161,8 +162,9 @@ class Shard:
             keys = np.zeros(len(at), U64)
             for i in range(n):
                 keys |= codes[:, i].astype(U64) << U64(16 * i)
-            follows = ~np.isnan(backoff[at])
-            self.known[n], self.after[n] = Table(keys, log_p[at]), Table(keys[follows], backoff[at][follows])
+            self.known[n], self.after[n] = (
+                Table(keys[there], values[at][there]) for values in (log_p, backoff) for there in [~np.isnan(values[at])]
+            )
 
     def log_probability(self, text: str) -> float:
         total = 0.0

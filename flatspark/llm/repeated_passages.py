@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatspark.llm.hashing import U64, Spans, signed
-from flatspark.sources.storage import run_dir
+from flatspark.sources.storage import stored
 
 PIECE = 1 << 20  # long texts are hashed in pieces of so many passages
 _PLACE = U64(2**24 - 1)
@@ -107,16 +107,13 @@ def repeated_starts(docs: DataFrame, packed: DataFrame, length: int, trigger: in
 
     ``docs`` has ``_key, text``, and ``packed`` the same rows with the text as ``_text``.
     """
-    spark = docs.sparkSession
     phrases = docs.mapInArrow(_parser(length, trigger), "key long, anchor long, phrase long, first long, last long")
     entries = phrases.groupBy("anchor", "phrase").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("at")
     )
     shared = entries.groupBy("anchor").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1")
     # Only phrases whose trigger occurs twice are kept; the phrases of the texts are cheaper to parse again than to store.
-    folder = run_dir(spark, "phrase-dictionary")
-    entries.join(shared, "anchor", "left").where("n > 1 OR entries > 1").write.parquet(folder)
-    dictionary = spark.read.parquet(folder)
+    dictionary = stored(entries.join(shared, "anchor", "left").where("n > 1 OR entries > 1"), "phrase-dictionary")
     whole = phrases.join(dictionary.where("n > 1").select("anchor", "phrase"), ["anchor", "phrase"])
     compared = dictionary.where("entries > 1").select("at.*", "anchor", (F.col("n") == 1).alias("single"))
     asked = compared.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("anchor", "first", "last", "single")).alias("asked"))
