@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from flatspark.functions.charset import canonical_charset
 
-REASONS = ("count_mismatch", "bad_width", "unsupported_charset", "bad_header_flag")
-
 
 def layout_catalog(layouts: DataFrame) -> DataFrame:
     """Validate every layout and derive its widths, starts and flags.

@@ -50,8 +50,8 @@ def file_headers(person_lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def header_union(headers: DataFrame, files: DataFrame) -> list[str]:
-    """Union of header names over all files: the known people columns first, then others
-    in order of first appearance. Only the distinct names reach the driver."""
+    """The known people columns, whether or not a file has them, then all other header
+    names in order of first appearance. Only the distinct names reach the driver."""
     names = (
         headers.join(files.select("file_id", "received_at"), "file_id")
         .select("received_at", "file_id", F.posexplode("header").alias("pos", "name"))
@@ -60,9 +60,8 @@ def header_union(headers: DataFrame, files: DataFrame) -> list[str]:
         .collect()
     )
     seen = {r["name"]: tuple(r["first"]) for r in names}
-    known = [c for c in PEOPLE_COLUMNS if c in seen]
     extra = sorted((n for n in seen if n not in PEOPLE_COLUMNS), key=lambda n: seen[n])
-    return known + extra
+    return [*PEOPLE_COLUMNS, *extra]
 
 
 def record_lines(person_lines: DataFrame, files: DataFrame, headers: DataFrame) -> DataFrame:

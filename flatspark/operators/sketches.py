@@ -1,45 +1,14 @@
-"""Approximate aggregates that stay exact where it is cheap.
-
-HyperLogLog++ (``approx_count_distinct``) gives a relative error of about its
-``rsd`` on large groups but can miss small counts by a few. Groups whose
-estimate is small are recounted exactly; their rows collapse to at most a few
-thousand distinct values per task before any shuffle, so the recount stays
-cheap even when such a group holds many rows.
-"""
+"""Approximate aggregates whose cost doesn't depend on how many values a group has."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatspark.sources.storage import materialize
-
 
-def distinct_estimate(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    rsd: float = 0.01,
-    exact_below: int = 2000,
-    name: str = "approx_distinct",
-) -> DataFrame:
-    """Per group of ``keys``: distinct non-null ``value`` count, exact when small.
+def distinct_estimate(value: Column, log2_size: int = 14) -> Column:
+    """Aggregate: distinct non-null values, from one HyperLogLog sketch of 2^``log2_size`` registers.
 
-    The narrow (keys, value) projection is checkpointed once, so the estimate
-    and the exact recount read it instead of recomputing the whole input plan.
+    With the default, nearly exact for small groups and about 1 % off for large ones.
     """
-    v = materialize(df.select(*keys, value.alias("_v")).filter(F.col("_v").isNotNull()))
-    est = v.groupBy(*keys).agg(F.approx_count_distinct("_v", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        v.join(F.broadcast(small), list(keys), "left_semi")
-        .select(*keys, "_v")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, list(keys), "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("bigint").alias(name)
-    )
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_size))

@@ -82,6 +82,7 @@ def write_generated(records: DataFrame, out: str) -> None:
         partition_by=["request_id"],
         charset=TEN_FIELD_LAYOUT.encoding,
         header=TEN_FIELD_LAYOUT.header_line(),
+        dynamic_overwrite=True,  # other requests' files stay
     )
 
 
@@ -96,7 +97,8 @@ def _ordered_lines(spark: SparkSession, path: str, per_file_header: bool) -> Dat
     if per_file_header:
         lines = lines.filter(F.col("line_no") > 1).withColumn("line_no", F.col("line_no") - 1)
     sizes = lines.groupBy("request_id", "file_path").agg(F.max("line_no").alias("n"))
-    before = Window.partitionBy("request_id").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.regexp_extract("file_path", r"part-(\d+)", 1).cast("bigint")
+    before = Window.partitionBy("request_id").orderBy(part, "file_path").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
     return lines.join(sizes, ["request_id", "file_path"]).select(
         "request_id", (F.col("offset") + F.col("line_no")).alias("pos"), "value"

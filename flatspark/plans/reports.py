@@ -139,11 +139,9 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct non-empty values per layout field (HyperLogLog++, exact when small)."""
-    v = scanned_values(spark, data_dir)
-    return distinct_estimate(
-        v, ["layout_id", "field_no"], F.when(F.col("value") != "", F.col("value")), rsd=0.01, exact_below=2000
-    )
+    """Estimated distinct non-empty values per layout field (HyperLogLog sketch)."""
+    v = scanned_values(spark, data_dir).filter(F.col("value") != "")
+    return v.groupBy("layout_id", "field_no").agg(distinct_estimate(F.col("value")).alias("approx_distinct"))
 
 
 def field_top_values(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -175,9 +173,8 @@ def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct persons per source and month of business date, with exact record counts."""
     v = _valid_with_files(plan_people(Landing(spark, data_dir)), require_updated_at=False)
     v = v.withColumn("month", F.trunc("business_date", "month"))
-    est = distinct_estimate(v, ["source", "month"], F.col("person_id"), rsd=0.01, exact_below=2000, name="approx_persons")
-    recs = v.groupBy("source", "month").agg(F.count(F.lit(1)).alias("records"))
-    return recs.join(est, ["source", "month"]).select("source", "month", "records", "approx_persons")
+    persons = distinct_estimate(F.col("person_id")).alias("approx_persons")
+    return v.groupBy("source", "month").agg(F.count(F.lit(1)).alias("records"), persons)
 
 
 _LINE_COUNTS_SQL = r"""

@@ -41,12 +41,10 @@ class Landing:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan has fewer partitions than cores.
+    """Deal the rows out to ``flatspark.scan.partitions`` tasks if the session sets it; else leave them as scanned.
 
-    A Parquet file stored as one row group is read by a single task, which
-    would then do all the per-line parsing alone. Large inputs have many row
-    groups and files, so on a cluster this is normally a no-op and adds no
-    shuffle.
+    Worth setting where an input is one Parquet row group, which a single task
+    reads and would then parse alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = df.sparkSession.conf.get("flatspark.scan.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df

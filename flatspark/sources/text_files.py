@@ -113,19 +113,3 @@ def write_lines(
         )
     else:
         raise ValueError(f"unsupported charset {charset!r}")
-
-
-def with_header_first(
-    records: DataFrame, header: str, order_col: str, partition_by: Sequence[str] = (), value: str = "value"
-) -> DataFrame:
-    """Prepend a header line to the records (per partition key when given).
-
-    The header gets order value -1 so it sorts before every record; records
-    must use order values >= 0.
-    """
-    if partition_by:
-        heads = records.select(*partition_by).distinct()
-    else:
-        heads = records.sparkSession.range(1).select()
-    heads = heads.select(*partition_by, F.lit(-1).cast("bigint").alias(order_col), F.lit(header).alias(value))
-    return heads.unionByName(records.select(*partition_by, F.col(order_col).cast("bigint"), value))

@@ -54,7 +54,9 @@ def run_fixed_width_stream_ingest(spark: SparkSession, data_dir: str, out: str)
         first = files.groupBy("path").agg(F.min(F.struct("received_at", "file_id")).alias("f"))
         kept = files.join(first, "path").filter(F.col("file_id") == F.col("f.file_id")).drop("f")
         if path_exists(s, f"{out}/paths"):
-            kept = kept.join(s.read.parquet(f"{out}/paths"), "path", "left_anti")
+            # A replayed batch must not take its own paths for earlier ones.
+            earlier = s.read.parquet(f"{out}/paths").filter(F.col("batch") < batch_id)
+            kept = kept.join(earlier, "path", "left_anti")
         kept = kept.cache()
         redeliveries = files.join(kept.select("file_id"), "file_id", "left_anti").select("file_id", "path")
         conv = plan_conversion(land, landed=kept)

@@ -1,5 +1,7 @@
 """Streaming jobs give the batch results, including after a restart."""
 
+from pathlib import Path
+
 from flatspark.plans import fixed_width_jobs, people_jobs, reports
 from flatspark.streaming import ingest, late_cutoff
 
@@ -30,3 +32,15 @@ def test_fixed_width_stream_skips_redeliveries(spark, sf001, tmp_out):
     conv = fixed_width_jobs.fixed_width_to_csv(spark, sf001, output_dir=f"{tmp_out}/batch")
     want = sorted(tuple(r) for r in conv.collect() if r.file_id not in redelivered)
     assert got == want
+
+
+def test_replayed_batch_keeps_its_files(spark, sf001, tmp_out):
+    got = _rows(ingest.fixed_width_stream_ingest(spark, sf001, output_dir=tmp_out))
+    for commit in Path(tmp_out, "_checkpoint", "commits").iterdir():  # as if it had stopped before committing
+        commit.unlink()
+    assert _rows(ingest.fixed_width_stream_ingest(spark, sf001, output_dir=tmp_out)) == got != []
+
+
+def test_people_columns_without_any_delivery(spark, sf001):
+    early = people_jobs.person_snapshot_asof(spark, sf001, as_of="2025-01-01 00:00:00")
+    assert early.collect() == []
