@@ -65,3 +65,16 @@ def slice_chars(c: Column | str, start: Column | int, width: Column | int) -> Co
     s = F.lit(start) if isinstance(start, int) else start
     w = F.lit(width) if isinstance(width, int) else width
     return F.substring(_col(c), s, w)
+
+
+def timestamp_text(ts: Column | str, digits: int = 0) -> Column:
+    """yyyy-MM-dd HH:mm:ss with 0 to 6 fractional digits.
+
+    ``date_format`` goes through the session's time zone and moves times that
+    its daylight saving skips; this stays with the time as stored.
+    """
+    text = (F.col(ts) if isinstance(ts, str) else ts).cast("timestamp_ntz").cast("string")
+    if not digits:
+        return F.substring(text, 1, 19)
+    padded = F.rpad(F.concat(F.substring(text, 1, 19), F.lit("."), F.substring(text, 21, 6)), 26, "0")
+    return F.substring(padded, 1, 20 + digits)

@@ -3,9 +3,9 @@
 A landed fixed-width file is a set of ``fw_lines`` rows (file_id, line_no, raw
 bytes, terminator). The operators here attach each file's layout, decode the
 bytes, decide whether the file can be converted and cut lines into fields. All
-of it is column expressions and equi-joins on ``file_id``; the per-file
-"every line decodes" check is a grouped aggregate joined back, never a window
-over a file, so one huge file cannot pin the work to a single task.
+of it is column expressions and equi-joins on ``file_id`` and a piece of the
+file, so one huge file cannot pin the work to a single task; the per-file
+"every line decodes" check is a grouped aggregate over the lines as read.
 """
 
 from __future__ import annotations
@@ -13,14 +13,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatspark.functions.charset import decode_line
+from flatspark.functions.charset import UTF_8, cp1252_decodable, decode_cp1252, decode_line, decode_utf8, utf8_decodable
 from flatspark.functions.csv import csv_record_from_array
 from flatspark.functions.text import pad_right, strip_ws
 
+# Tasks that one file's lines are spread over when lines are joined to their files.
+PIECES = 16
 
-def unique_lines(fw_lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); a line landed twice is an identical copy."""
-    return fw_lines.dropDuplicates(["file_id", "line_no"])
+
+def join_files(lines: DataFrame, files: DataFrame, how: str = "inner", pieces: int = PIECES) -> DataFrame:
+    """Join lines to a table of files on ``file_id`` and a piece of the file.
+
+    Every file's row stands for each of its ``pieces``, and a line's number
+    decides its piece. Where the join shuffles, a very large file is thus
+    spread over ``pieces`` tasks. The result keeps ``_piece``, so that a second
+    join to files needs no further shuffle.
+    """
+    if "_piece" not in lines.columns:
+        lines = lines.withColumn("_piece", F.coalesce(F.pmod("line_no", F.lit(pieces)), F.lit(0)).cast("int"))
+    files = files.withColumn("_piece", F.explode(F.array(*[F.lit(p) for p in range(pieces)])))
+    return lines.join(files, ["file_id", "_piece"], how)
+
+
+def unique_lines(fw_lines: DataFrame, files: DataFrame, columns: tuple[str, ...] = ("raw",)) -> DataFrame:
+    """The lines of ``files`` with the columns of both, each (file_id, line_no) once.
+
+    A line landed twice is an identical copy. Other files' lines go before
+    anything is compared.
+    """
+    return join_files(fw_lines.select("file_id", "line_no", *columns), files).distinct()
 
 
 def split_fields(text: Column, starts: Column, widths: Column) -> Column:
@@ -65,6 +86,15 @@ def fixed_width_files(
     return j.withColumn("reject_reason", reject).drop("layout_found", "reason", "convertible")
 
 
+def _lines_with_layout(fw_lines: DataFrame, files: DataFrame) -> DataFrame:
+    # Lines meet only the narrow (file_id, layout_id) table; the layout's arrays
+    # come from a broadcast of one row per layout, a table of fixed size.
+    layouts = files.select(
+        "layout_id", "names", "widths", "starts", "total_width", "charset", "header_on", "personal"
+    ).dropDuplicates(["layout_id"])
+    return unique_lines(fw_lines, files.select("file_id", "layout_id")).join(F.broadcast(layouts), "layout_id")
+
+
 def decoded_lines(fw_lines: DataFrame, files: DataFrame, shape_checked: bool = True) -> DataFrame:
     """Unique lines of files with a supported charset, decoded.
 
@@ -73,38 +103,40 @@ def decoded_lines(fw_lines: DataFrame, files: DataFrame, shape_checked: bool = T
     decoding contribute no lines; without it, every file whose layout exists
     and names a supported charset is decoded, whatever its widths.
     """
-    if shape_checked:
-        keep = F.col("reject_reason").isNull()
-    else:
-        keep = F.col("charset").isNotNull()
-    usable = files.filter(keep)
-    # Lines meet only the narrow (file_id, layout_id) table; the layout's arrays
-    # come from a broadcast of one row per layout, a table of fixed size.
-    layout_cols = usable.select(
-        "layout_id", "names", "widths", "starts", "total_width", "charset", "header_on", "personal"
-    ).dropDuplicates(["layout_id"])
-    lines = unique_lines(fw_lines).join(usable.select("file_id", "layout_id"), "file_id")
-    lines = lines.join(F.broadcast(layout_cols), "layout_id")
+    keep = F.col("reject_reason").isNull() if shape_checked else F.col("charset").isNotNull()
+    lines = _lines_with_layout(fw_lines, files.filter(keep))
     text, ok = decode_line(F.col("raw"), F.col("charset"))
     return lines.withColumns({"text": text, "ok": ok}).withColumn("chars", F.length("text"))
 
 
-def file_decode_status(decoded: DataFrame) -> DataFrame:
-    """Per file: all_ok (every line decodes)."""
-    return decoded.groupBy("file_id").agg(F.bool_and("ok").alias("all_ok"))
+def file_decode_status(fw_lines: DataFrame, files: DataFrame, key: str = "file_id") -> DataFrame:
+    """``key`` and all_ok (every line decodes) of the files that have lines and no other fault.
+
+    Repeated lines don't change the answer, so lines are aggregated where they
+    are read and only one row per file and task is shuffled.
+    """
+    checks = fw_lines.groupBy("file_id").agg(
+        F.bool_and(utf8_decodable(F.col("raw"))).alias("_utf8"),
+        F.bool_and(cp1252_decodable(F.col("raw"))).alias("_cp1252"),
+    )
+    usable = files.filter(F.col("reject_reason").isNull())
+    all_ok = F.when(F.col("charset") == UTF_8, F.col("_utf8")).otherwise(F.col("_cp1252"))
+    return usable.join(checks, "file_id").select(key, all_ok.alias("all_ok"))
 
 
-def accepted_lines(decoded: DataFrame, status: DataFrame | None = None) -> DataFrame:
-    """Lines of files whose every line decodes, with is_header and the sliced fields.
+def accepted_lines(fw_lines: DataFrame, files: DataFrame, status: DataFrame) -> DataFrame:
+    """Unique lines of files whose every line decodes, with text, is_header and the sliced fields.
 
-    ``status`` is :func:`file_decode_status` of ``decoded`` when already computed.
+    ``status`` is the :func:`file_decode_status` of the files.
     """
-    status = file_decode_status(decoded) if status is None else status
-    good = status.filter("all_ok").select("file_id")
-    acc = decoded.join(good, "file_id", "left_semi")
-    is_header = F.col("header_on") & (F.col("line_no") == 1)
-    return acc.withColumns(
-        {"is_header": is_header, "fields": split_fields(F.col("text"), F.col("starts"), F.col("widths"))}
+    good = files.join(status.filter("all_ok").select("file_id"), "file_id", "left_semi")
+    raw = F.col("raw")
+    text = F.when(F.col("charset") == UTF_8, decode_utf8(raw)).otherwise(decode_cp1252(raw))
+    return _lines_with_layout(fw_lines, good).withColumn("text", text).withColumns(
+        {
+            "is_header": F.col("header_on") & (F.col("line_no") == 1),
+            "fields": split_fields(F.col("text"), F.col("starts"), F.col("widths")),
+        }
     )
 
 
@@ -112,9 +144,8 @@ def with_csv_record(df: DataFrame, fields: str = "fields") -> DataFrame:
     return df.withColumn("csv_record", csv_record_from_array(F.col(fields)))
 
 
-def rejected_files(files: DataFrame, decoded: DataFrame, status: DataFrame | None = None) -> DataFrame:
-    """Every fixed-width delivery that cannot be converted, with its reason."""
-    status = file_decode_status(decoded) if status is None else status
-    early = files.filter(F.col("reject_reason").isNotNull()).select("file_id", F.col("reject_reason").alias("reason"))
-    late = status.filter(~F.col("all_ok")).select("file_id", F.lit("undecodable").alias("reason"))
-    return early.unionByName(late)
+def rejected_files(files: DataFrame, status: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every fixed-width delivery that cannot be converted, with its reason and the ``keep`` columns."""
+    early = files.filter(F.col("reject_reason").isNotNull()).select("file_id", *keep, F.col("reject_reason").alias("reason"))
+    late = files.join(status.filter(~F.col("all_ok")), "file_id", "left_semi")
+    return early.unionByName(late.select("file_id", *keep, F.lit("undecodable").alias("reason")))

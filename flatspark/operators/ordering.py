@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatspark.sources.storage import stored
+
 
 def prior_in_group(
     df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, kind: str = "max", name: str = "prior"
@@ -29,7 +31,8 @@ def prior_in_group(
     if kind not in ("max", "last"):
         raise ValueError("kind must be 'max' or 'last'")
     group, order = list(group), list(order)
-    r = df.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id())
+    # Stored, since the boundaries come from a sample: a second evaluation could cut other pieces.
+    r = stored(df.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id()), "ordered-pieces")
     local_w = Window.partitionBy("_piece", *group).orderBy(*order)
     earlier = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     if kind == "max":

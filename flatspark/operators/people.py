@@ -114,8 +114,7 @@ def valid_people(people: DataFrame, require_updated_at: bool = True) -> DataFram
     updated_at (as timestamp); other records are skipped."""
     pid_ok = F.col("person_id").rlike("^[0-9]+$")
     pid = F.col("person_id").try_cast("decimal(38,0)").try_cast("bigint")
-    ts = F.try_to_timestamp(F.col("updated_at"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-    ts = F.when(F.col("updated_at").rlike(UPDATED_AT_FORM), ts)
+    ts = F.when(F.col("updated_at").rlike(UPDATED_AT_FORM), F.col("updated_at").try_cast("timestamp_ntz"))
     out = people.filter(pid_ok).withColumn("person_id", pid).withColumn("updated_at", ts)
     out = out.filter(F.col("person_id").isNotNull())
     if require_updated_at:

@@ -85,7 +85,7 @@ def charset_detect(spark: SparkSession, data_dir: str, tolerance: float = 0.01)
     files = fixed_width_files(land.landed_files, layout_catalog(land.layouts))
     declared = land.layouts.select("layout_id", F.col("fixed_width_encoding").alias("declared"))
     files = files.join(declared, "layout_id", "left")
-    lines = unique_lines(land.fw_lines).join(files.select("file_id"), "file_id", "left_semi")
+    lines = unique_lines(land.fw_lines, files.select("file_id"))
     t = _latin1(F.col("raw"))
     stats = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -95,25 +95,25 @@ def charset_detect(spark: SparkSession, data_dir: str, tolerance: float = 0.01)
         F.sum(_count_class(t, "@")).alias("ebcdic_spaces"),
         F.sum(_count_class(t, "[\\x{F0}-\\x{F9}]")).alias("ebcdic_digits"),
         F.count_if(~F.is_valid_utf8(F.col("raw").cast("string"))).alias("invalid_utf8_lines"),
+        F.count_if(F.is_valid_utf8(F.col("raw").cast("string")) & t.rlike("[\\x{80}-\\x{FF}]")).alias("multibyte_lines"),
         F.count_if(t.rlike("[\\x{81}\\x{8D}\\x{8F}\\x{90}\\x{9D}]")).alias("cp1252_undefined_lines"),
     )
     guess = (
         F.when((F.col("ebcdic_spaces") > F.col("ascii_spaces")) & (F.col("ebcdic_digits") > 0), F.lit("cp037"))
         .when(F.col("high_bytes") == 0, F.lit("ascii"))
-        .when(F.col("invalid_utf8_lines") == 0, F.lit("utf-8"))
+        .when(
+            (F.col("invalid_utf8_lines") <= F.col("lines") * tolerance)
+            & (F.col("multibyte_lines") > F.col("invalid_utf8_lines")),
+            F.lit("utf-8"),
+        )
         .when(F.col("cp1252_undefined_lines") <= F.col("lines") * tolerance, F.lit("windows-1252"))
-        .when(F.col("invalid_utf8_lines") <= F.col("lines") * tolerance, F.lit("utf-8"))
         .otherwise(F.lit("unknown"))
     )
     j = files.select("file_id", "layout_id", "declared", F.col("charset").alias("declared_supported")).join(
         stats, "file_id"
     ).withColumn("guessed", guess)
-    fits = (
-        F.when(F.col("guessed") == "cp037", F.lit(False))
-        .when(F.col("declared_supported") == "utf-8", F.col("invalid_utf8_lines") <= F.col("lines") * tolerance)
-        .when(F.col("declared_supported") == "windows-1252", F.col("cp1252_undefined_lines") <= F.col("lines") * tolerance)
-        .otherwise(F.lit(False))
-    )
+    # ASCII text reads alike under both supported charsets
+    fits = (F.col("guessed") == "ascii") | (F.col("guessed") == F.col("declared_supported"))
     problem = (
         F.when(F.col("declared").isNull(), F.lit("missing"))
         .when(F.col("declared_supported").isNull(), F.lit("unsupported"))
@@ -139,7 +139,7 @@ def layout_infer_widths(spark: SparkSession, data_dir: str, min_share: float = 0
     unusable = files.filter(F.col("reject_reason").isNotNull() | F.col("charset").isNull()).select(
         "file_id", F.coalesce("reject_reason", F.lit("unsupported_charset")).alias("reason")
     )
-    lines = unique_lines(land.fw_lines).join(unusable.select("file_id"), "file_id", "left_semi")
+    lines = unique_lines(land.fw_lines, unusable.select("file_id"))
     t = _latin1(F.col("raw"))
     chars = lines.select("file_id", F.posexplode(F.split(t, "")).alias("pos", "ch")).filter(F.col("ch") != "")
     cls = F.when(F.col("ch").rlike("[0-9]"), F.lit(1)).when(F.col("ch").rlike("[A-Za-z]"), F.lit(2)).when(

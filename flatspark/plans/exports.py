@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flatspark.functions.csv import csv_record
 from flatspark.functions.hashing import sha256_hex
+from flatspark.functions.text import timestamp_text
 from flatspark.layout import Layout
 from flatspark.sources.fixed_width import format_fixed_width, read_fixed_width, write_fixed_width
 from flatspark.sources.storage import job_dir, materialize, run_dir
@@ -102,7 +103,7 @@ def lineitem_values(li: DataFrame) -> list[Column]:
     return (
         [F.col(c).cast("string") for c in ints]
         + [fixed_decimals(F.col(c), 2) for c in dbls]
-        + [F.col("l_returnflag"), F.col("l_linestatus"), F.date_format("l_shipdate", "yyyy-MM-dd HH:mm:ss")]
+        + [F.col("l_returnflag"), F.col("l_linestatus"), timestamp_text("l_shipdate")]
     )
 
 
@@ -126,7 +127,7 @@ EVENTS_COLUMNS = ("event_id", "ts", "user_id", "event_type", "value", "props")
 def events_records(events: DataFrame) -> DataFrame:
     vals = [
         F.col("event_id").cast("string"),
-        F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+        timestamp_text("ts", 6),
         F.col("user_id").cast("string"),
         F.col("event_type"),
         fixed_decimals(F.col("value"), 6),
@@ -139,10 +140,10 @@ def events_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     """Export events as spreadsheet-style UTF-8 CSV with a header and CRLF after each record."""
     out = output_dir or job_dir(spark, "events_csv_export", data_dir)
     rec = materialize(events_records(Landing(spark, data_dir).table("events")))
-    write_lines(
-        rec.select("csv_record"), f"{out}/csv", order_by=[], value="csv_record",
-        line_sep="\r\n", header=",".join(EVENTS_COLUMNS),
-    )
+    # The header is the only row of the first partition, hence the first part file.
+    # Plain text keeps line breaks within quoted fields as they are.
+    header = spark.range(0, 1, 1, 1).select(F.lit(",".join(EVENTS_COLUMNS)).alias("csv_record"))
+    write_lines(header.unionByName(rec.select("csv_record")), f"{out}/csv", order_by=[], value="csv_record", line_sep="\r\n")
     return rec.select("event_id", "csv_record")
 
 

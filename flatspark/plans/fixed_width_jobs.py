@@ -22,6 +22,7 @@ from flatspark.operators.fixed_width import (
     decoded_lines,
     file_decode_status,
     fixed_width_files,
+    join_files,
     rebuild_line,
     rejected_files,
     split_fields,
@@ -37,86 +38,65 @@ CONVERSION_COLUMNS = ["file_id", "line_no", "is_header", "fields", "csv_record"]
 
 @dataclass
 class Conversion:
-    """The pieces of a fixed-width conversion plan."""
+    """A fixed-width conversion: its files, whether each decodes, and the rows of those that do."""
 
     files: DataFrame
-    decoded: DataFrame
+    status: DataFrame
     rows: DataFrame
 
-    def rejected(self) -> DataFrame:
-        return rejected_files(self.files, self.decoded)
+    def rejected(self, keep: tuple[str, ...] = ()) -> DataFrame:
+        return rejected_files(self.files, self.status, keep)
 
 
 def plan_conversion(
-    land: Landing,
-    files_filter: Column | None = None,
-    layout_id: Column | None = None,
-    landed: DataFrame | None = None,
+    land: Landing, files_filter: Column | None = None, landed: DataFrame | None = None, store_status: bool = False
 ) -> Conversion:
-    """Conversion of the fixed-width deliveries in ``landed`` (default: all landed files)."""
-    catalog = layout_catalog(land.layouts)
+    """Conversion of the fixed-width deliveries in ``landed`` (default: all landed files).
+
+    With ``store_status`` the check of every file runs now and once, for jobs
+    that use both the rows and the rejected files.
+    """
     landed = land.landed_files if landed is None else landed
     landed = landed if files_filter is None else landed.filter(files_filter)
-    files = fixed_width_files(landed, catalog, layout_id)
-    decoded = decoded_lines(land.fw_lines, files)
-    return Conversion(files, decoded, accepted_lines(decoded))
+    files = fixed_width_files(landed, layout_catalog(land.layouts))
+    status = file_decode_status(land.fw_lines, files)
+    if store_status:
+        status = materialize(status)
+    return Conversion(files, status, accepted_lines(land.fw_lines, files, status))
 
 
-def write_conversion(rows: DataFrame, rejected: DataFrame, out: str, partition_by: tuple[str, ...] = ("file_id",)) -> None:
+def write_conversion(rows: DataFrame, rejected: DataFrame, out: str) -> None:
     """One CSV per accepted file (records in line order, CRLF) and the rejected list.
 
-    Dynamic partition overwrite replaces the output of exactly the files
-    converted now and leaves other files' earlier outputs alone.
+    Both replace the job's earlier output, so a file that is rejected now
+    leaves no CSV behind.
     """
     write_lines(
-        rows.select(*partition_by, "line_no", "csv_record"),
+        rows.select("file_id", "line_no", "csv_record"),
         f"{out}/csv",
         order_by=["line_no"],
         value="csv_record",
-        partition_by=partition_by,
+        partition_by=["file_id"],
         line_sep="\r\n",
-        dynamic_overwrite=True,
     )
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
 
 
 def convert_once(
-    land: Landing,
-    files_filter: Column | None = None,
-    pseudonymize_personal: bool = False,
-    extra: tuple[str, ...] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Converted rows and the rejected list from a single pass over the lines.
-
-    Every line of every file that may be decoded is decoded, sliced and
-    rendered once, and the result is checkpointed with its ``ok`` flag. The
-    per-file "every line decodes" check (one row per file) and the accepted
-    rows are light passes over that checkpoint; the accepted rows are
-    checkpointed in turn, so the ordered writer's sampling and writing and the
-    returned frame read them instead of repeating the join. ``extra`` names file columns (such as
-    business_date) to carry onto the rows.
+    land: Landing, files_filter: Column | None = None, pseudonymize_personal: bool = False
+) -> tuple[DataFrame, Conversion]:
+    """Converted rows, stored, and the plan they come from.
+
+    A light pass over the raw lines finds the files that decode. Only their
+    lines are then sliced and rendered, once; the ordered writer's sampling,
+    its writing and the caller all read the stored result.
     """
-    conv = plan_conversion(land, files_filter=files_filter)
-    lines = conv.decoded.withColumns(
-        {
-            "is_header": F.col("header_on") & (F.col("line_no") == 1),
-            "fields": split_fields(F.col("text"), F.col("starts"), F.col("widths")),
-        }
-    )
+    conv = plan_conversion(land, files_filter=files_filter, store_status=True)
+    lines = conv.rows
     if pseudonymize_personal:
-        lines = lines.withColumn(
-            "fields",
-            F.when(F.col("is_header"), F.col("fields")).otherwise(
-                _pseudonymize_fields(F.col("fields"), F.col("names"), F.col("personal"))
-            ),
-        )
-    if extra:
-        lines = lines.join(conv.files.select("file_id", *extra), "file_id")
-    every = materialize(with_csv_record(lines).select(*extra, *CONVERSION_COLUMNS, "ok"))
-    status = materialize(file_decode_status(every))
-    rows = every.join(status.filter("all_ok").select("file_id"), "file_id", "left_semi")
-    rows = materialize(rows.select(*extra, *CONVERSION_COLUMNS))
-    return rows, rejected_files(conv.files, None, status)
+        hashed = _pseudonymize_fields(F.col("fields"), F.col("names"), F.col("personal"))
+        lines = lines.withColumn("fields", F.when(F.col("is_header"), F.col("fields")).otherwise(hashed))
+    return materialize(with_csv_record(lines).select(*CONVERSION_COLUMNS)), conv
 
 
 def line_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +129,8 @@ def fixed_width_to_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     reason). Returns one row per converted line.
     """
     out = output_dir or job_dir(spark, "fixed_width_to_csv", data_dir)
-    rows, rejected = convert_once(Landing(spark, data_dir))
-    write_conversion(rows, rejected, out)
+    rows, conv = convert_once(Landing(spark, data_dir))
+    write_conversion(rows, conv.rejected(), out)
     return rows
 
 
@@ -225,7 +205,7 @@ def line_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     heads = d.filter(F.col("header_on") & (F.col("line_no") == 1)).select(
         "file_id", F.col("text").alias("header_text")
     )
-    body = d.filter(~(F.col("header_on") & (F.col("line_no") == 1))).join(heads, "file_id", "left")
+    body = join_files(d.filter(~(F.col("header_on") & (F.col("line_no") == 1))), heads, "left")
     chars = F.col("chars")
     trimmed_chars = F.length(F.rtrim(F.col("text"), F.lit(WHITESPACE)))
     reason = (
@@ -260,8 +240,8 @@ def anonymize_fixed_width(spark: SparkSession, data_dir: str, output_dir: str |
     non-empty value becomes its SHA-256. Only digests reach the written files.
     """
     out = output_dir or job_dir(spark, "anonymize_fixed_width", data_dir)
-    rows, rejected = convert_once(Landing(spark, data_dir), pseudonymize_personal=True)
-    write_conversion(rows, rejected, out)
+    rows, conv = convert_once(Landing(spark, data_dir), pseudonymize_personal=True)
+    write_conversion(rows, conv.rejected(), out)
     return rows
 
 
@@ -274,8 +254,10 @@ def conversion_backfill(
 ) -> DataFrame:
     """Reconvert the fixed-width deliveries of a business-date range (both ends included).
 
-    Output is partitioned by business_date then file_id, and only the dates
-    converted now are overwritten. A missing bound leaves that side open.
+    Writes ``<out>/converted``, partitioned by business_date: a row per
+    converted line, and for each rejected file one row that holds only its
+    reason. Every date with a delivery in the range is thus replaced as a
+    whole, and other dates stay. A missing bound leaves that side open.
     """
     cond = F.lit(True)
     if from_date is not None:
@@ -283,8 +265,15 @@ def conversion_backfill(
     if to_date is not None:
         cond = cond & (F.col("business_date") <= F.to_date(F.lit(to_date)))
     out = output_dir or job_dir(spark, "conversion_backfill", data_dir)
-    rows, rejected = convert_once(Landing(spark, data_dir), files_filter=cond, extra=("business_date",))
-    write_conversion(rows, rejected, out, partition_by=("business_date", "file_id"))
+    lines, conv = convert_once(Landing(spark, data_dir), files_filter=cond)
+    rows = join_files(lines, conv.files.select("file_id", "business_date")).select("business_date", *CONVERSION_COLUMNS)
+    every = rows.unionByName(conv.rejected(keep=("business_date",)), allowMissingColumns=True)
+    ordered = every.repartitionByRange("business_date", "file_id", "line_no").sortWithinPartitions(
+        "business_date", "file_id", "line_no"
+    )
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("business_date").parquet(
+        f"{out}/converted"
+    )
     return rows
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flatspark.functions.csv import csv_record_from_array, with_csv_values
 from flatspark.functions.generators import gen_address, gen_int, gen_letters, gen_name, gen_phone, gen_word
-from flatspark.functions.text import pad_right, strip_ws
+from flatspark.functions.text import pad_right, strip_ws, timestamp_text
 from flatspark.layout import Layout
 from flatspark.operators.people import PEOPLE_COLUMNS
 from flatspark.plans.people_jobs import person_csv_scan
@@ -86,14 +86,14 @@ def write_generated(records: DataFrame, out: str) -> None:
     )
 
 
-def _ordered_lines(spark: SparkSession, path: str, per_file_header: bool) -> DataFrame:
-    """Lines of a request-partitioned output with their position within the request.
+def _ordered_lines(spark: SparkSession, path: str, wanted: DataFrame, per_file_header: bool) -> DataFrame:
+    """Lines of the ``wanted`` requests in a request-partitioned output, with their position within the request.
 
     Part files of one request are taken in name order; per-file headers are dropped.
     """
     lines = read_numbered_lines(spark, path).withColumn(
         "request_id", F.regexp_extract("file_path", r"request_id=(-?[0-9]+)", 1).cast("bigint")
-    )
+    ).join(wanted, "request_id", "left_semi")
     if per_file_header:
         lines = lines.filter(F.col("line_no") > 1).withColumn("line_no", F.col("line_no") - 1)
     sizes = lines.groupBy("request_id", "file_path").agg(F.max("line_no").alias("n"))
@@ -108,12 +108,16 @@ def _ordered_lines(spark: SparkSession, path: str, per_file_header: bool) -> Dat
 def generate_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each generation request: make N records, write them fixed-width with a header,
     convert that file to CSV, and return the records as read back from the CSV."""
-    out = output_dir or run_dir(spark, "generate_round_trip")
-    land = Landing(spark, data_dir)
-    reqs = land.run_requests.filter(F.col("job_name") == "generate_round_trip")
-    write_generated(generate_records(reqs), out)
+    reqs = Landing(spark, data_dir).run_requests.filter(F.col("job_name") == "generate_round_trip")
+    return round_trip(spark, reqs, output_dir or run_dir(spark, "generate_round_trip"))
+
 
-    fw = _ordered_lines(spark, f"{out}/fixed_width", per_file_header=True)
+def round_trip(spark: SparkSession, requests: DataFrame, out: str) -> DataFrame:
+    """Both files of each request under ``out`` and the records read back; other requests' files stay."""
+    write_generated(generate_records(requests), out)
+    wanted = requests.select("request_id").distinct()
+
+    fw = _ordered_lines(spark, f"{out}/fixed_width", wanted, per_file_header=True)
     lay = TEN_FIELD_LAYOUT
     text = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
     fields = F.array(*[strip_ws(F.substring(text, s, w)) for s, w in zip(lay.starts, lay.widths)])
@@ -123,9 +127,11 @@ def generate_round_trip(spark: SparkSession, data_dir: str, output_dir: str | No
     )
     # computed once: the range partitioner samples it before the write reads it
     lines = materialize(header.unionByName(body))
-    write_lines(lines, f"{out}/csv", order_by=["pos"], partition_by=["request_id"], line_sep="\r\n")
+    write_lines(
+        lines, f"{out}/csv", order_by=["pos"], partition_by=["request_id"], line_sep="\r\n", dynamic_overwrite=True
+    )
 
-    back = _ordered_lines(spark, f"{out}/csv", per_file_header=False).filter(F.col("pos") > 1)
+    back = _ordered_lines(spark, f"{out}/csv", wanted, per_file_header=False).filter(F.col("pos") > 1)
     back = with_csv_values(back, "value")
     return back.select(
         "request_id",
@@ -169,15 +175,11 @@ def synthetic_people(spark: SparkSession, data_dir: str, n: int | None = None, s
         "phone": gen_phone(s, "phone", i),
         "birth_date": F.date_format(F.date_add(day0, gen_int(s, "birth", i, 0, 46000).cast("int")), "yyyy-MM-dd"),
         "region_code": F.concat(F.lit("R"), F.lpad(gen_int(s, "region", i, 0, 999).cast("string"), 3, "0")),
-        "signup_ts": F.date_format(
-            F.timestamp_add("SECOND", gen_int(s, "signup", i, 0, 300_000_000), ts0), "yyyy-MM-dd HH:mm:ss"
-        ),
+        "signup_ts": timestamp_text(F.timestamp_add("SECOND", gen_int(s, "signup", i, 0, 300_000_000), ts0)),
         "balance": (gen_int(s, "balance", i, -500_000, 500_000) / F.lit(100)).cast("decimal(12,2)").cast("string"),
         "status": F.element_at(F.array(*[F.lit(x) for x in ("active", "inactive", "closed")]),
                                (gen_int(s, "status", i, 0, 2) + 1).cast("int")),
-        "updated_at": F.date_format(
-            F.timestamp_add("SECOND", gen_int(s, "updated", i, 340_000_000, 360_000_000), ts0), "yyyy-MM-dd HH:mm:ss"
-        ),
+        "updated_at": timestamp_text(F.timestamp_add("SECOND", gen_int(s, "updated", i, 340_000_000, 360_000_000), ts0)),
         "consent_flag": F.element_at(F.array(F.lit("y"), F.lit("n")), (gen_int(s, "consent", i, 0, 1) + 1).cast("int")),
     }
     out = []

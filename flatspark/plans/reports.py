@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatspark.functions.text import has_non_ascii
-from flatspark.operators.fixed_width import fixed_width_files, unique_lines
+from flatspark.operators.fixed_width import fixed_width_files, join_files, unique_lines
 from flatspark.operators.layouts import layout_catalog
 from flatspark.operators.people import source_name
 from flatspark.operators.sketches import distinct_estimate
@@ -37,11 +37,11 @@ def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _content(land: Landing) -> DataFrame:
-    fw = unique_lines(land.fw_lines).select(
+def _content(land: Landing, files: DataFrame) -> DataFrame:
+    fw = unique_lines(land.fw_lines, files, ("raw", "line_end")).select(
         "file_id", "line_no", F.concat(F.col("raw"), F.encode("line_end", "UTF-8")).alias("content")
     )
-    csv = land.person_lines.dropDuplicates(["file_id", "line_no"]).select(
+    csv = join_files(land.person_lines, files, "left_semi").dropDuplicates(["file_id", "line_no"]).select(
         "file_id", "line_no", F.encode("line", "UTF-8").alias("content")
     )
     return fw.unionByName(csv)
@@ -59,8 +59,9 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = files.join(first, "path").filter(F.col("file_id") != F.col("f.file_id")).select(
         "file_id", F.col("f.file_id").alias("first_file_id")
     )
-    content = _content(land)
-    mine = content.join(pairs, "file_id").select("file_id", "line_no", F.col("content").alias("a"))
+    compared = pairs.select(F.explode(F.array("file_id", "first_file_id")).alias("file_id")).distinct()
+    content = _content(land, compared)
+    mine = join_files(content, pairs).select("file_id", "line_no", F.col("content").alias("a"))
     theirs = content.withColumnRenamed("file_id", "first_file_id").join(pairs, "first_file_id").select(
         "file_id", "line_no", F.col("content").alias("b")
     )
@@ -75,7 +76,7 @@ def line_ending_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fixed-width file: lines by terminator, and whether terminators are mixed."""
     land = Landing(spark, data_dir)
     fw_files = land.landed_files.filter(F.col("file_format") == "fixed_width").select("file_id")
-    lines = unique_lines(land.fw_lines).join(fw_files, "file_id", "left_semi")
+    lines = unique_lines(land.fw_lines, fw_files, ("line_end",))
     e = F.col("line_end")
     g = lines.groupBy("file_id").agg(
         F.count_if(e == "\n").alias("lf"),

@@ -16,17 +16,15 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
+    """The configured folder itself: Spark's own checkpoints get a new subfolder for each
+    application, but outputs and the state of streams must be found again by the next one."""
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        if not sc.master.startswith("local"):
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not named and not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        d = tempfile.mkdtemp(prefix="flatspark-")
-    sc.setCheckpointDir(d)
-    return sc.getCheckpointDir()
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="flatspark-"))
+    return named.rstrip("/") if named else sc.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:

@@ -59,7 +59,7 @@ def run_fixed_width_stream_ingest(spark: SparkSession, data_dir: str, out: str)
             kept = kept.join(earlier, "path", "left_anti")
         kept = kept.cache()
         redeliveries = files.join(kept.select("file_id"), "file_id", "left_anti").select("file_id", "path")
-        conv = plan_conversion(land, landed=kept)
+        conv = plan_conversion(land, landed=kept, store_status=True)
         rows = with_csv_record(conv.rows).select(*CONVERSION_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
         conv.rejected().write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
