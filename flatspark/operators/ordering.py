@@ -25,11 +25,12 @@ def prior_in_group(
     """Add column ``name`` computed over the rows strictly before each row in its group.
 
     ``kind='max'``: the greatest ``value`` among earlier rows. ``kind='last'``:
-    ``value`` of the immediately preceding row. ``order`` must be unique within
-    a group. Null when there is no earlier row.
+    ``value`` of the immediately preceding row. ``kind='sum'``: the sum of
+    ``value`` over earlier rows. ``order`` must be unique within a group. Null
+    when there is no earlier row.
     """
-    if kind not in ("max", "last"):
-        raise ValueError("kind must be 'max' or 'last'")
+    if kind not in ("max", "last", "sum"):
+        raise ValueError("kind must be 'max', 'last' or 'sum'")
     group, order = list(group), list(order)
     # Stored, since the boundaries come from a sample: a second evaluation could cut other pieces.
     r = stored(df.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id()), "ordered-pieces")
@@ -40,6 +41,11 @@ def prior_in_group(
         summary = r.groupBy("_piece", *group).agg(F.max(value).alias("_s"))
         carry = summary.select("_piece", *group, F.max("_s").over(earlier).alias("_carry"))
         combined = F.greatest(F.col("_local"), F.col("_carry"))
+    elif kind == "sum":
+        local = F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, -1))
+        summary = r.groupBy("_piece", *group).agg(F.sum(value).alias("_s"))
+        carry = summary.select("_piece", *group, F.sum("_s").over(earlier).alias("_carry"))
+        combined = F.coalesce(F.col("_local") + F.col("_carry"), F.col("_local"), F.col("_carry"))
     else:
         local = F.lag(value).over(local_w)
         summary = r.groupBy("_piece", *group).agg(F.max_by(value, F.struct(*order)).alias("_s"))

@@ -25,7 +25,7 @@ from flatspark.operators.people import (
     record_lines,
     valid_people,
 )
-from flatspark.sources.storage import job_dir, list_dir, materialize, path_exists
+from flatspark.sources.storage import job_dir, list_dir, materialize, path_exists, stored
 from flatspark.sources.tables import Landing
 from flatspark.sources.text_files import write_lines
 
@@ -84,33 +84,34 @@ def write_people_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
     )
 
 
-def anonymize_people(df: DataFrame, path: str, columns=DEFAULT_PERSONAL_COLUMNS) -> tuple[int, float]:
-    """Hash ``columns`` and write the records to ``path``; return (rows written, seconds).
-
-    The row count is observed during the write itself, so the timed action is
-    the write that hashes every value, not a separate count that could skip
-    the hashing.
-    """
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write records as CSV and return their number, observed during the write itself."""
     obs = Observation("written")
-    out = pseudonymize(df, columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+    write_people_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return int(obs.get["rows"])
+
+
+def anonymize_people(df: DataFrame, path: str, columns=DEFAULT_PERSONAL_COLUMNS) -> tuple[int, float]:
+    """Hash ``columns`` and write the records to ``path``; return (rows written, seconds)."""
     start = time.perf_counter()
-    write_people_csv(out, path)
-    seconds = time.perf_counter() - start
-    return int(obs.get["rows"]), seconds
+    rows = write_counted(pseudonymize(df, columns), path)
+    return rows, time.perf_counter() - start
 
 
 def anonymize_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pseudonymize first_name, last_name and address of all people records.
 
     Writes ``<out>/records`` (CSV with header) and ``<out>/report`` (rows,
-    seconds). Returns the pseudonymized records with file_id and line_no.
+    seconds). Returns the pseudonymized records with file_id and line_no. Lines
+    are parsed and hashed once; the CSV and the caller read the stored result.
     """
     out = output_dir or job_dir(spark, "anonymize_csv", data_dir)
-    table = plan_people(Landing(spark, data_dir)).table()
-    rows, seconds = anonymize_people(table, f"{out}/records")
-    report = spark.createDataFrame([(rows, float(seconds))], "rows bigint, seconds double")
+    start = time.perf_counter()
+    people = stored(pseudonymize(plan_people(Landing(spark, data_dir)).table()), "pseudonymized-people")
+    rows = write_counted(people, f"{out}/records")
+    report = spark.createDataFrame([(rows, time.perf_counter() - start)], "rows bigint, seconds double")
     report.coalesce(1).write.mode("overwrite").json(f"{out}/report")
-    return pseudonymize(table)
+    return people
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ suggestions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatspark.functions.hashing import DEFAULT_PERSONAL_COLUMNS, pseudonymize, sha256_hex
@@ -20,15 +20,18 @@ def plaintext_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose passed-through columns still contain the hashed first or last name."""
     t = plan_people(Landing(spark, data_dir)).table()
     passthrough = [c for c in t.columns if c not in ("file_id", "line_no", *DEFAULT_PERSONAL_COLUMNS)]
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in passthrough])
-    names = F.array(
-        F.struct(F.lit("first_name").alias("name_part"), strip_ws("first_name").alias("n")),
-        F.struct(F.lit("last_name").alias("name_part"), strip_ws("last_name").alias("n")),
-    )
-    x = t.select("file_id", "line_no", F.explode(names).alias("nm"), cells.alias("cells"))
-    x = x.filter(F.length("nm.n") >= 3).select("file_id", "line_no", "nm", F.explode("cells").alias("c"))
-    hit = F.contains(F.lower(F.col("c.v")), F.lower(F.col("nm.n")))
-    return x.filter(hit).select("file_id", "line_no", F.col("c.column_name").alias("column_name"), F.col("nm.name_part").alias("name_part"))
+
+    def leaks(part: str) -> list[Column]:
+        name = strip_ws(part)
+        return [
+            F.when((F.length(name) >= 3) & F.contains(F.lower(F.col(c)), F.lower(name)),
+                   F.struct(F.lit(c).alias("column_name"), F.lit(part).alias("name_part")))
+            for c in passthrough
+        ]
+
+    # Only hits become rows: few records have any.
+    hits = F.array_compact(F.array(*leaks("first_name"), *leaks("last_name")))
+    return t.select("file_id", "line_no", F.inline(hits))
 
 
 def pseudonym_reversal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +60,16 @@ def pseudonym_reversal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.withColumn("share", F.when(F.col("digests") > 0, F.col("reversible") / F.col("digests")))
 
 
+def birth_year() -> Column:
+    """Year of a valid yyyy-MM-dd birth_date, else null."""
+    valid = F.col("birth_date").rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date("birth_date", "yyyy-MM-dd").isNotNull()
+    return F.when(valid, F.substring("birth_date", 1, 4).cast("int"))
+
+
 def quasi_identifier_groups(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """(birth year, region) groups of current person records with fewer than ``k`` persons."""
     cur = current_records(hash_personal(_valid_with_files(plan_people(Landing(spark, data_dir)))))
-    valid_date = F.col("birth_date").rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date("birth_date", "yyyy-MM-dd").isNotNull()
-    year = F.when(valid_date, F.substring("birth_date", 1, 4).cast("int"))
-    g = cur.select(year.alias("birth_year"), "region_code").groupBy("birth_year", "region_code").agg(
+    g = cur.select(birth_year().alias("birth_year"), "region_code").groupBy("birth_year", "region_code").agg(
         F.count(F.lit(1)).alias("persons")
     )
     return g.filter(F.col("persons") < k)

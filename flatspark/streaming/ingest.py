@@ -64,6 +64,13 @@ def run_fixed_width_stream_ingest(spark: SparkSession, data_dir: str, out: str)
         rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
         conv.rejected().write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
         redeliveries.write.mode("overwrite").parquet(f"{out}/redeliveries/batch={batch_id}")
+        written = s.read.parquet(f"{out}/rows/batch={batch_id}").groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+        rejected = s.read.parquet(f"{out}/rejected/batch={batch_id}").select("file_id", F.lit("rejected").alias("ended"))
+        skipped = redeliveries.select("file_id", F.lit("redelivered").alias("ended"))
+        progress = files.select("file_id").join(rejected.unionByName(skipped), "file_id", "left").join(written, "file_id", "left")
+        progress.select(
+            "file_id", F.coalesce("ended", F.lit("converted")).alias("status"), F.coalesce("n", F.lit(0)).alias("output_rows")
+        ).write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
         kept.select("path").write.mode("overwrite").parquet(f"{out}/paths/batch={batch_id}")
         kept.unpersist()
 
@@ -79,6 +86,17 @@ def fixed_width_stream_ingest(spark: SparkSession, data_dir: str, output_dir: st
     return spark.read.parquet(f"{out}/rows").select(*CONVERSION_COLUMNS)
 
 
+def fixed_width_stream_ingest_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the fixed-width stream ingest and return its progress: each delivery's batch, how it ended and its rows."""
+    out = output_dir or job_dir(spark, "fixed_width_stream_ingest", data_dir)
+    run_fixed_width_stream_ingest(spark, data_dir, out)
+    columns = "file_id bigint, status string, output_rows bigint, batch bigint"
+    if not path_exists(spark, f"{out}/progress"):
+        return spark.createDataFrame([], columns).withColumnRenamed("batch", "batch_id")
+    progress = spark.read.schema(columns).parquet(f"{out}/progress")
+    return progress.select("file_id", F.col("batch").alias("batch_id"), "status", "output_rows")
+
+
 def run_person_stream_anonymize(spark: SparkSession, data_dir: str, out: str) -> None:
     """Pseudonymize each CSV delivery once as it lands and append it to ``out/rows``."""
     land = Landing(spark, data_dir)
@@ -86,11 +104,27 @@ def run_person_stream_anonymize(spark: SparkSession, data_dir: str, out: str) ->
     def process(batch: DataFrame, batch_id: int) -> None:
         scan = plan_people(land, landed=batch)
         rows = pseudonymize(scan.table())
+        s = batch.sparkSession
         rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+        appended = s.read.parquet(f"{out}/rows/batch={batch_id}").groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+        scan.files.select("file_id").join(appended, "file_id", "left").select(
+            "file_id", F.coalesce("n", F.lit(0)).alias("appended_rows")
+        ).write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
 
     _run(spark, landed_stream(spark, data_dir), process, f"{out}/_checkpoint")
 
 
+def person_stream_anonymize_checkpoints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the people stream and return which batch appended each delivery, and how many rows."""
+    out = output_dir or job_dir(spark, "person_stream_anonymize", data_dir)
+    run_person_stream_anonymize(spark, data_dir, out)
+    columns = "file_id bigint, appended_rows bigint, batch bigint"
+    if not path_exists(spark, f"{out}/progress"):
+        return spark.createDataFrame([], columns).select("file_id", F.col("batch").alias("batch_id"), "appended_rows")
+    progress = spark.read.schema(columns).parquet(f"{out}/progress")
+    return progress.select("file_id", F.col("batch").alias("batch_id"), "appended_rows")
+
+
 def person_stream_anonymize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the people stream to the end of what has landed and return every appended record.
 

@@ -1,13 +1,16 @@
 """Fixed-width and CSV files written and read back at the byte level."""
 
 import glob
+import hashlib
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flatspark.layout import Layout
 from flatspark.operators.budget import scan_budget, split_cap
+from flatspark.plans.single_files import anonymize_csv_file, convert_fixed_width_files
 from flatspark.sources.fixed_width import format_fixed_width, read_fixed_width, write_fixed_width
 from flatspark.sources.text_files import read_numbered_lines
 
@@ -126,3 +129,43 @@ def test_fixed_width_to_csv_writes_one_ordered_csv_per_file(spark, sf001, tmp_pa
         assert b"".join(_bytes(f"{out}/csv/file_id={fid}")).decode("utf-8") == "".join(records)
     rejected = {r.file_id for r in spark.read.parquet(f"{out}/rejected").collect()}
     assert not rejected & set(by_file)
+
+
+def test_overflow_and_null_options(spark):
+    df = spark.createDataFrame([("1234", None, "Z")], "a string, b string, c string")
+    assert format_fixed_width(df, LAYOUT, overflow="truncate", null_value="None").first().line == "123None Z "
+    assert format_fixed_width(df, LAYOUT, overflow="shift").first().line == "1234     Z "
+    with pytest.raises(ValueError):
+        format_fixed_width(df, LAYOUT, overflow="drop")
+
+
+def test_convert_files_by_path(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    (source / "good.dat").write_bytes("a  b    c \n1  é,x  Z \r\n\n".encode())
+    (source / "wide.dat").write_bytes("a  b    c \n1  中    Z \n".encode())
+    (source / "bad.dat").write_bytes(b"a  b    c \n1  \xff    Z \n")
+    layout = Layout(("a", "b", "c"), (3, 5, 2), "utf-8", True, csv_encoding="cp1252")
+    out = tmp_path / "out"
+    rows = convert_fixed_width_files(spark, str(source), layout, str(out)).collect()
+    assert {r.file for r in rows} == {"good.dat"} and sum(r.is_header for r in rows) == 1
+    assert b"".join(_bytes(out / "csv" / "file=good.dat")) == b'a,b,c\r\n1,"\xe9,x",Z\r\n,,\r\n'
+    rejected = {tuple(r) for r in spark.read.parquet(str(out / "rejected")).collect()}
+    assert rejected == {("wide.dat", "unmappable"), ("bad.dat", "undecodable")}
+
+
+def test_anonymize_csv_by_path(spark, tmp_path):
+    # A made-up person.
+    (tmp_path / "p.csv").write_text('first_name,last_name,address,code\nAnn,Lee,"1, Road",007\n,Lee,,8\n')
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    rows, seconds = anonymize_csv_file(spark, str(tmp_path / "p.csv"), str(tmp_path / "out"), executor_memory="1g")
+    assert rows == 2 and seconds > 0 and spark.conf.get(key) == before
+    text = b"".join(_bytes(tmp_path / "out")).decode()
+    digest = {v: hashlib.sha256(v.encode()).hexdigest() for v in ("Ann", "Lee", "1, Road")}
+    assert text == (
+        "first_name,last_name,address,code\r\n"
+        f"{digest['Ann']},{digest['Lee']},{digest['1, Road']},007\r\n,{digest['Lee']},,8\r\n"
+    )
+    with pytest.raises(AnalysisException):
+        anonymize_csv_file(spark, str(tmp_path / "p.csv"), str(tmp_path / "none"), columns=["missing"])
