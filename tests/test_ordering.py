@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from flatspark.operators.ordering import prior_in_group
 
 
@@ -56,3 +58,13 @@ def test_link_components_long_chain(spark, tmp_path):
     got = {r.person_id: (r.component, r.size) for r in privacy.person_link_components(spark, folder).collect()}
     assert got[5000] == (5000, 1)
     assert {got[1000 + i] for i in range(n + 1)} == {(1000, n + 1)}
+
+
+def test_pieces_of_a_wide_frame_stay_consistent(spark):
+    rows = spark.range(500_000).selectExpr(
+        "id % 3 AS g", "id AS t", "hash(id) AS v", "repeat(sha1(string(id)), 3) AS padding"
+    ).repartition(7)
+    found = prior_in_group(rows, ["g"], ["t"], "t", "last")
+    assert found.filter("NOT (prior <=> IF(t < 3, NULL, t - 3))").isEmpty()
+    summed = prior_in_group(rows.withColumn("one", F.lit(1)), ["g"], ["t"], "one", "sum")
+    assert summed.filter("NOT (coalesce(prior, 0) <=> floor(t / 3))").isEmpty()
