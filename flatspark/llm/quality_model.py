@@ -5,6 +5,9 @@ often as they occur, shorter ones by how many different characters precede
 them, and each count is discounted by one of three amounts. Counting, the
 discounts and the joins between the orders are Spark aggregates and joins over
 all trusted text.
+
+A few characters show neither toxic words in good prose nor one word said over
+and over, so both count against a document too.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatspark.llm.toxic_words import toxic_starts, toxicity
 from flatspark.sources.storage import materialize
 
 ORDER = 4  # four 16-bit characters make one 64-bit key
@@ -207,37 +211,61 @@ def add_surprise(docs: DataFrame, model: DataFrame, shard_grams: int = 2_000_000
     return docs.withColumn("surprise", -reduce(add, parts) / F.length("text") / float(np.log(2)))
 
 
-def train_on_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The model of the texts whose ``doc_id`` is in ``trusted``; null ids are in neither."""
-    ids = trusted.select("doc_id").distinct()
-    return materialize(kneser_ney(docs.join(ids.hint("shuffle_hash"), "doc_id", "left_semi")))
+def repeated(text: str) -> Column:
+    """Part of a text's characters that are words which the next one repeats; null for null and empty texts."""
+    rest = F.regexp_replace(text, r"(?<!\S)(\S++)(?=\s++\1(?!\S))", "")
+    return F.when(F.length(text) > 0, (F.length(text) - F.length(rest)) / F.length(text))
+
+
+def trusted(labels: DataFrame) -> DataFrame:
+    """Ids of the documents labelled good and not toxic."""
+    return labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct()
+
+
+def train(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The model of trusted texts and the beginnings of toxic words, by ``doc_id, quality, toxic``; null ids are in neither."""
+    good = docs.join(trusted(labels).hint("shuffle_hash"), "doc_id", "left_semi")
+    return materialize(kneser_ney(good)), toxic_starts(docs, labels)
+
+
+def judge(docs: DataFrame, model: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add ``surprise`` in bits per character, ``toxicity`` and the part ``repeated`` to every document."""
+    return add_surprise(docs, model).withColumns({"toxicity": toxicity(starts), "repeated": repeated("text")})
 
 
-def accepted(scored: DataFrame, trusted: DataFrame, keep: float = 0.998, slack: float = 0.15) -> Column:
-    """Condition on ``lang, surprise`` that a document reads like trusted ones of its language.
+def accepted(
+    scored: DataFrame, known_good: DataFrame, keep: float = 0.998, slack: float = 0.15, least_toxicity: float = 5.0, least_repeated: float = 0.2
+) -> Column:
+    """Condition on ``lang, surprise, toxicity, repeated`` that a document reads like trusted ones of its language.
 
-    A language's limit is the ``keep`` quantile of the surprise of its trusted
-    documents, plus ``slack`` bits. A language without trusted documents, null
-    included, has the limit of all of them; without any, every text is
-    accepted. Null and empty texts say nothing and never are.
+    A language's limits are the ``keep`` quantiles of its trusted documents:
+    that of the surprise plus ``slack`` bits, and those of the others, but
+    ``least_toxicity`` and ``least_repeated`` at least. A language without
+    trusted documents, null included, has the limits of all of them; without
+    any, the surprise has no limit. Null and empty texts say nothing and are
+    never accepted.
     """
-    known = scored.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").where("surprise IS NOT NULL")
-    quantile = F.percentile_approx("surprise", F.lit(keep), F.lit(100_000)).alias("limit")
-    overall = known.agg(quantile).first()["limit"]
-    limit = F.lit(float("inf") if overall is None else overall)
-    for row in known.where("lang IS NOT NULL").groupBy("lang").agg(quantile).collect():
-        limit = F.when(F.col("lang") == row["lang"], F.lit(row["limit"])).otherwise(limit)
-    return F.coalesce(F.col("surprise") <= limit + slack, F.lit(False))
+    known = scored.join(known_good, "doc_id", "left_semi").where("surprise IS NOT NULL")
+    measures = ("surprise", "toxicity", "repeated")
+    quantiles = [F.percentile_approx(c, F.lit(keep), F.lit(100_000)).alias(c) for c in measures]
+    overall = known.agg(*quantiles).first()
+    limits = {c: F.lit(float("inf" if c == "surprise" else "-inf") if overall[c] is None else overall[c]) for c in measures}
+    for row in known.where("lang IS NOT NULL").groupBy("lang").agg(*quantiles).collect():
+        limits = {c: F.when(F.col("lang") == row["lang"], row[c]).otherwise(limit) for c, limit in limits.items()}
+    good = F.col("surprise") <= limits["surprise"] + slack
+    for c, least in (("toxicity", least_toxicity), ("repeated", least_repeated)):
+        good &= F.col(c) <= F.greatest(limits[c], F.lit(least))
+    return F.coalesce(good, F.lit(False))
 
 
-def trusted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1 AND toxic = 0")
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality", "toxic")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bits per character of each document, and whether it reads like text labelled good and not toxic."""
+    """Surprise, toxicity and repetition of each document, and whether it reads like text labelled good and not toxic."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
-    trusted = trusted_labels(spark, data_dir)
-    scored = add_surprise(docs, train_on_trusted(docs, trusted))
-    scored = materialize(scored.select("doc_id", "lang", "surprise"))
-    return scored.withColumn("accepted", accepted(scored, trusted))
+    labels = read_labels(spark, data_dir)
+    scored = judge(docs, *train(docs, labels))
+    scored = materialize(scored.select("doc_id", "lang", "surprise", "toxicity", "repeated"))
+    return scored.withColumn("accepted", accepted(scored, trusted(labels)))
