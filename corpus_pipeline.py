@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatspark.llm import decontamination, jaccard_join, mixing, quality_model, secret_scan
-from flatspark.sources.storage import materialize, run_dir
+from flatspark.sources.storage import materialize, run_dir, stored
 
 OWN = ("doc_id", "text", "lang", "source")
 
@@ -29,13 +29,10 @@ def unpacked(rows: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
 
 
 def keep_trusted_style(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that read unlike text labelled good; empty ones go too."""
-    trusted = quality_model.trusted_labels(spark, sf_dir)
-    model = quality_model.train_on_trusted(docs, trusted)
-    rows = packed(docs)
-    scored = materialize(quality_model.add_surprise(rows, model).select("doc_id", "lang", "surprise"))
-    good = quality_model.accepted(scored, trusted)
-    return unpacked(quality_model.add_surprise(rows, model).where(good), docs)
+    """Drop documents that read unlike text labelled good, toxic and repetitive ones; empty ones go too."""
+    labels = quality_model.read_labels(spark, sf_dir)
+    judged = stored(quality_model.judge(packed(docs), *quality_model.train(docs, labels)), "judged-documents")
+    return unpacked(judged.where(quality_model.accepted(judged, quality_model.trusted(labels))), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
