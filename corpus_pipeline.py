@@ -20,7 +20,7 @@ OWN = ("doc_id", "text", "lang", "source")
 def packed(docs: DataFrame) -> DataFrame:
     """Put columns that no operator reads into one, so that an operator's own columns can't clash with them."""
     rest = [F.col(c) for c in docs.columns if c not in OWN]
-    return docs.select(*[c for c in docs.columns if c in OWN], F.struct(*rest).alias("_rest") if rest else F.lit(None).alias("_rest"))
+    return docs.select(*[c for c in docs.columns if c in OWN], F.struct(*rest).alias("_rest") if rest else F.lit(None).cast("string").alias("_rest"))
 
 
 def unpacked(rows: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
