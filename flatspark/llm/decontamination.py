@@ -78,11 +78,11 @@ class Items:
         out = [{"item_id": key, "distance": 0} for key in self.whole.get(text, ())]
         for n, starts in hits.items():
             key, item, most = self.items[n]
-            best, seen = (0, None) if item in text else (None, -1)
+            best, seen = 0 if item in text else None, None
             for start in sorted(starts) if best is None else ():
-                if seen >= 0 and start - seen <= most:
+                if seen is not None and start - seen <= most:
                     continue  # the window around the last start reaches as far
-                seen = max(start, 0)
+                seen = start
                 near = closest(item, text[max(0, start - most) : start + len(item) + 3 * most], most)
                 best = near if best is None else best if near is None else min(best, near)
             if best is not None:
