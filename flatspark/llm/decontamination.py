@@ -3,11 +3,12 @@
 An item that may differ in ``k`` characters is cut into ``k + 1`` pieces: at
 least one piece stands unchanged in any match. One automaton finds the pieces
 of all items in a text, and a bit-parallel edit distance verifies the
-surroundings of each hit.
+surroundings of each hit. Short items must also begin and end where words do.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
@@ -19,15 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 
+# Characters of scripts that put no spaces between words; each counts as a word.
+_SINGLE = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_LETTER = re.compile(rf"[^\W{_SINGLE}]")
+_WORD = re.compile(rf"[{_SINGLE}]|[^\W{_SINGLE}]+")
+
+
 def normalised(text: str | None) -> str:
     """Lower case, with every run of white space as one space."""
     return " ".join((text or "").lower().split())
 
 
-def closest(pattern: str, text: str, most: int) -> int | None:
-    """Smallest edit distance between ``pattern`` and any part of ``text``, or None above ``most``.
+def distances(pattern: str, text: str, from_start: bool = False) -> Iterator[int]:
+    """Smallest edit distance between ``pattern`` and a part of ``text``, for each character that the part may end with.
 
-    Bit ``i`` of the vectors says whether the distance rises or falls from row
+    With ``from_start``, the part is all of the text up to there. Bit ``i`` of the vectors says whether the distance rises or falls from row
     ``i`` to ``i + 1`` of the current column (Myers' algorithm).
     """
     where: dict[str, int] = defaultdict(int)
@@ -35,17 +42,38 @@ def closest(pattern: str, text: str, most: int) -> int | None:
         where[c] |= 1 << i
     full, last = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
     rises, falls, score = full, 0, len(pattern)
-    best = score
     for c in text:
         same = where.get(c, 0)
         level = (((same & rises) + rises) ^ rises) | same | falls
         up = falls | (full & ~(level | rises))
         down = rises & level
         score += bool(up & last) - bool(down & last)
-        best = min(best, score)
-        up, down = (up << 1) & full, (down << 1) & full
+        yield score
+        up, down = (up << 1 | from_start) & full, (down << 1) & full
         rises = down | (full & ~((same | falls) | up))
         falls = up & (same | falls)
+
+
+def closest(pattern: str, text: str, most: int) -> int | None:
+    """Smallest edit distance between ``pattern`` and any part of ``text``, or None above ``most``."""
+    best = min(distances(pattern, text), default=len(pattern))
+    return best if best <= most else None
+
+
+def between_words(text: str, at: int) -> bool:
+    """Whether no word goes on from the character before ``at`` to the one there."""
+    return not (0 < at < len(text) and _LETTER.match(text[at - 1]) and _LETTER.match(text[at]))
+
+
+def closest_words(pattern: str, text: str, starts: Iterable[int], most: int) -> int | None:
+    """As ``closest``, for parts that begin within ``most`` of one of the ``starts`` and cut no word."""
+    best = most + 1
+    for first in sorted({s + shift for s in starts for shift in range(-most, most + 1)}):
+        if best and 0 <= first < len(text) and between_words(text, first):
+            part = text[first : first + len(pattern) + most]
+            for end, distance in enumerate(distances(pattern, part, from_start=True), first + 1):
+                if distance < best and between_words(text, end):
+                    best = distance
     return best if best <= most else None
 
 
@@ -54,10 +82,10 @@ class Items:
 
     def __init__(self, items: Iterable[tuple[object, str]], error_rate: float, least_chars: int) -> None:
         self.items = [(key, text, int(len(text) * error_rate)) for key, text in items]
-        self.whole = defaultdict(list)
+        self.least_chars, self.whole = least_chars, defaultdict(list)
         pieces = defaultdict(list)
         for n, (key, text, most) in enumerate(self.items):
-            if len(text) < least_chars:
+            if len(text) < least_chars and len(_WORD.findall(text)) < 2:
                 self.whole[text].append(key)
                 continue
             cuts = [len(text) * i // (most + 1) for i in range(most + 2)]
@@ -78,6 +106,10 @@ class Items:
         out = [{"item_id": key, "distance": 0} for key in self.whole.get(text, ())]
         for n, starts in hits.items():
             key, item, most = self.items[n]
+            if len(item) < self.least_chars:
+                if (near := closest_words(item, text, starts, most)) is not None:
+                    out.append({"item_id": key, "distance": near})
+                continue
             best, seen = 0 if item in text else None, None
             for start in sorted(starts) if best is None else ():
                 if seen is not None and start - seen <= most:
@@ -120,8 +152,9 @@ def match_items(
 
     Texts are compared in lower case with white space collapsed. An item
     matches within ``error_rate`` edits per character anywhere in the text; one
-    shorter than ``least_chars`` only matches a document that says nothing
-    else. Null and empty items match nothing, null texts hold nothing, repeated
+    shorter than ``least_chars`` only where it cuts no word. A single word says
+    too little to be a quotation, so it only matches a document that says
+    nothing else. Null and empty items match nothing, null texts hold nothing, repeated
     items are each reported.
 
     Items reach the executors in blocks of ``block_chars``, so a task's memory
