@@ -71,11 +71,12 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
     copied = large.groupBy("digest").agg(F.max("page_id").alias("held_by"), F.min("page_id").alias("least"))
     copied = copied.where("held_by != least").select("digest", "held_by")
     revisits = f"{run_dir(spark, 'warc-revisits')}"
+    # An id may repeat with another payload, which isn't a revisit then.
     large.select("page_id", "digest").join(copied, "digest").where("page_id != held_by").select(
-        "page_id", "held_by"
+        "page_id", "digest", "held_by"
     ).distinct().write.parquet(revisits)
     # Read back, its size is known: Spark sends a small table to all tasks and the pages aren't shuffled.
-    rows = rows.join(spark.read.parquet(revisits), "page_id", "left")
+    rows = rows.join(spark.read.parquet(revisits), ["page_id", "digest"], "left")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit("\r\n\r\n"))
     refers = F.concat(F.lit(f"WARC-Profile: {_PROFILE}\r\nWARC-Refers-To: "), _urn(F.col("held_by")), F.lit("\r\n"))
     record = F.when(F.col("held_by").isNull(), _record("response", F.concat(http, "html"))).otherwise(_record("revisit", http, refers))

@@ -168,6 +168,18 @@ def test_archives_round_trip(spark, tmp_path):
         assert record.startswith(b"WARC/1.1\r\n") and entry["record_id"].encode() in record
 
 
+def test_repeated_ids_keep_each_payload(spark, tmp_path):
+    # Ids 1 and 2 repeat with other html; some of it is a copy of page 9 or 8.
+    pages = [(1, "u", "copy"), (1, "u", "own"), (9, "u", "copy"), (2, "u", "copy"), (2, "u", "other"), (8, "u", "other")]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    warc_archives.write_archives(pages, f"{tmp_path}/a", "2026-01-01T00:00:00Z")
+    got = [(r["page_id"], r["record_type"], r["refers_to"], bytes(r["payload"])) for r in warc_archives.read_archives(spark, f"{tmp_path}/a").collect()]
+    assert sorted(got, key=str) == sorted([
+        (1, "revisit", 9, b""), (1, "response", None, b"own"), (9, "response", None, b"copy"),
+        (2, "revisit", 9, b""), (2, "revisit", 8, b""), (8, "response", None, b"other"),
+    ], key=str)
+
+
 def test_members_of_large_records_end_in_zero():
     record = bytes(2**24 + 5)
     data = warc_archives.member(record)
