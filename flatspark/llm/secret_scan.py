@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ _PAIR = re.compile(
     re.ASCII,
 )
 _TERM = re.compile(r""""(?P<a>[^"\n]*)"|'(?P<b>[^'\n]*)'|(?P<c>[^\s"'+]+)""")
+_PATH = re.compile(r"://|\.\.\.")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 # How strongly each word of a name says that its value is a credential.
 NAME_WEIGHTS = {
@@ -40,31 +42,79 @@ NAME_WEIGHTS = {
 }
 
 
-def literal_score(name: str, literal: str) -> float:
+class Literal:
+    """A literal joined from spans of the text and from earlier literals.
+
+    Earlier ones are referred to, not copied, and characters are only counted,
+    so a name that is joined to itself over and over stays small.
+    """
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[int, int] | Literal] = []
+        self.counts: dict[str, float] = {}
+        self.size = 0.0
+        self.head = self.tail = ""  # two characters at most
+        self.path = self.reported = False
+
+    def add_text(self, start: int, text: str) -> None:
+        self.parts.append((start, start + len(text)))
+        self._join(Counter(text), len(text), text[:2], text[-2:], bool(_PATH.search(text)))
+
+    def add(self, other: Literal) -> None:
+        self.parts.append(other)
+        self._join(other.counts, other.size, other.head, other.tail, other.path)
+
+    def _join(self, counts: dict[str, float], size: float, head: str, tail: str, path: bool) -> None:
+        self.path |= path or bool(_PATH.search(self.tail + head))
+        self.head, self.tail = (self.head + head)[:2], (self.tail + tail)[-2:]
+        for c, n in counts.items():
+            self.counts[c] = self.counts.get(c, 0.0) + n
+        self.size += size
+        if self.size > 1e200:  # only the shares matter, and they must stay finite
+            self.counts = {c: max(n / 1e200, 1.0) for c, n in self.counts.items()}
+            self.size = sum(self.counts.values())
+
+    def new_spans(self) -> Iterator[tuple[int, int]]:
+        """Spans of all parts that no call has given yet."""
+        waiting = [self]
+        while waiting:
+            part = waiting.pop()
+            if isinstance(part, tuple):
+                yield part
+            elif not part.reported:
+                part.reported = True
+                waiting += part.parts
+
+
+def literal_score(name: str, literal: Literal) -> float:
     """Points for a sensitive name times the literal's bits per character; 0 for words, paths and placeholders."""
     points = sum(NAME_WEIGHTS.get(w.lower(), 0) for w in _NAME_WORD.findall(name))
-    kinds = sum(bool(re.search(p, literal, re.ASCII)) for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w]"))
-    if points < 2 or len(literal) < 8 or kinds < 2 or re.search(r"[\s<>{}$]|://|\.\.\.", literal):
+    if points < 2 or literal.size < 8 or literal.path:
+        return 0.0
+    used = "".join(literal.counts)
+    kinds = sum(bool(re.search(p, used, re.ASCII)) for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w]"))
+    if kinds < 2 or re.search(r"[\s<>{}$]", used):
         return 0.0
-    shares = [n / len(literal) for n in Counter(literal).values()]
+    shares = [n / literal.size for n in literal.counts.values()]
     return points * -sum(p * math.log2(p) for p in shares)
 
 
 def assigned_literals(lines: list[tuple[int, str]], least: float) -> set[tuple[int, int]]:
     """Spans of the literals that reach ``least`` points under any name that they are given."""
-    known: dict[str, list[tuple[int, int, str]]] = {}
+    known: dict[str, Literal] = {}
     found = set()
     for start, line in lines:
         for pair in _PAIR.finditer(line):
-            pieces: list[tuple[int, int, str]] = []
+            literal = Literal()
             for term in _TERM.finditer(pair["value"]):
                 group = term.lastgroup
-                at = start + pair.start("value") + term.start(group)
-                named = known.get(term[group]) if group == "c" else None
-                pieces += named or [(at, at + len(term[group]), term[group])]
-            known[pair["name"]] = pieces[:64]
-            if literal_score(pair["name"], "".join(p[2] for p in pieces)) >= least:
-                found.update((a, b) for a, b, _ in pieces if b > a)
+                if group == "c" and term[group] in known:
+                    literal.add(known[term[group]])
+                else:
+                    literal.add_text(start + pair.start("value") + term.start(group), term[group])
+            known[pair["name"]] = literal
+            if literal_score(pair["name"], literal) >= least:
+                found.update((a, b) for a, b in literal.new_spans() if b > a)
     return found
 
 
