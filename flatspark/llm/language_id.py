@@ -140,20 +140,22 @@ def _counts(text: pa.Array) -> pa.Array:
 
 
 def learn_languages(labelled: DataFrame, docs_per_language: int = 600, seed: int = 1) -> Model:
-    """Train on ``text, lang``: about ``docs_per_language`` documents of every language, chosen by a hash of the text.
+    """Train on ``text, lang``: about ``docs_per_language`` different texts of every language, chosen by a hash of the text.
 
-    This bounded sample is all that reaches the Spark driver, as subword counts
+    Copies of a text count once. This bounded sample is all that reaches the Spark driver, as subword counts
     of the whole texts. Rows without text, letters or label are left out;
     without any labelled text the model predicts ``und``.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    share = {r["lang"]: docs_per_language / r["count"] for r in rows.groupBy("lang").count().collect()}
+    key = F.xxhash64(F.lit(seed), "text")
+    texts = rows.groupBy("lang").agg(F.count_distinct(key).alias("n"))
+    share = {r["lang"]: docs_per_language / r["n"] for r in texts.collect()}
     if not share:
         return train([], seed=seed)
     shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
-    chance = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chance = F.pmod(key, F.lit(1 << 30)) / F.lit(float(1 << 30))
     counts = F.arrow_udf(_counts, "rows array<int>, counts array<int>")("text")
-    sample = rows.where(chance < shares[F.col("lang")]).select("lang", counts.alias("c")).toArrow()
+    sample = rows.where(chance < shares[F.col("lang")]).distinct().select("lang", counts.alias("c")).toArrow()
     c = sample["c"].combine_chunks()
     texts = zip(c.field("rows"), c.field("counts"), sample["lang"].to_pylist())
     examples = [(r.values.to_numpy(), n.values.to_numpy(), lang) for r, n, lang in texts if len(r)]
