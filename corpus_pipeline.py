@@ -31,8 +31,9 @@ def unpacked(rows: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
 def keep_trusted_style(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read unlike text labelled good, toxic and repetitive ones; empty ones go too."""
     labels = quality_model.read_labels(spark, sf_dir)
-    judged = stored(quality_model.judge(packed(docs), *quality_model.train(docs, labels)), "judged-documents")
-    return unpacked(judged.where(quality_model.accepted(judged, quality_model.trusted(labels))), docs)
+    model, starts, as_new = quality_model.train(docs, labels)
+    judged = stored(quality_model.judge(packed(docs), model, starts), "judged-documents")
+    return unpacked(judged.where(quality_model.accepted(judged, quality_model.trusted(labels), as_new)), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
