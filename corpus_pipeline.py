@@ -31,9 +31,8 @@ def unpacked(rows: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
 def keep_trusted_style(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read unlike text labelled good, toxic and repetitive ones; empty ones go too."""
     labels = quality_model.read_labels(spark, sf_dir)
-    model, starts, as_new = quality_model.train(docs, labels)
-    judged = stored(quality_model.judge(packed(docs), model, starts), "judged-documents")
-    return unpacked(judged.where(quality_model.accepted(judged, quality_model.trusted(labels), as_new)), docs)
+    judged = stored(quality_model.judge(packed(docs), *quality_model.train(docs, labels)), "judged-documents")
+    return unpacked(judged.where(quality_model.accepted(judged, quality_model.trusted(labels))), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +64,8 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each copy of a document that the mix takes, numbered by ``copy``."""
+    """One row for each copy of a document that the mix takes, numbered by ``copy``; a column of that name is replaced."""
+    docs = docs.drop("copy")
     mixed = mixing.mix_sources(packed(docs)).where("copies > 0")
     return unpacked(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))), docs, "copy")
 

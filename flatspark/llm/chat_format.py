@@ -74,12 +74,26 @@ class PartVisitor:
         return max(1, (part.get("pages") or 0) * self.costs.document_tokens_per_page)
 
 
+def joined_texts(parts: list[dict | None]) -> list[dict]:
+    """The parts with neighbouring texts made one, so that no control string can hide across their border."""
+    out: list[dict] = []
+    for part in parts:
+        part = part or {}
+        if (part.get("type") or "text") != "text":
+            out.append(part)
+        elif out and out[-1].get("type") == "text":
+            out[-1]["text"] += part.get("text") or ""
+        else:
+            out.append({"type": "text", "text": part.get("text") or ""})
+    return out
+
+
 def format_turns(turns: list[dict], costs: TokenCosts, learned: str) -> dict:
     visitor, out, loss, size = PartVisitor(costs), [], [], 0
     for n, turn in enumerate(turns):
         parts = turn.get("parts") or [{"type": "text", "text": turn["text"]}]
         head = f"{TURN}{escape(turn['role'] or '')}{TEXT}"
-        body = "".join(visitor.visit(p, n) for p in parts)
+        body = "".join(visitor.visit(p, n) for p in joined_texts(parts))
         if turn["role"] == learned:
             loss.append({"start": size + len(head), "end": size + len(head) + len(body)})
         out += [head, body, END]
@@ -105,7 +119,8 @@ def format_conversations(turns: DataFrame, costs: TokenCosts = TokenCosts(), lea
 
     ``turns`` has ``conv_id, turn, role, text`` and may have ``parts``, an array
     of ``type, text, uri, width, height, seconds, pages`` that replaces the text
-    where it isn't empty. Turns stand in order of ``turn``, null first; equal
+    where it isn't empty; a part of another type than text, image, audio or
+    document fails the job. Turns stand in order of ``turn``, null first; equal
     numbers by role and text, and rows that repeat stay. Null roles and texts
     are empty; null ids form one conversation. ``loss`` holds the code point
     spans of the contents of ``learned_role``. Other columns are ignored.

@@ -12,7 +12,6 @@ and over, so both count against a document too.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import add
@@ -24,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatspark.llm.toxic_words import toxic_starts, toxicity
-from flatspark.sources.storage import materialize, stored
+from flatspark.sources.storage import materialize
 
 ORDER = 4  # four 16-bit characters make one 64-bit key
-FOLDS = 5  # parts of the trusted documents that are each scored by a model of the others
+HELD_OUT = 4  # one in so many trusted documents isn't counted and shows how new text of its language reads
 U64 = np.uint64
 
 
@@ -51,81 +50,39 @@ def windows(text: str, size: int = 1 << 19) -> Iterator[np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the n-grams of a whole partition by fold, so that each is shuffled once."""
-    known = defaultdict(lambda: (np.zeros(0, U64), np.zeros(0, np.int64)))
-    waiting, size = defaultdict(list), 0
+    """Counts of the n-grams of a whole partition, so that each is shuffled once."""
+    known, counts, waiting, size = np.zeros(0, U64), np.zeros(0, np.int64), [], 0
 
     def merge() -> None:
-        for fold, keys in waiting.items():
-            new, times = np.unique(np.concatenate(keys), return_counts=True)
-            old, counts = known[fold]
-            merged, where = np.unique(np.concatenate((old, new)), return_inverse=True)
-            known[fold] = merged, np.bincount(where, np.concatenate((counts, times)), len(merged)).astype(np.int64)
-        waiting.clear()
+        nonlocal known, counts
+        if waiting:
+            new, times = np.unique(np.concatenate(waiting), return_counts=True)
+            known, where = np.unique(np.concatenate((known, new)), return_inverse=True)
+            counts = np.bincount(where, np.concatenate((counts, times)), len(known)).astype(np.int64)
+            waiting.clear()
 
     for batch in batches:
-        for text, fold in zip(batch.column("text").to_pylist(), batch.column("fold").to_pylist()):
-            for keys in windows(text):
-                waiting[fold].append(keys)
+        for text in batch.column("text"):
+            for keys in windows(text.as_py()):
+                waiting.append(keys)
                 size += len(keys)
                 if size > 2_000_000:
                     merge()
                     size = 0
     merge()
-    for fold, (keys, counts) in known.items():
-        text = keys.tobytes().decode("utf-16-le", "replace")
-        grams = [text[i : i + ORDER] for i in range(0, len(text), ORDER)]
-        folds = pa.array(np.full(len(grams), fold, np.int32))
-        yield pa.RecordBatch.from_arrays([folds, pa.array(grams, pa.string()), pa.array(counts)], ["fold", "gram", "n"])
-
-
-def _discounts(level: DataFrame) -> Column:
-    """The amount taken from a count of one, two or more, by how many n-grams of its model have small counts."""
-    small = level.groupBy("left_out").agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).collect()
-    small = {left_out: c for left_out, *c in small}
-    amounts = []
-    for left_out in range(FOLDS + 1):
-        c = small.get(left_out, [0] * 4)
-        share = c[0] / (c[0] + 2 * c[1]) if c[0] else 0.5
-        # Very small texts may lack a count; the discount then stays within what its count allows.
-        amount = lambda i: i - (i + 1) * share * c[i] / c[i - 1] if c[i - 1] else i * 0.5
-        amounts.append(F.array(*[F.lit(float(min(max(amount(i), 0.1), i - 0.1))) for i in (1, 2, 3)]))
-    return F.array(*amounts)[F.col("left_out")][F.least("n", F.lit(3)).cast("int") - 1]
-
-
-def fold_models(texts: DataFrame) -> DataFrame:
-    """Models of ``text`` as ``kneser_ney`` makes them, one without each ``fold`` (0 to ``FOLDS`` - 1).
-
-    ``left_out`` is the fold that a row's model wasn't counted on; ``FOLDS``
-    marks the model of all texts.
-    """
-    counted = texts.where(F.length("text") > 0).select("text", "fold").mapInArrow(_count_grams, "fold int, gram string, n long")
-    counted = counted.groupBy("fold", "gram").agg(F.sum("n").alias("n"))
-    counted = counted.select("gram", "n", F.explode(F.expr(f"filter(sequence(0, {FOLDS}), i -> i != fold)")).alias("left_out"))
-    levels = {ORDER: materialize(counted.groupBy("left_out", "gram").agg(F.sum("n").alias("n")))}
-    for k in range(ORDER - 1, 0, -1):
-        levels[k] = levels[k + 1].groupBy("left_out", F.substring("gram", 2, k).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    sizes = levels[1].groupBy("left_out").agg(F.count(F.lit(1)).alias("n"))
-    every = texts.sparkSession.range(FOLDS + 1).select(F.col("id").cast("int").alias("left_out"))
-    unseen = -F.log(F.coalesce("n", F.lit(0)) + 1.0)
-    below = materialize(every.join(sizes, "left_out", "left").select("left_out", F.lit("").alias("gram"), unseen.alias("log_p")))
-    known, contexts = [below], []
-    for k in range(1, ORDER + 1):
-        level = levels[k].withColumns({"context": F.substring("gram", 1, k - 1), "cut": _discounts(levels[k])})
-        totals = level.groupBy("left_out", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("share"))
-        shorter = below.select("left_out", F.col("gram").alias("shorter"), F.exp("log_p").alias("lower"))
-        level = level.join(totals, ["left_out", "context"]).withColumn("shorter", F.substring("gram", 2, k - 1))
-        level = level.join(shorter, ["left_out", "shorter"])
-        p = (F.col("n") - F.col("cut")) / F.col("total") + F.col("share") * F.col("lower")
-        below = materialize(level.select("left_out", "gram", F.log(p).alias("log_p")))
-        known.append(below)
-        contexts.append(totals.select("left_out", F.col("context").alias("gram"), F.log("share").alias("backoff")))
-    return reduce(DataFrame.union, known).join(reduce(DataFrame.union, contexts), ["left_out", "gram"], "full")
+    text = known.tobytes().decode("utf-16-le", "replace")
+    grams = [text[i : i + ORDER] for i in range(0, len(text), ORDER)]
+    yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(counts)], ["gram", "n"])
 
 
-def without(models: DataFrame, fold: int) -> DataFrame:
-    """The model that wasn't counted on ``fold``."""
-    return models.where(F.col("left_out") == fold).drop("left_out")
+def _discount(level: DataFrame) -> Column:
+    """The amount taken from a count of one, two or more, by how many n-grams have small counts."""
+    c = level.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first()
+    share = c[0] / (c[0] + 2 * c[1]) if c[0] else 0.5
+    # Very small texts may lack a count; the discount then stays within what its count allows.
+    amount = lambda i: i - (i + 1) * share * c[i] / c[i - 1] if c[i - 1] else i * 0.5
+    amounts = F.array(*[F.lit(float(min(max(amount(i), 0.1), i - 0.1))) for i in (1, 2, 3)])
+    return amounts[F.least("n", F.lit(3)).cast("int") - 1]
 
 
 def kneser_ney(texts: DataFrame) -> DataFrame:
@@ -137,7 +94,23 @@ def kneser_ney(texts: DataFrame) -> DataFrame:
     a text only have a ``backoff``. The row of the empty n-gram has the
     probability of a character never seen.
     """
-    return without(fold_models(texts.select("text", F.lit(0).alias("fold"))), FOLDS)
+    counted = texts.where(F.length("text") > 0).select("text").mapInArrow(_count_grams, "gram string, n long")
+    levels = {ORDER: materialize(counted.groupBy("gram").agg(F.sum("n").alias("n")))}
+    for k in range(ORDER - 1, 0, -1):
+        levels[k] = levels[k + 1].groupBy(F.substring("gram", 2, k).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+    unseen = -F.log(F.count(F.lit(1)) + 1.0)
+    below = materialize(levels[1].agg(unseen.alias("log_p")).select(F.lit("").alias("gram"), "log_p"))
+    known, contexts = [below], []
+    for k in range(1, ORDER + 1):
+        level = levels[k].withColumns({"context": F.substring("gram", 1, k - 1), "cut": _discount(levels[k])})
+        totals = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("share"))
+        shorter = below.select(F.col("gram").alias("shorter"), F.exp("log_p").alias("lower"))
+        level = level.join(totals, "context").withColumn("shorter", F.substring("gram", 2, k - 1)).join(shorter, "shorter")
+        p = (F.col("n") - F.col("cut")) / F.col("total") + F.col("share") * F.col("lower")
+        below = materialize(level.select("gram", F.log(p).alias("log_p")))
+        known.append(below)
+        contexts.append(totals.select(F.col("context").alias("gram"), F.log("share").alias("backoff")))
+    return reduce(DataFrame.union, known).join(reduce(DataFrame.union, contexts), "gram", "full")
 
 
 class Table:
@@ -257,21 +230,18 @@ def trusted(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct()
 
 
-def train(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The model of trusted texts, the beginnings of toxic words, and ``lang, surprise`` of trusted documents as new ones.
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a trusted document is kept out of the count."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(HELD_OUT)) == 0
+
+
+def train(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The model of trusted texts and the beginnings of toxic words.
 
-    ``labels`` has ``doc_id, quality, toxic``; null ids are in none of the
-    three. A text surprises a model less that was counted on it, so each trusted
-    document is scored by the model without its fold.
+    ``labels`` has ``doc_id, quality, toxic``; null ids are in neither.
     """
-    good = docs.join(trusted(labels).hint("shuffle_hash"), "doc_id", "left_semi")
-    fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int").alias("fold")
-    good = stored(good.select("text", "lang", fold), "trusted-documents")  # read twice, and the join moves every text
-    models = materialize(fold_models(good))
-    parts = [surprise(F.when(F.col("fold") == i, F.col("text")), without(models, i)) for i in range(FOLDS)]
-    # It is 0 only under a model of no text, when all trusted documents are in one fold.
-    as_new = materialize(good.select("lang", F.coalesce(*parts).alias("surprise")).where("surprise > 0"))
-    return without(models, FOLDS), toxic_starts(docs, labels), as_new
+    good = docs.join(trusted(labels).where(~held_out()), "doc_id", "left_semi")
+    return materialize(kneser_ney(good)), toxic_starts(docs, labels)
 
 
 def judge(docs: DataFrame, model: DataFrame, starts: DataFrame) -> DataFrame:
@@ -280,32 +250,39 @@ def judge(docs: DataFrame, model: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def accepted(
-    scored: DataFrame, known_good: DataFrame, as_new: DataFrame, keep: float = 0.998, slack: float = 0.15, least_toxicity: float = 5.0, least_repeated: float = 0.2
+    scored: DataFrame, known_good: DataFrame, keep: float = 0.998, slack: float = 0.15, least_toxicity: float = 5.0, least_repeated: float = 0.2
 ) -> Column:
     """Condition on ``lang, surprise, toxicity, repeated`` that a document reads like trusted ones of its language.
 
-    A language's limits are the ``keep`` quantiles of its trusted documents:
-    that of the surprise in ``as_new`` plus ``slack`` bits, and those of the
-    others, but ``least_toxicity`` and ``least_repeated`` at least. Too few
-    documents to show such a quantile can only raise the surprise limit of all
-    languages together. A language without trusted documents, null included, has
-    the limits of all of them; without any, the surprise has no limit. Null and
-    empty texts say nothing and are never accepted.
+    A text surprises a model less that was counted on it, so the limit of the
+    surprise comes from trusted documents that were held out: the median of the
+    language, plus what ``keep`` of all of them exceed their language's median
+    by at most, plus ``slack`` bits. So a language with few documents borrows
+    the spread of the others. The other limits are the ``keep`` quantiles of a
+    language's trusted documents, but ``least_toxicity`` and ``least_repeated``
+    at least. A language without such documents, null included, has the limits
+    of all of them; without any, the surprise has no limit. Null and empty texts
+    say nothing and are never accepted.
     """
     known = scored.join(known_good, "doc_id", "left_semi").where("surprise IS NOT NULL")
-    quantile = lambda c: F.percentile_approx(c, F.lit(keep), F.lit(100_000)).alias(c)
-    limits = {}
-    for rows, measures in ((as_new, ["surprise"]), (known, ["toxicity", "repeated"])):
-        quantiles = [quantile(c) for c in measures]
-        overall = rows.agg(*quantiles).first()
-        limits |= {c: F.lit(float("inf" if c == "surprise" else "-inf") if overall[c] is None else overall[c]) for c in measures}
-        for row in rows.where("lang IS NOT NULL").groupBy("lang").agg(*quantiles, F.count(F.lit(1)).alias("n")).collect():
-            for c in measures:
-                few = c == "surprise" and row["n"] * (1 - keep) < 1
-                limits[c] = F.when(F.col("lang") == row["lang"], max(row[c], overall[c]) if few else row[c]).otherwise(limits[c])
-    good = F.col("surprise") <= limits["surprise"] + slack
+    new = known.where(held_out())
+    quantile = lambda c, share: F.percentile_approx(c, F.lit(share), F.lit(100_000))
+    measures = [quantile(c, keep).alias(c) for c in ("toxicity", "repeated")]
+    highest = new.agg(quantile("surprise", keep)).first()[0]
+    surprise = F.lit(float("inf") if highest is None else highest)
+    medians = {r[0]: r[1] for r in new.where("lang IS NOT NULL").groupBy("lang").agg(quantile("surprise", 0.5)).collect()}
+    if medians:
+        median = reduce(lambda rest, m: F.when(F.col("lang") == m[0], m[1]).otherwise(rest), medians.items(), F.lit(None).cast("double"))
+        spread = new.select((F.col("surprise") - median).alias("above")).agg(quantile("above", keep)).first()[0]
+        surprise = F.coalesce(median + spread, surprise)
+    good = F.col("surprise") <= surprise + slack
+    overall = known.agg(*measures).first()
+    by_lang = known.where("lang IS NOT NULL").groupBy("lang").agg(*measures).collect()
     for c, least in (("toxicity", least_toxicity), ("repeated", least_repeated)):
-        good &= F.col(c) <= F.greatest(limits[c], F.lit(least))
+        limit = F.lit(float("-inf") if overall[c] is None else overall[c])
+        for row in by_lang:
+            limit = F.when(F.col("lang") == row["lang"], row[c]).otherwise(limit)
+        good &= F.col(c) <= F.greatest(limit, F.lit(least))
     return F.coalesce(good, F.lit(False))
 
 
@@ -317,7 +294,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surprise, toxicity and repetition of each document, and whether it reads like text labelled good and not toxic."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
     labels = read_labels(spark, data_dir)
-    model, starts, as_new = train(docs, labels)
-    scored = judge(docs, model, starts)
+    scored = judge(docs, *train(docs, labels))
     scored = materialize(scored.select("doc_id", "lang", "surprise", "toxicity", "repeated"))
-    return scored.withColumn("accepted", accepted(scored, trusted(labels), as_new))
+    return scored.withColumn("accepted", accepted(scored, trusted(labels)))

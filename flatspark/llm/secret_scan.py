@@ -27,9 +27,10 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _OPERATOR = re.compile("[:=]")
+# A run of name characters that nothing is assigned to is passed over whole, not tried again from each letter.
 _PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]*(?:\[["']?[\w-]+["']?\])?)["']?[ \t]*(?::=|=>|[:=])[ \t]*(?P<value>"""
-    r"""(?:"[^"\n]*"|'[^'\n]*'|[^\s"',;+()]+)(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[^\s"',;+()]+))*)""",
+    r"""[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+(?:\[["']?[\w-]+["']?\])?)["']?[ \t]*(?::=|=>|[:=])[ \t]*(?P<value>"""
+    r"""(?:"[^"\n]*"|'[^'\n]*'|[^\s"',;+()]+)(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[^\s"',;+()]+))*)|[\w.-]++""",
     re.ASCII,
 )
 _TERM = re.compile(r""""(?P<a>[^"\n]*)"|'(?P<b>[^'\n]*)'|(?P<c>[^\s"'+]+)""")
@@ -105,6 +106,8 @@ def assigned_literals(lines: list[tuple[int, str]], least: float) -> set[tuple[i
     found = set()
     for start, line in lines:
         for pair in _PAIR.finditer(line):
+            if not pair["name"]:
+                continue
             literal = Literal()
             for term in _TERM.finditer(pair["value"]):
                 group = term.lastgroup
