@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatspark.functions.csv import csv_record
 from flatspark.operators.fixed_width import fixed_width_files, unique_lines
 from flatspark.operators.layouts import layout_catalog
 from flatspark.plans.fixed_width_jobs import plan_conversion
@@ -20,8 +21,8 @@ from flatspark.plans.people_jobs import plan_people
 from flatspark.sources.storage import materialize
 from flatspark.sources.tables import Landing
 
-# Type names in the order the CSV reader's inference tries them, narrowest first.
-INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean", "string")
+# Candidate types in the order the CSV reader's inference tries them, narrowest first.
+INFERRED_TYPES = ("int", "bigint", "decimal", "double", "date", "timestamp", "boolean", "string")
 
 
 def _type_checks(v: Column) -> dict[str, Column]:
@@ -29,6 +30,7 @@ def _type_checks(v: Column) -> dict[str, Column]:
     return {
         "int": integral & v.try_cast("int").isNotNull(),
         "bigint": integral & v.try_cast("bigint").isNotNull(),
+        "decimal": integral & v.try_cast("decimal(38,0)").isNotNull(),
         "double": v.try_cast("double").isNotNull(),
         "date": v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(v, "yyyy-MM-dd").isNotNull(),
         "timestamp": v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
@@ -37,30 +39,53 @@ def _type_checks(v: Column) -> dict[str, Column]:
     }
 
 
+def infer_types(cells: DataFrame) -> DataFrame:
+    """The type that the CSV reader's inference gives each column: ``column_name, inferred_type, values, <type>_values``.
+
+    ``cells`` has ``column_name`` and ``v``, the value as text; nulls say
+    nothing. Inference merges the types of single values, so values that differ
+    in no way that it looks at are grouped, one of each group is kept, and the
+    reader itself infers from these few: by what they parse as, their shape
+    with all digits alike, and the digits of whole numbers.
+    """
+    v = F.col("v")
+    checks = _type_checks(v)
+    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(v, "[0-9]+", "9"), r"\p{L}+", "a"), r"[^9a.,:+\- T]+", "?")
+    # Text that no candidate accepts is all one group, and so are numbers with a fraction.
+    number = v.rlike(r"^[+-]?[0-9][0-9,]*([eE][+-]?[0-9]+)?$")
+    plain = F.when(number, F.concat(F.lit("n"), F.length(F.regexp_replace(v, "[^0-9]", "")).cast("string"))).when(
+        checks["double"], F.lit("d")
+    ).when(checks["date"] | checks["timestamp"] | checks["boolean"] | v.rlike("^[0-9].*[0-9Z]$"), F.left(shape, F.lit(40))).otherwise(F.lit("text"))
+    names = [f"{t}_values" for t in checks]
+    grouped = cells.where(v.isNotNull()).groupBy("column_name", plain.alias("plain"), *[c.alias(t) for t, c in checks.items()]).agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("one")
+    )
+    grouped = materialize(grouped)
+    few = {r["column_name"]: r["ones"] for r in grouped.groupBy("column_name").agg(F.collect_set("one").alias("ones")).collect()}
+    spark = cells.sparkSession
+    inferred = {}
+    for column, ones in few.items():
+        quoted = spark.createDataFrame([(x,) for x in ones], "one string").select(csv_record(F.col("one"), F.lit("")))
+        reader = spark.read.options(inferSchema=True, escape='"', multiLine=True)
+        inferred[column] = reader.csv(quoted.rdd.map(lambda r: r[0])).schema[0].dataType.simpleString()
+    types = spark.createDataFrame(list(inferred.items()), "column_name string, inferred_type string")
+    counts = grouped.groupBy("column_name").agg(
+        F.sum("n").alias("values"), *[F.coalesce(F.sum(F.when(F.col(t), F.col("n"))), F.lit(0)).alias(name) for t, name in zip(checks, names)]
+    )
+    return counts.join(types, "column_name").select("column_name", "inferred_type", "values", *names)
+
+
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type the CSV reader's schema inference would give each people CSV column.
 
-    A column takes the narrowest type that every non-empty value parses as
-    (int, bigint, double, date, timestamp, boolean), else string. Also
-    reported: values seen, and how many fit each candidate type, which shows
-    why a column fell back to a wider type (for example an 'n/a' balance).
-    A hashed column must come out as string: the hash of an inferred number
-    would not be the hash of the text delivered.
+    Also reported: values seen, and how many fit each candidate type, which
+    shows why a column fell back to a wider type (for example an 'n/a'
+    balance). A hashed column must come out as string: the hash of an inferred
+    number would not be the hash of the text delivered.
     """
     scan = plan_people(Landing(spark, data_dir))
-    cells = scan.records.select(F.posexplode("header").alias("pos", "column_name"), "values").select(
-        "column_name", F.get("values", F.col("pos")).alias("v")
-    ).filter(F.col("v").isNotNull())
-    checks = _type_checks(F.col("v"))
-    agg = cells.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("values"), *[F.count_if(c).alias(f"{t}_values") for t, c in checks.items()]
-    )
-    inferred = F.lit("string")
-    for t in reversed(INFERRED_TYPES[:-1]):
-        inferred = F.when(F.col(f"{t}_values") == F.col("values"), F.lit(t)).otherwise(inferred)
-    return agg.withColumn("inferred_type", inferred).select(
-        "column_name", "inferred_type", "values", *[f"{t}_values" for t in INFERRED_TYPES[:-1]]
-    )
+    cells = scan.records.select(F.posexplode("header").alias("pos", "column_name"), "values")
+    return infer_types(cells.select("column_name", F.get("values", F.col("pos")).alias("v")))
 
 
 def _latin1(raw: Column) -> Column:

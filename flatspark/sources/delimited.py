@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatspark.functions.csv import csv_record
+from flatspark.sources.csv_records import read_csv_records
 from flatspark.sources.text_files import write_lines
 
 
@@ -32,7 +33,8 @@ def read_csv(
     Without ``schema`` or ``infer_schema`` every column is text, which is what
     pseudonymization needs: inference turns '007' into 7 and costs a full
     extra pass. ``doubled_quotes`` reads "" as a quote (spreadsheet dialect);
-    ``multi_line`` allows quoted line breaks but makes each file one split.
+    ``multi_line`` allows quoted line breaks; large files are still read in many
+    splits, except with ``infer_schema``. Line breaks in values become LF.
     """
     r = spark.read.option("header", header).option("multiLine", multi_line)
     if doubled_quotes:
@@ -41,7 +43,15 @@ def read_csv(
         r = r.schema(schema)
     elif infer_schema:
         r = r.option("inferSchema", True)
-    return r.csv(path if isinstance(path, str) else list(path))
+    paths = path if isinstance(path, str) else list(path)
+    if not multi_line or infer_schema or not doubled_quotes:
+        return r.csv(paths)
+    wanted = r.csv(paths).schema  # without inference only a first record is read
+    records = read_csv_records(spark, paths).where(F.rtrim("record", F.lit("\r")) != "")
+    if header:
+        records = records.where("block_start > 0 OR place > 0")
+    text = F.regexp_replace(F.replace("record", F.lit("\r\n"), F.lit("\n")), "\r\\z", "")
+    return records.select(F.from_csv(text, wanted.simpleString(), {"escape": '"', "multiLine": "true"}).alias("r")).select("r.*")
 
 
 def _quote_name(name: str) -> str:

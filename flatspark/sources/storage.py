@@ -90,6 +90,33 @@ def stored(df, job: str):
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def can_concat(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of ``path`` can join files without copying them."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.hasPathCapability(p, "fs.capability.paths.concat"))
+
+
+def concat(spark: SparkSession, target: str, parts: list[str]) -> None:
+    """Append the files ``parts`` to the existing file ``target``; they cease to exist."""
+    p, fs = _fs_path(spark, target)
+    gateway = spark.sparkContext._gateway
+    others = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(parts))
+    for i, part in enumerate(parts):
+        others[i] = _fs_path(spark, part)[0]
+    fs.concat(p, others)
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target`` in one step; an earlier file there is replaced."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    old, new = _fs_path(spark, source)[0], _fs_path(spark, target)
+    new[1].mkdirs(new[0].getParent())
+    option = jvm.org.apache.hadoop.fs.Options.Rename
+    how = gateway.new_array(option, 1)
+    how[0] = option.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(new[1].getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new[0], how)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file within its file system; fails when that isn't possible."""
     p, fs = _fs_path(spark, source)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatspark.functions.charset import C1_CP1252, C1_LATIN1, UTF_8, WINDOWS_1252, to_latin1_carrier
+from flatspark.sources.storage import stored
 
 # Characters that cannot occur in written lines; they disable quoting,
 # separation and comments when the CSV writer is used as a plain line writer.
@@ -45,14 +46,11 @@ def read_numbered_lines(spark: SparkSession, path: str | Sequence[str]) -> DataF
     )
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    # One row per input split: input bytes / split size rows (about 800,000 for
-    # 100 TB at 128 MiB splits), so the table is broadcast and the lines
-    # themselves are never shuffled.
-    return raw.join(F.broadcast(splits), ["file_path", "block_start"]).select(
-        "file_path",
-        (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
-        "value",
-    )
+    # A row per split; stored, so that Spark knows its size and chooses the join by it.
+    joined = raw.join(stored(splits, "split-offsets"), ["file_path", "block_start"], "left")
+    changed = F.raise_error(F.lit("input splits changed between planning and reading"))
+    offset = F.coalesce("offset", changed.cast("bigint"))
+    return joined.select("file_path", (offset + F.col("rid") - F.col("first_rid") + 1).alias("line_no"), "value")
 
 
 def write_lines(

@@ -10,7 +10,7 @@ def test_csv_types(spark, sf001):
     for r in rows.values():
         counts = [r[f"{t}_values"] for t in discovery.INFERRED_TYPES[:-1]]
         assert all(c <= r["values"] for c in counts)
-        if r.inferred_type != "string":
+        if r.inferred_type in discovery.INFERRED_TYPES[:-1]:
             assert r[f"{r.inferred_type}_values"] == r["values"]
 
 
@@ -34,3 +34,21 @@ def test_personal_columns(spark, sf001):
     assert right >= 0.9 * len(labelled)
     csv = {r.column_name: r.suggested for r in rows if r.source == "csv"}
     assert csv["first_name"] and csv["last_name"] and not csv["person_id"]
+
+
+def test_inference_equals_the_readers(spark, tmp_path):
+    columns = {
+        "small": ["1", "-5", "007"], "large": ["1", "3000000000"], "huge": ["5", "99999999999999999999"],
+        "huge_and_large": ["3000000000", "9999999999999999999", "1"], "too_huge": ["9" * 39, "1"], "grouped": ["1,204", "7"],
+        "fraction": ["1.5", "2"], "power": ["1e3", "2"], "day": ["2024-02-29", "1999-12-31"], "no_day": ["2024-02-30"],
+        "time": ["2024-02-29 10:11:12", "2024-02-28"], "zone": ["2024-02-29T10:11:12Z"], "flag": ["true", "FALSE"], "flags_and_numbers": ["true", "1"],
+        "day_and_number": ["2024-02-29", "5"], "text": ["n/a", "1"], "empty": [None, None], "infinite": ["NaN", "1.0"], "half": ["12", "1.5", "9" * 20],
+    }
+    rows = [(name, v) for name, values in columns.items() for v in values * 3]
+    got = {r.column_name: r.inferred_type for r in discovery.infer_types(spark.createDataFrame(rows, "column_name string, v string")).collect()}
+    for name, values in columns.items():
+        path = tmp_path / f"{name}.csv"
+        path.write_text("".join(f'"{v}",x\n' if v else ",x\n" for v in values))
+        expected = spark.read.csv(str(path), inferSchema=True).schema[0].dataType.simpleString()
+        assert got.get(name, "string") == expected, name
+    assert got["huge"] == "decimal(20,0)"
