@@ -334,7 +334,7 @@ FROM s
 """
 
 
-def _sql_chars(chars: str) -> str:
+def sql_chars(chars: str) -> str:
     return "(" + " || ".join(f"chr({ord(c)})" for c in chars) + ")"
 
 
@@ -345,7 +345,7 @@ _CP1252_C1_SQL = "[" + ", ".join(
 ) + "]"
 
 # Lines of files whose layout exists and names a supported charset, decoded (text null when not).
-_DECODED_LINES_SQL = r"""
+DECODED_LINES_SQL = r"""
 v AS (""" + LAYOUT_VALIDITY_SQL + r"""),
 lay AS (
   SELECT l.layout_id, l.column_names AS names,
@@ -379,22 +379,22 @@ dec AS (
 )"""
 
 # Data and header rows of convertible files, cut into stripped fields.
-_CONVERTED_SQL = _DECODED_LINES_SQL + r""",
+_CONVERTED_SQL = DECODED_LINES_SQL + r""",
 good AS (SELECT file_id FROM dec WHERE convertible GROUP BY file_id HAVING bool_and(text IS NOT NULL)),
 rows AS (
   SELECT d.file_id, d.layout_id, d.line_no, d.header_on AND d.line_no = 1 AS is_header, d.names, d.widths, d.text,
     list_transform(range(1, len(d.widths) + 1), lambda i: trim(substring(d.text,
-      CAST(1 + coalesce(list_sum(d.widths[1:i - 1]), 0) AS BIGINT), d.widths[i]), """ + _sql_chars(WHITESPACE) + r""")) AS fields
+      CAST(1 + coalesce(list_sum(d.widths[1:i - 1]), 0) AS BIGINT), d.widths[i]), """ + sql_chars(WHITESPACE) + r""")) AS fields
   FROM dec d SEMI JOIN good USING (file_id)
 )"""
 
 # Expected-result SQL (DuckDB) for line_transcode.
-LINE_DECODE_SQL = "WITH " + _DECODED_LINES_SQL + r"""
+LINE_DECODE_SQL = "WITH " + DECODED_LINES_SQL + r"""
 SELECT file_id, line_no, text IS NOT NULL AS ok, text, CAST(length(text) AS INTEGER) AS chars FROM dec
 """
 
 # Expected-result SQL (DuckDB) for encoding_issue_report.
-ENCODING_ISSUES_SQL = "WITH " + _DECODED_LINES_SQL + r"""
+ENCODING_ISSUES_SQL = "WITH " + DECODED_LINES_SQL + r"""
 SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE text IS NULL) AS undecodable,
   count(*) FILTER (WHERE regexp_matches(text, '[^\x00-\x7F]')) AS non_ascii,
   count(*) FILTER (WHERE contains(text, chr(9))) AS tabs,
@@ -446,7 +446,7 @@ FROM r WHERE decoded <> rebuilt
 """
 
 # Expected-result SQL (DuckDB) for line_quarantine.
-QUARANTINED_LINES_SQL = "WITH " + _DECODED_LINES_SQL + r""",
+QUARANTINED_LINES_SQL = "WITH " + DECODED_LINES_SQL + r""",
 c AS (SELECT * FROM dec WHERE convertible),
 h AS (SELECT file_id, text AS header_text FROM c WHERE header_on AND line_no = 1),
 q AS (
@@ -455,7 +455,7 @@ q AS (
     WHEN length(c.text) = 0 THEN 'blank'
     WHEN c.header_on AND c.text = h.header_text THEN 'header_copy'
     WHEN length(c.text) < list_sum(c.widths) THEN 'short'
-    WHEN length(rtrim(c.text, """ + _sql_chars(WHITESPACE) + r""")) > list_sum(c.widths) THEN 'long'
+    WHEN length(rtrim(c.text, """ + sql_chars(WHITESPACE) + r""")) > list_sum(c.widths) THEN 'long'
     END AS reason
   FROM c LEFT JOIN h USING (file_id)
   WHERE NOT (c.header_on AND c.line_no = 1)

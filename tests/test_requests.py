@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from flatspark.plans import dispatch, people_jobs
+from flatspark.plans import dispatch, generation, people_jobs
 
 
 def test_dispatch_restart_skips_finished(spark, sf001, tmp_out):
@@ -34,3 +34,34 @@ def test_budgeted_rows_match_anonymized_records(spark, sf001, tmp_out):
     assert counts == {r.request_id: r.rows for r in res if r.status == "ok" and r.rows}
     digests = written.select("first_name", "last_name", "address").collect()
     assert all(v is None or len(v) == 64 for row in digests for v in row)
+
+
+def test_a_failing_request_stops_no_other(spark, sf001, tmp_out, monkeypatch):
+    anonymize = dispatch.anonymize_delivery
+    good = {r.request_id for r in dispatch.anonymize_csv_budgeted(spark, sf001, output_dir=f"{tmp_out}/all").collect() if r.status == "ok"}
+    bad = min(good)
+
+    def failing(delivery, columns, folder):
+        if folder.rstrip("/csv").endswith(str(bad)):
+            raise OSError("made up for the test")
+        return anonymize(delivery, columns, folder)
+
+    monkeypatch.setattr(dispatch, "anonymize_delivery", failing)
+    status = {r.request_id: r.status for r in dispatch.anonymize_csv_budgeted(spark, sf001, output_dir=f"{tmp_out}/one").collect()}
+    assert {i for i, s in status.items() if s == "ok"} == good - {bad} and status[bad] == "failed"
+    timings = {r.request_id: r for r in spark.read.parquet(f"{tmp_out}/one/timings").collect()}
+    assert timings[bad].error == "made up for the test" and len({t.seconds for t in timings.values()}) == len(good)
+
+
+def test_generation_goes_on_without_the_request_at_fault(spark, sf001, tmp_out, monkeypatch):
+    whole = generation.generate_round_trip(spark, sf001, f"{tmp_out}/all").collect()
+    bad, original = min(r.request_id for r in whole), generation.write_generated
+
+    def failing(records, out):
+        if not records.where(F.col("request_id") == bad).isEmpty():
+            raise OSError("made up for the test")
+        original(records, out)
+
+    monkeypatch.setattr(generation, "write_generated", failing)
+    rest = generation.generate_round_trip(spark, sf001, f"{tmp_out}/rest").collect()
+    assert sorted(rest) == sorted(r for r in whole if r.request_id != bad)

@@ -69,25 +69,19 @@ def test_dispatch_goes_on_after_a_stop(spark, sf001, tmp_path, monkeypatch):
         raise OSError("stopped for the test")
 
     with monkeypatch.context() as m:
-        m.setattr(dispatch, "_anonymize_requests", stop)
-        with pytest.raises(ExceptionGroup):
-            dispatch.job_request_dispatch(spark, sf001, out)
-    finished = {p: os.path.getmtime(p) for p in glob.glob(f"{out}/requests_[fg]*/**/part-*", recursive=True)}
-    assert finished and not glob.glob(f"{out}/requests_csv/*")
+        m.setattr(dispatch, "anonymize_delivery", stop)
+        first = dispatch.job_request_dispatch(spark, sf001, out).collect()
+    assert {r.job_name for r in first if r.status == "failed"} == {"anonymize_csv"}
+    written = lambda: {p: os.path.getmtime(p) for p in glob.glob(f"{out}/requests/*/**/part-*", recursive=True)}
+    finished = written()
     outcomes = dispatch.job_request_dispatch(spark, sf001, out).collect()
-    now = {p: os.path.getmtime(p) for p in glob.glob(f"{out}/requests_[fg]*/**/part-*", recursive=True)}
-    assert now == finished
+    now = written()
+    assert finished and all(now[p] == t for p, t in finished.items()) and len(now) > len(finished)
 
     requests = {r.request_id: r for r in spark.read.parquet(f"{sf001}/run_requests.parquet").collect()}
     assert sorted(r.request_id for r in outcomes) == sorted(requests)
-    folders = {
-        "fixed_width_to_csv": ["requests_fixed_width"],
-        "anonymize_csv": ["requests_csv"],
-        "generate_round_trip": ["requests_generated/fixed_width", "requests_generated/csv"],
-    }
     for r in outcomes:
-        for folder in folders[r.job_name]:
-            assert os.path.isdir(f"{out}/{folder}/request_id={r.request_id}") == bool(r.output_rows), r
+        assert os.path.isdir(f"{out}/requests/{r.request_id}") == (r.status == "ok"), r
         if r.job_name == "generate_round_trip" and r.status == "ok":
             assert r.output_rows == max(requests[r.request_id].num_records or 0, 0)
 
