@@ -117,6 +117,12 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
     jvm.org.apache.hadoop.fs.FileContext.getFileContext(new[1].getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new[0], how)
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    p, fs = _fs_path(spark, folder)
+    fs.delete(p, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file within its file system; fails when that isn't possible."""
     p, fs = _fs_path(spark, source)
