@@ -28,16 +28,6 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def rstrip_spaces(c: Column | str) -> Column:
-    """Remove trailing space characters (U+0020) only."""
-    return F.rtrim(_col(c))
-
-
-def rstrip_ws(c: Column | str) -> Column:
-    """Remove trailing Unicode whitespace."""
-    return F.rtrim(_col(c), F.lit(WHITESPACE))
-
-
 def pad_right(c: Column | str, width: Column | int) -> Column:
     """Pad with spaces on the right to at least ``width`` characters; never cut."""
     c = _col(c)
@@ -45,28 +35,11 @@ def pad_right(c: Column | str, width: Column | int) -> Column:
     return F.rpad(c, F.greatest(F.length(c), w), F.lit(" "))
 
 
-def char_length(c: Column | str) -> Column:
-    """Length in characters (Unicode code points)."""
-    return F.length(_col(c))
-
-
-def has_line_break(c: Column | str) -> Column:
-    """True when the value holds a CR or an LF."""
-    return _col(c).rlike("[\\r\\n]")
-
-
 def has_non_ascii(c: Column | str) -> Column:
     """True when the value holds a character above U+007F."""
     return _col(c).rlike("[^\\x{0}-\\x{7F}]")
 
 
-def slice_chars(c: Column | str, start: Column | int, width: Column | int) -> Column:
-    """Characters ``[start, start + width)`` with 1-based ``start``; past the end gives ''."""
-    s = F.lit(start) if isinstance(start, int) else start
-    w = F.lit(width) if isinstance(width, int) else width
-    return F.substring(_col(c), s, w)
-
-
 def timestamp_text(ts: Column | str, digits: int = 0) -> Column:
     """yyyy-MM-dd HH:mm:ss with 0 to 6 fractional digits.
 
