@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatspark.functions.csv import csv_record
+from flatspark.operators.charsets import guess_charsets
 from flatspark.operators.fixed_width import fixed_width_files, unique_lines
 from flatspark.operators.layouts import layout_catalog
 from flatspark.plans.fixed_width_jobs import plan_conversion
@@ -92,51 +93,20 @@ def _latin1(raw: Column) -> Column:
     return F.decode(raw, "ISO-8859-1")
 
 
-def _count_class(text: Column, cls: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, cls, ""))
-
-
-def charset_detect(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+def charset_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess the charset of fixed-width files whose declared charset is missing, wrong or unsupported.
 
-    Byte statistics per file decide: EBCDIC text has its space at 0x40 and
-    its digits at 0xF0-0xF9; UTF-8 text is valid UTF-8 with multi-byte
-    sequences; Windows-1252 text has high bytes but (almost) none of its
-    undefined ones; pure ASCII fits both of the supported charsets. Up to
-    ``tolerance`` of a file's lines may break the guessed charset, so one
-    corrupt line does not hide what the rest of the file is.
+    A charset is judged by all bytes of a file, so one corrupt line does not
+    hide what the rest is. ``margin`` says by how many bits the guess is
+    likelier than the next best.
     """
     land = Landing(spark, data_dir)
     files = fixed_width_files(land.landed_files, layout_catalog(land.layouts))
     declared = land.layouts.select("layout_id", F.col("fixed_width_encoding").alias("declared"))
     files = files.join(declared, "layout_id", "left")
-    lines = unique_lines(land.fw_lines, files.select("file_id"))
-    t = _latin1(F.col("raw"))
-    stats = lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.length(t)).alias("bytes"),
-        F.sum(_count_class(t, "[\\x{80}-\\x{FF}]")).alias("high_bytes"),
-        F.sum(_count_class(t, " ")).alias("ascii_spaces"),
-        F.sum(_count_class(t, "@")).alias("ebcdic_spaces"),
-        F.sum(_count_class(t, "[\\x{F0}-\\x{F9}]")).alias("ebcdic_digits"),
-        F.count_if(~F.is_valid_utf8(F.col("raw").cast("string"))).alias("invalid_utf8_lines"),
-        F.count_if(F.is_valid_utf8(F.col("raw").cast("string")) & t.rlike("[\\x{80}-\\x{FF}]")).alias("multibyte_lines"),
-        F.count_if(t.rlike("[\\x{81}\\x{8D}\\x{8F}\\x{90}\\x{9D}]")).alias("cp1252_undefined_lines"),
-    )
-    guess = (
-        F.when((F.col("ebcdic_spaces") > F.col("ascii_spaces")) & (F.col("ebcdic_digits") > 0), F.lit("cp037"))
-        .when(F.col("high_bytes") == 0, F.lit("ascii"))
-        .when(
-            (F.col("invalid_utf8_lines") <= F.col("lines") * tolerance)
-            & (F.col("multibyte_lines") > F.col("invalid_utf8_lines")),
-            F.lit("utf-8"),
-        )
-        .when(F.col("cp1252_undefined_lines") <= F.col("lines") * tolerance, F.lit("windows-1252"))
-        .otherwise(F.lit("unknown"))
-    )
-    j = files.select("file_id", "layout_id", "declared", F.col("charset").alias("declared_supported")).join(
-        stats, "file_id"
-    ).withColumn("guessed", guess)
+    lines = land.fw_lines.select("file_id", "raw").join(files.select("file_id", "charset"), "file_id")
+    guesses = guess_charsets(lines, lines.where("charset IS NOT NULL"))
+    j = files.select("file_id", "layout_id", "declared", F.col("charset").alias("declared_supported")).join(guesses, "file_id")
     # ASCII text reads alike under both supported charsets
     fits = (F.col("guessed") == "ascii") | (F.col("guessed") == F.col("declared_supported"))
     problem = (
@@ -145,8 +115,7 @@ def charset_detect(spark: SparkSession, data_dir: str, tolerance: float = 0.01)
         .when(~fits, F.lit("wrong"))
     )
     return j.withColumn("problem", problem).filter(F.col("problem").isNotNull()).select(
-        "file_id", "layout_id", "declared", "problem", "guessed", "lines", "bytes", "high_bytes", "ascii_spaces",
-        "ebcdic_spaces", "ebcdic_digits", "invalid_utf8_lines", "cp1252_undefined_lines",
+        "file_id", "layout_id", "declared", "problem", "guessed", "bytes", "high_bytes", "margin"
     )
 
 

@@ -1,6 +1,14 @@
 """Discovery jobs: type inference, charset guesses, width proposals, personal columns."""
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from flatspark.functions.charset import decode_cp1252
+from flatspark.operators import charsets
+from flatspark.operators.fixed_width import fixed_width_files
+from flatspark.operators.layouts import layout_catalog
 from flatspark.plans import discovery
+from flatspark.sources.tables import Landing
 
 
 def test_csv_types(spark, sf001):
@@ -52,3 +60,22 @@ def test_inference_equals_the_readers(spark, tmp_path):
         expected = spark.read.csv(str(path), inferSchema=True).schema[0].dataType.simpleString()
         assert got.get(name, "string") == expected, name
     assert got["huge"] == "decimal(20,0)"
+
+
+def test_charsets_of_files_without_their_label(spark, sf001):
+    """Files are guessed from the characters of others only, and again after being written in another charset."""
+    land = Landing(spark, sf001)
+    files = fixed_width_files(land.landed_files, layout_catalog(land.layouts)).where("charset IS NOT NULL")
+    lines = land.fw_lines.join(files.select("file_id", "charset"), "file_id")
+    learned, unseen = lines.where("file_id % 2 = 0"), lines.where("file_id % 2 = 1").select("file_id", "raw")
+    text = unseen.where("is_valid_utf8(cast(raw AS string))").select("file_id", decode_cp1252(F.col("raw")).alias("text"))
+    told = {r.file_id: r.charset for r in files.collect()}
+    got = charsets.guess_charsets(unseen, learned).collect()
+    assert len(got) > 10 and all(r.guessed in (told[r.file_id], "ascii") for r in got)
+    assert any(r.guessed == "utf-8" for r in got) and any(r.guessed == "windows-1252" for r in got)
+    mainframe = text.where("octet_length(text) = length(text)").select("file_id", F.arrow_udf(to_cp037, "binary")("text").alias("raw"))
+    assert {r.guessed for r in charsets.guess_charsets(mainframe, learned).collect()} == {"cp037"}
+
+
+def to_cp037(texts):
+    return pa.array([t.as_py().encode("cp037") for t in texts], pa.binary())
