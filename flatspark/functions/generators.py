@@ -10,6 +10,8 @@ without any real personal data.
 
 from __future__ import annotations
 
+from math import gcd, sqrt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -106,3 +108,33 @@ def gen_phone(seed: Column, tag: str, key: Column) -> Column:
         .when(style == 2, F.concat_ws(".", a, b, c))
         .otherwise(F.concat(F.lit("+1-"), a, F.lit("-"), b, F.lit("-"), c, F.lit("x"), x))
     )
+
+
+def scattered(seed: Column, i: Column, count: int) -> Column:
+    """A different whole number for every ``i`` in [0, count), in no visible order and at most 16 times ``count`` or 3.
+
+    Each round mixes one half of the bits into the other and can be undone, so
+    no two numbers meet.
+    """
+    bits = max(1, (max(count - 1, 1).bit_length() + 1) // 2)
+    mask = F.lit((1 << bits) - 1)
+    high, low = F.shiftright(i, bits), i.bitwiseAND(mask)
+    for k in range(4):
+        high, low = low, high.bitwiseXOR(F.xxhash64(seed, F.lit(k), low).bitwiseAND(mask))
+    return F.shiftleft(high, bits) + low
+
+
+# Steps by the fractions of these roots never come near where they were, so what they choose forms no blocks.
+_ROOTS = (2, 3, 5, 7, 11, 13, 19, 23, 29, 31, 41, 43, 47)
+
+
+def exact_share(i: Column, count: int, chosen: int, column: int, seed: int = 0) -> Column:
+    """Whether ``i`` in [0, count) is one of exactly ``chosen`` numbers, spread evenly and otherwise for each ``column``."""
+    if not count:
+        return F.lit(False)
+    step = max(1, int(count * (sqrt(_ROOTS[column % len(_ROOTS)]) % 1)))
+    while gcd(step, count) > 1:
+        step += 1
+    offset = (seed * 7919 + column * 104729) % count
+    place = (i.cast("decimal(19,0)") * F.lit(step).cast("decimal(18,0)") + F.lit(offset)) % F.lit(count).cast("decimal(19,0)")
+    return place < chosen

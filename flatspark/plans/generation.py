@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatspark.functions.csv import csv_record_from_array, with_csv_values
-from flatspark.functions.generators import gen_address, gen_int, gen_letters, gen_name, gen_phone, gen_word
+from flatspark.functions.generators import exact_share, gen_address, gen_int, gen_letters, gen_name, gen_phone, gen_word, scattered
 from flatspark.functions.text import pad_right, strip_ws, timestamp_text
 from flatspark.layout import Layout
 from flatspark.operators.people import PEOPLE_COLUMNS
@@ -162,7 +162,7 @@ def synthetic_people(spark: SparkSession, data_dir: str, n: int | None = None, s
     """A reproducible stand-in people table with the CSV's columns.
 
     Each column's null share follows its share in the delivered records
-    (exactly, up to rounding), and by default as many rows are made as were
+    (exactly, up to rounding), scattered over the table like the ids, and by default as many rows are made as were
     delivered. Values have realistic shapes and contain no real data.
     """
     scan = person_csv_scan(spark, data_dir)
@@ -182,7 +182,7 @@ def synthetic_people(spark: SparkSession, data_dir: str, n: int | None = None, s
     day0 = F.to_date(F.lit("1900-01-01"))
     ts0 = F.to_timestamp_ntz(F.lit("2015-01-01 00:00:00"))
     values = {
-        "person_id": (i + 1).cast("string"),
+        "person_id": (scattered(s, i, rows) + 1).cast("string"),
         "first_name": first,
         "last_name": last,
         "address": F.concat(
@@ -203,7 +203,6 @@ def synthetic_people(spark: SparkSession, data_dir: str, n: int | None = None, s
     out = []
     for k, c in enumerate(cols):
         nulls = int(round(share[c] * rows))
-        offset = (seed * 7919 + k * 104729) % rows if rows else 0
-        is_null = F.pmod(i + F.lit(offset), F.lit(max(rows, 1))) < F.lit(nulls)
+        is_null = exact_share(i, rows, nulls, k, seed)
         out.append(F.when(~is_null, values[c]).alias(c))
     return base.select(*out)

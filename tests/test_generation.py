@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from flatspark.functions.generators import exact_share, scattered
 from flatspark.plans import generation, people_jobs
 
 
@@ -50,3 +51,17 @@ def test_synthetic_people_shapes_and_null_shares(spark, data_root):
         assert r.balance is None or re.fullmatch(r"-?[0-9]+\.[0-9]{2}", r.balance)
     again = generation.synthetic_people(spark, folder, seed=7)
     assert syn.exceptAll(again).count() == 0
+
+
+def test_scattered_numbers_and_exact_shares(spark):
+    for count in (1, 2, 3, 100, 4097):
+        i = F.col("id")
+        chosen = [exact_share(i, count, count // 3, salt).alias(f"c{salt}") for salt in range(13)]
+        rows = spark.range(count).select(scattered(F.lit(5), i, count).alias("n"), *chosen).collect()
+        numbers = [r.n for r in rows]
+        assert len(set(numbers)) == count and 0 <= min(numbers) and max(numbers) < max(4, 16 * count)
+        assert all(sum(r[f"c{salt}"] for r in rows) == count // 3 for salt in range(13))
+    rising = sum(b > a for a, b in zip(numbers, numbers[1:])) / count
+    assert 0.45 < rising < 0.55
+    halves = [sum(r.c3 for r in half) / len(half) for half in (rows[:2000], rows[2000:])]
+    assert abs(halves[0] - halves[1]) < 0.02
