@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 WINDOWS_1252 = "windows-1252"
 UTF_8 = "utf-8"
+CP037 = "cp037"
 
 # Byte values that Windows-1252 leaves undefined.
 CP1252_UNDEFINED_BYTES = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
@@ -29,6 +30,11 @@ _CP1252_CHARS_CLASS = "".join(f"\\x{{{ord(c):X}}}" for c in C1_CP1252)
 # A character that Windows-1252 cannot encode.
 _UNMAPPABLE_CLASS = "[^\\x{0}-\\x{7F}\\x{A0}-\\x{FF}" + _CP1252_CHARS_CLASS + "]"
 
+# The mainframe charset (EBCDIC) gives every byte a character, most of them another than ISO-8859-1 does.
+_MOVED = [b for b in range(256) if bytes([b]).decode(CP037) != chr(b)]
+_MOVED_LATIN1 = "".join(chr(b) for b in _MOVED)
+_MOVED_CP037 = bytes(_MOVED).decode(CP037)
+
 
 def canonical_charset(name: Column | str) -> Column:
     """Map a charset name as typed by a layout owner to 'windows-1252', 'utf-8' or null.
@@ -53,6 +59,11 @@ def cp1252_decodable(raw: Column) -> Column:
     return ~F.decode(raw, "ISO-8859-1").rlike(_UNDEFINED_CLASS)
 
 
+def decode_cp037(raw: Column) -> Column:
+    """Decode bytes of the mainframe charset cp037."""
+    return F.translate(F.decode(raw, "ISO-8859-1"), _MOVED_LATIN1, _MOVED_CP037)
+
+
 def decode_utf8(raw: Column) -> Column:
     return raw.cast("string")
 

@@ -93,6 +93,45 @@ def converted_rows(folder):
     return out
 
 
+def salvaged_rows(folder):
+    """{(file_id, line_no): (layout_id, is_header, fields, csv_record)} of files that conversion rejects."""
+    files = load(folder, "landed_files")
+    converted = {fid for fid, _ in converted_rows(folder)}
+    usable = {}
+    for _, r in load(folder, "layouts").iterrows():
+        lay = layout_info(r)
+        if lay is not None and lay["charset"] is None and (r["fixed_width_encoding"] or "").lower() == "cp037":
+            lay["charset"] = "cp037"
+        if lay is not None and lay["charset"] is not None:
+            usable[r["layout_id"]] = lay
+    lines = load(folder, "fw_lines").drop_duplicates(["file_id", "line_no"])
+    by_file = {k: g for k, g in lines.groupby("file_id")}
+    out = {}
+    for _, f in files[files.file_format == "fixed_width"].iterrows():
+        g = by_file.get(f["file_id"])
+        if g is None or f["file_id"] in converted:
+            continue
+        lid = f["layout_id"]
+        if lid not in usable:
+            first = [bytes(r.raw) for r in g.itertuples() if r.line_no == 1]
+            same = []
+            for k, lay in usable.items():
+                head = "".join(n.ljust(w) for n, w in zip(lay["names"], lay["widths"])).rstrip(" ")
+                text = decode(first[0], lay["charset"]) if first and lay["header"] else None
+                if text is not None and text.rstrip(" ") == head:
+                    same.append(k)
+            if not same:
+                continue
+            lid = min(same)
+        lay = usable[lid]
+        for r in g.itertuples():
+            text = decode(r.raw, lay["charset"])
+            if text is not None:
+                fields = slice_fields(text, lay["widths"])
+                out[(f["file_id"], r.line_no)] = (lid, lay["header"] and r.line_no == 1, fields, csv_record(fields))
+    return out
+
+
 def split_csv(line):
     """Field values of a people CSV line (None for an empty unquoted field) and the unclosed flag."""
     fields, i, n = [], 0, len(line)
