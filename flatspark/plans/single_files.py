@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatspark.functions.charset import UTF_8, cp1252_encodable, decode_line
-from flatspark.functions.csv import csv_record_from_array
-from flatspark.functions.hashing import DEFAULT_PERSONAL_COLUMNS
+from flatspark.functions.csv import csv_record, csv_record_from_array
+from flatspark.functions.hashing import DEFAULT_PERSONAL_COLUMNS, sha256_hex
 from flatspark.functions.text import strip_ws
 from flatspark.layout import Layout
 from flatspark.operators.budget import scan_budget, split_cap
-from flatspark.plans.people_jobs import anonymize_people
-from flatspark.sources.delimited import read_csv
+from flatspark.sources.delimited import header_record, read_csv_values
 from flatspark.sources.storage import stored
 from flatspark.sources.text_files import read_numbered_lines, write_lines
 
@@ -64,10 +65,14 @@ def anonymize_csv_file(
 ) -> tuple[int, float]:
     """Write the CSV file at ``path`` to ``out`` with ``columns`` hashed; return (rows written, seconds).
 
-    All values are read as text, under the file's own header. A missing column
-    fails the call before anything is written. With ``executor_memory``, such
-    as '4g', input splits are capped to a tenth of all executors' memory while
-    the job runs.
+    All values are read as text, under the file's own header, in whose order
+    they are written. Each line is a record; blank lines are none. In a quoted
+    value both "" and \\" stand for a quote. Too short a record gets empty
+    fields, and surplus ones are dropped. A missing column fails the call
+    before anything is written; case doesn't matter in names. With
+    ``executor_memory``, such as '4g', input splits are capped to a tenth of
+    all executors' memory while the job runs. Every part file begins with the
+    header.
     """
     cap = None
     if executor_memory is not None:
@@ -76,4 +81,15 @@ def anonymize_csv_file(
             raise ValueError(f"unusable memory setting {executor_memory!r}")
         cap = found[1]
     with scan_budget(spark, cap):
-        return anonymize_people(read_csv(spark, path), out, columns)
+        start = time.perf_counter()
+        names, records = read_csv_values(spark, path)
+        wanted = {c.lower() for c in columns}
+        missing = wanted - {n.lower() for n in names}
+        if missing:
+            raise AnalysisException(f"no column {', '.join(sorted(missing))} in {path}")
+        values = [F.get("values", F.lit(i)) for i in range(len(names))]
+        hashed = [sha256_hex(v) if n.lower() in wanted else v for n, v in zip(names, values)]
+        written = Observation("written")
+        lines = records.select(csv_record(*hashed).alias("value")).observe(written, F.count(F.lit(1)).alias("rows"))
+        write_lines(lines, out, order_by=[], line_sep="\r\n", header=header_record(names))
+        return int(written.get["rows"]), time.perf_counter() - start

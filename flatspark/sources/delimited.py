@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatspark.functions.csv import csv_record
+from flatspark.functions.csv import csv_record, with_csv_values
 from flatspark.sources.csv_records import read_csv_records
-from flatspark.sources.text_files import write_lines
+from flatspark.sources.text_files import read_lines_below_header, write_lines
 
 
 def read_csv(
@@ -54,6 +54,22 @@ def read_csv(
     return records.select(F.from_csv(text, wanted.simpleString(), {"escape": '"', "multiLine": "true"}).alias("r")).select("r.*")
 
 
+def read_csv_values(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header names of a CSV file and its records as arrays, ``values``, in either quoting dialect.
+
+    Each line is a record, even where a quoted value holds a line break; blank
+    lines are none. An empty field is null.
+    """
+    head = with_csv_values(spark.read.text(path).limit(1), "value").first()
+    names = [n or "" for n in head["values"]] if head else []
+    return names, with_csv_values(read_lines_below_header(spark, path), "value").select("values")
+
+
+def header_record(names: Sequence[str]) -> str:
+    """The names as a CSV record."""
+    return ",".join(_quote_name(n) for n in names)
+
+
 def _quote_name(name: str) -> str:
     if any(c in name for c in ',"\r\n'):
         return '"' + name.replace('"', '""') + '"'
@@ -79,7 +95,7 @@ def write_csv(
     keys = list(order_by) or ["_arrival"]
     rec = src.select(F.struct(*keys).alias("_k"), csv_record(*[F.col(c) for c in cols]).alias("value"))
     if header:
-        names = ",".join(_quote_name(c) for c in cols)
+        names = header_record(cols)
         heads = df.sparkSession.range(1).select(
             F.lit(None).cast(rec.schema["_k"].dataType).alias("_k"), F.lit(names).alias("value")
         )

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from flatspark.functions.charset import C1_CP1252, C1_LATIN1, UTF_8, WINDOWS_1252, to_latin1_carrier
 from flatspark.sources.storage import stored
 
-# Characters that cannot occur in written lines; they disable quoting,
-# separation and comments when the CSV writer is used as a plain line writer.
+# Characters that cannot occur in lines; they disable quoting, separation and
+# comments when the CSV source reads or writes plain lines.
 _LATIN1_CARRIER = str.maketrans(C1_CP1252, C1_LATIN1)
 _NO_SEP, _NO_QUOTE, _NO_ESCAPE, _NO_COMMENT = "\uffff", "\ufdd0", "\ufdd1", "\ufffe"
 
@@ -53,6 +53,18 @@ def read_numbered_lines(spark: SparkSession, path: str | Sequence[str]) -> DataF
     return joined.select("file_path", (offset + F.col("rid") - F.col("first_rid") + 1).alias("line_no"), "value")
 
 
+def read_lines_below_header(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """The lines of UTF-8 text files, ``value``, without the first of each file and without blank ones.
+
+    The CSV reader tells a file's first line from the start of a later split,
+    so nothing has to be numbered.
+    """
+    reader = spark.read.schema("value string").options(
+        header=True, enforceSchema=True, sep=_NO_SEP, quote=_NO_QUOTE, escape=_NO_ESCAPE, nullValue=_NO_QUOTE
+    )
+    return reader.csv([path] if isinstance(path, str) else list(path))
+
+
 def write_lines(
     lines: DataFrame,
     path: str,
