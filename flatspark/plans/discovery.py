@@ -13,7 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatspark.functions.charset import decode_cp037, decode_cp1252, decode_utf8, utf8_decodable
 from flatspark.functions.csv import csv_record
+from flatspark.operators.boundaries import infer_fields
 from flatspark.operators.charsets import guess_charsets
 from flatspark.operators.fixed_width import fixed_width_files, unique_lines
 from flatspark.operators.layouts import layout_catalog
@@ -119,58 +121,27 @@ def charset_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layout_infer_widths(spark: SparkSession, data_dir: str, min_share: float = 0.6) -> DataFrame:
+def layout_infer_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose field widths for fixed-width files without a usable layout, from their lines alone.
 
-    Each byte position of a file is described by the share of lines holding a
-    space, a digit or a letter there. A field is taken to start where the
-    dominant class changes (text after a run of spaces, digits after letters
-    and so on) in at least ``min_share`` of the lines. Lines are read one
-    byte per character, so the charset need not be known.
+    A line is read as UTF-8 if it is valid, else as Windows-1252. A file with
+    more bytes that are spaces on a mainframe than ones that are spaces
+    elsewhere is read in the mainframe's charset. Boundaries that no line
+    shows, such as between two numbers that fill their fields, are not found.
     """
     land = Landing(spark, data_dir)
     files = fixed_width_files(land.landed_files, layout_catalog(land.layouts))
     unusable = files.filter(F.col("reject_reason").isNotNull() | F.col("charset").isNull()).select(
         "file_id", F.coalesce("reject_reason", F.lit("unsupported_charset")).alias("reason")
     )
-    lines = unique_lines(land.fw_lines, unusable.select("file_id"))
-    t = _latin1(F.col("raw"))
-    chars = lines.select("file_id", F.posexplode(F.split(t, "")).alias("pos", "ch")).filter(F.col("ch") != "")
-    cls = F.when(F.col("ch").rlike("[0-9]"), F.lit(1)).when(F.col("ch").rlike("[A-Za-z]"), F.lit(2)).when(
-        F.col("ch") == " ", F.lit(0)
-    ).otherwise(F.lit(3))
-    per_pos = chars.select("file_id", "pos", cls.alias("c")).groupBy("file_id", "pos").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col("c") == k).alias(f"c{k}") for k in range(4)],
-    )
-    dominant = F.when(
-        F.col("c0") >= F.greatest("c1", "c2", "c3"), F.lit(0)
-    ).when(F.col("c1") >= F.greatest("c2", "c3"), F.lit(1)).when(F.col("c2") >= F.col("c3"), F.lit(2)).otherwise(F.lit(3))
-    share = F.greatest("c0", "c1", "c2", "c3") / F.col("n")
-    per_pos = per_pos.withColumn("dom", dominant).withColumn("share", share)
-    totals = lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.max(F.length(t)).cast("int").alias("max_chars")
-    )
-    prof = per_pos.groupBy("file_id").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "dom", "share", "n"))).alias("p")
-    )
-    j = prof.join(totals, "file_id")
-    starts = F.filter(
-        F.sequence(F.lit(1), F.size("p") - 1),
-        lambda i: (F.col("p")[i]["dom"] != 0)
-        & (F.col("p")[i]["dom"] != F.col("p")[i - 1]["dom"])
-        & (F.col("p")[i]["share"] >= min_share)
-        & (F.col("p")[i]["n"] >= F.col("lines") * min_share),
-    )
-    j = j.withColumn("starts", F.concat(F.array(F.lit(0)), starts))
-    widths = F.transform(
-        F.col("starts"),
-        lambda s, i: F.when(i + 1 < F.size("starts"), F.col("starts")[i + 1] - s).otherwise(F.col("max_chars") - s),
-    )
-    return j.join(unusable, "file_id").select(
-        "file_id", "reason", "lines", "max_chars",
-        F.transform("starts", lambda s: (s + 1).cast("int")).alias("field_starts"),
-        F.transform(widths, lambda w: w.cast("int")).alias("proposed_widths"),
+    lines = materialize(unique_lines(land.fw_lines, unusable.select("file_id")))
+    raw = F.col("raw")
+    spaces = [F.sum(F.length(F.regexp_replace(_latin1(raw), f"[^{c}]", ""))) for c in ("@", " ")]
+    mainframe = lines.groupBy("file_id").agg((spaces[0] > spaces[1]).alias("mainframe"))
+    text = F.when(F.col("mainframe"), decode_cp037(raw)).when(utf8_decodable(raw), decode_utf8(raw)).otherwise(decode_cp1252(raw))
+    found = infer_fields(lines.join(mainframe, "file_id").select("file_id", "line_no", text.alias("text")))
+    return found.join(unusable, "file_id").select(
+        "file_id", "reason", "lines", F.col("width").alias("line_width"), "field_starts", F.col("widths").alias("proposed_widths")
     )
 
 

@@ -3,8 +3,9 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from flatspark.functions.charset import decode_cp1252
+from flatspark.functions.charset import decode_cp037, decode_cp1252
 from flatspark.operators import charsets
+from flatspark.operators.boundaries import infer_fields
 from flatspark.operators.fixed_width import fixed_width_files
 from flatspark.operators.layouts import layout_catalog
 from flatspark.plans import discovery
@@ -31,10 +32,32 @@ def test_charset_guesses(spark, sf001):
 
 def test_width_proposals_cover_lines(spark, sf001):
     for r in discovery.layout_infer_widths(spark, sf001).collect():
-        assert sum(r.proposed_widths) == r.max_chars
+        assert sum(r.proposed_widths) == r.line_width
         assert r.field_starts[0] == 1 and all(w > 0 for w in r.proposed_widths)
 
 
+def test_widths_of_known_layouts(spark, sf001):
+    land = Landing(spark, sf001)
+    files = fixed_width_files(land.landed_files, layout_catalog(land.layouts)).where("layout_id IN (2, 3, 6)")
+    raw = F.col("raw")
+    text = F.when(F.col("layout_id") == 6, decode_cp037(raw)).otherwise(decode_cp1252(raw))
+    lines = land.fw_lines.join(files, "file_id").select("file_id", "line_no", text.alias("text"))
+    found = infer_fields(lines).join(files.select("file_id", "layout_id"), "file_id").collect()
+    known = {r.layout_id: [int(w) for w in r.offsets] for r in land.layouts.where("layout_id IN (2, 3, 6)").collect()}
+    assert len(found) > 10 and all(r.widths == known[r.layout_id] for r in found)
+
+
+def test_widths_despite_odd_lines(spark):
+    # Made-up lines: a code, a left-aligned name, a right-aligned amount; some are blank, cut, shifted or very long.
+    good = [f"{1000 + i}{'abcdefghijkl'[: 4 + i % 9]:<12}{10 ** (i % 5):>8}" for i in range(200)]
+    odd = ["", "   ", good[0][:9], "x" + good[1], "y" * 5000]
+    rows = [(1, n, t) for n, t in enumerate(good + odd, 1)] + [(2, 1, "")] + [(3, n, "7" * (n % 3 + 1)) for n in range(1, 10)]
+    found = {r.file_id: r for r in infer_fields(spark.createDataFrame(rows, "file_id long, line_no long, text string")).collect()}
+    assert found[1].widths == [4, 12, 8] and found[1].field_starts == [1, 5, 17] and found[1].width == 24
+    assert set(found) == {1, 3} and found[3].widths == [3]
+    assert infer_fields(spark.createDataFrame([], "file_id long, line_no long, text string")).count() == 0
+
+
 def test_personal_columns(spark, sf001):
     rows = discovery.personal_column_detect(spark, sf001).collect()
     labelled = [r for r in rows if r.labelled_personal is not None]
