@@ -1,20 +1,23 @@
-"""Scores text by a character n-gram model of trusted text and rejects what reads unlike it.
+"""Scores text by a word n-gram model of trusted text and rejects what reads unlike it.
 
-The model is interpolated modified Kneser-Ney: the longest n-grams count as
-often as they occur, shorter ones by how many different characters precede
-them, and each count is discounted by one of three amounts. Counting, the
-discounts and the joins between the orders are Spark aggregates and joins over
-all trusted text.
+The model is interpolated modified Kneser-Ney over pairs of words: pairs count
+as often as they occur, single words by how many different words precede them,
+and each count is discounted by one of three amounts. Counts cover all trusted
+text and are Spark aggregates.
 
-A few characters show neither toxic words in good prose nor one word said over
-and over, so both count against a document too.
+The log probability of a text is a sum of one weight for each of its words and
+word pairs, so documents are scored by joining their n-grams to the model. What
+is frequent in the model would make hot keys; a bounded table of it is added up
+where the text is read, and only the rest is joined.
+
+Word pairs don't show toxic words in good prose, so these count against a
+document too, and so does one word said over and over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,57 +25,58 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatspark.llm.hashing import U64, Spans, signed
 from flatspark.llm.toxic_words import toxic_starts, toxicity
-from flatspark.sources.storage import materialize
+from flatspark.sources.storage import materialize, stored
 
-ORDER = 4  # four 16-bit characters make one 64-bit key
 HELD_OUT = 4  # one in so many trusted documents isn't counted and shows how new text of its language reads
-U64 = np.uint64
+START, END = 1, 2  # stand before and after the words of a text
+LOW = 2**32 - 1
+FILTER_BITS = 27
 
+# Bytes by kind: 0 parts words, 1 belongs to words, 2 is punctuation. All digits read as 0.
+_KIND = np.full(256, 2, np.uint8)
+_KIND[[9, 10, 11, 12, 13, 32]] = 0
+_KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+_BYTE = np.arange(256, dtype=np.uint8)
+_BYTE[48:58] = 48
 
-def characters(text: str) -> np.ndarray:
-    """16-bit codes of a text's characters; those beyond the basic plane are folded into its private-use area."""
-    data = text.encode("utf-16-le", "replace")
-    if len(data) == 2 * len(text):
-        codes = np.frombuffer(data, np.uint16)
-    else:
-        wide = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        codes = np.where(wide > 0xFFFF, 0xE000 + wide % 0x1900, wide).astype(np.uint16)
-    return np.where(codes == 0xFFFF, 0xFFFD, codes).astype(np.uint16)
 
+def tokens(text: str) -> np.ndarray:
+    """32-bit hashes of a text's words and runs of punctuation, in lower case, between ``START`` and ``END``."""
+    data = _BYTE[np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)]
+    kind = np.concatenate(([0], _KIND[data], [0]))
+    edges = np.flatnonzero(kind[1:] != kind[:-1])
+    starts, ends = edges[:-1], edges[1:]
+    there = kind[starts + 1] > 0
+    words = Spans(data).of(starts[there], ends[there]) >> U64(32) if there.any() else np.zeros(0, U64)
+    return np.concatenate(([U64(START)], np.maximum(words, U64(END + 1)), [U64(END)]))
 
-def windows(text: str, size: int = 1 << 19) -> Iterator[np.ndarray]:
-    """A key for every character, made of it (highest bits) and the three before it; spaces precede the text."""
-    codes = np.concatenate((np.full(ORDER - 1, 32, np.uint16), characters(text)))
-    for start in range(0, len(text), size):
-        part = np.ascontiguousarray(codes[start : start + size + ORDER - 1])
-        yield np.ndarray(len(part) - ORDER + 1, "<u8", part, strides=(2,)).copy()
 
+def pairs(words: np.ndarray) -> np.ndarray:
+    """Every word (low half) after the one before it (high half)."""
+    return (words[:-1] << U64(32)) | words[1:]
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the n-grams of a whole partition, so that each is shuffled once."""
-    known, counts, waiting, size = np.zeros(0, U64), np.zeros(0, np.int64), [], 0
 
-    def merge() -> None:
-        nonlocal known, counts
-        if waiting:
-            new, times = np.unique(np.concatenate(waiting), return_counts=True)
-            known, where = np.unique(np.concatenate((known, new)), return_inverse=True)
-            counts = np.bincount(where, np.concatenate((counts, times)), len(known)).astype(np.int64)
-            waiting.clear()
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of word pairs, added up over some million words before they are shuffled."""
 
+    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        known, times = np.unique(np.concatenate(waiting), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(signed(known)), pa.array(times)], ["gram", "n"])
+
+    waiting, size = [], 0
     for batch in batches:
         for text in batch.column("text"):
-            for keys in windows(text.as_py()):
-                waiting.append(keys)
-                size += len(keys)
-                if size > 2_000_000:
-                    merge()
-                    size = 0
-    merge()
-    text = known.tobytes().decode("utf-16-le", "replace")
-    grams = [text[i : i + ORDER] for i in range(0, len(text), ORDER)]
-    yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(counts)], ["gram", "n"])
+            words = tokens(text.as_py())
+            if len(words) > 2:
+                waiting.append(pairs(words))
+                size += len(words)
+            if size > 4_000_000:
+                yield counted(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield counted(waiting)
 
 
 def _discount(level: DataFrame) -> Column:
@@ -85,32 +89,42 @@ def _discount(level: DataFrame) -> Column:
     return amounts[F.least("n", F.lit(3)).cast("int") - 1]
 
 
-def kneser_ney(texts: DataFrame) -> DataFrame:
-    """Model ``gram, log_p, backoff`` of the column ``text``: n-grams of one to four characters.
+def kneser_ney(texts: DataFrame, small_vocabulary: int = 2_000_000) -> DataFrame:
+    """Model ``gram, n, weight`` of the column ``text``; null texts and those without words are ignored.
+
+    The weights of a text's n-grams add up to its log probability. They are its
+    word pairs, its words, ``START`` and ``END`` among them, and the empty
+    n-gram (0) once for each word and ``END``. An n-gram that the model lacks
+    weighs nothing. In detail: the empty n-gram has the log probability of a
+    word never seen; a word adds what its own differs by, and what is left for
+    unknown words after it; a known pair replaces both by its own probability.
 
-    ``log_p`` is the log probability of the n-gram's last character after the
-    others. ``backoff`` is added where an unknown character follows the n-gram
-    and the next shorter one is asked; null if nothing follows it. Spaces before
-    a text only have a ``backoff``. The row of the empty n-gram has the
-    probability of a character never seen.
+    The vocabulary is broadcast up to ``small_vocabulary`` words; beyond, Spark
+    chooses the joins.
     """
-    counted = texts.where(F.length("text") > 0).select("text").mapInArrow(_count_grams, "gram string, n long")
-    levels = {ORDER: materialize(counted.groupBy("gram").agg(F.sum("n").alias("n")))}
-    for k in range(ORDER - 1, 0, -1):
-        levels[k] = levels[k + 1].groupBy(F.substring("gram", 2, k).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    unseen = -F.log(F.count(F.lit(1)) + 1.0)
-    below = materialize(levels[1].agg(unseen.alias("log_p")).select(F.lit("").alias("gram"), "log_p"))
-    known, contexts = [below], []
-    for k in range(1, ORDER + 1):
-        level = levels[k].withColumns({"context": F.substring("gram", 1, k - 1), "cut": _discount(levels[k])})
-        totals = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("share"))
-        shorter = below.select(F.col("gram").alias("shorter"), F.exp("log_p").alias("lower"))
-        level = level.join(totals, "context").withColumn("shorter", F.substring("gram", 2, k - 1)).join(shorter, "shorter")
-        p = (F.col("n") - F.col("cut")) / F.col("total") + F.col("share") * F.col("lower")
-        below = materialize(level.select("gram", F.log(p).alias("log_p")))
-        known.append(below)
-        contexts.append(totals.select(F.col("context").alias("gram"), F.log("share").alias("backoff")))
-    return reduce(DataFrame.union, known).join(reduce(DataFrame.union, contexts), "gram", "full")
+    counted = texts.where("text IS NOT NULL").select("text").mapInArrow(_count_pairs, "gram long, n long")
+    counted = stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), "word-pairs")
+    before, word = F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(F.lit(LOW))
+    cut = _discount(counted)
+    contexts = counted.groupBy(before.alias("word")).agg(F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("share"))
+    words = materialize(counted.groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("n")))
+    cut_word = _discount(words)
+    size, total, left = words.agg(F.count(F.lit(1)), F.sum("n"), F.sum(cut_word)).first()
+    unseen = (left / total if size else 1.0) / (size + 1.0)
+    words = words.select("word", ((F.col("n") - cut_word) / F.lit(float(total or 1)) + F.lit(unseen)).alias("p"))
+    vocabulary = stored(words.join(contexts, "word", "full"), "vocabulary")
+    sized = F.broadcast if size <= small_vocabulary else lambda table: table
+    first = sized(vocabulary.where("total IS NOT NULL").select(F.col("word").alias("before"), "total", "share"))
+    second = sized(vocabulary.where("p IS NOT NULL").select("word", "p"))
+    known = counted.withColumns({"before": before, "word": word}).join(first, "before").join(second, "word")
+    rest = F.col("share") * F.col("p")
+    known = known.select("gram", "n", F.log(((F.col("n") - cut) / F.col("total") + rest) / rest).cast("float").alias("weight"))
+    alone = F.coalesce(F.log(F.col("p") / unseen), F.lit(0.0)) + F.coalesce(F.log("share"), F.lit(0.0))
+    single = vocabulary.select(F.col("word").alias("gram"), F.coalesce("total", F.lit(1)).alias("n"), alone.cast("float").alias("weight"))
+    empty = words.sparkSession.range(1).select(
+        F.lit(0).cast("long").alias("gram"), F.lit(2**62).alias("n"), F.lit(float(np.log(unseen))).cast("float").alias("weight")
+    )
+    return stored(known.union(single).union(empty), "language-model")
 
 
 class Table:
@@ -133,90 +147,92 @@ class Table:
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * U64(0x9E3779B97F4A7C15)) >> U64(64 - self.bits)).astype(np.int64)
 
-    def total(self, keys: np.ndarray) -> tuple[float, np.ndarray]:
-        """Sum of the values of known keys, and the places of the unknown ones."""
-        slots = self._slots(keys)
-        there, total, unknown, places = self.keys[slots], 0.0, [], None
-        while True:
-            hit = there == keys
-            total += float(self.values[slots[hit]].sum(dtype=np.float64)) if places is not None else float(
-                np.where(hit, self.values[slots], 0).sum(dtype=np.float64)
-            )
-            missed = np.flatnonzero(~hit)
-            empty = there[missed] == self.EMPTY
-            unknown.append(missed[empty] if places is None else places[missed[empty]])
-            on = missed[~empty]
-            if not len(on):
-                return total, np.concatenate(unknown)
-            places = on if places is None else places[on]
-            keys, slots = keys[on], (slots[on] + 1) & ((1 << self.bits) - 1)
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of every key, 0 if unknown, and the places of the unknown ones."""
+        slots, places = self._slots(keys), np.arange(len(keys))
+        out, unknown = np.zeros(len(keys), np.float64), []
+        while len(places):
             there = self.keys[slots]
+            hit, empty = there == keys[places], there == self.EMPTY
+            out[places[hit]] = self.values[slots[hit]]
+            unknown.append(places[empty])
+            on = ~(hit | empty)
+            places, slots = places[on], (slots[on] + 1) & ((1 << self.bits) - 1)
+        return out, np.concatenate(unknown) if unknown else places
+
+
+def _look_up(frequent: Broadcast, filled: Broadcast) -> Callable:
+    """Rows ``key, gram, share, usual``: the n-grams left to be joined, and once for each text what the others add up to."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, bits = frequent.value, filled.value
+        unseen = table.find(np.zeros(1, U64))[0][0]
+        waiting, size = [], 0
+        for batch in batches:
+            for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
+                words = tokens(text.as_py())
+                if len(words) == 2:
+                    continue
+                share = -1 / (len(words) - 1) / np.log(2)
+                grams = np.concatenate((pairs(words), words))
+                values, left = table.find(grams)
+                usual = share * (values.sum() + (len(words) - 1) * unseen)
+                grams = grams[left]
+                place = ((grams >> U64(32)) ^ ((grams & U64(LOW)) >> U64(32 - FILTER_BITS))) & U64(2**FILTER_BITS - 1)
+                grams = signed(grams[(bits[place >> U64(6)] >> (place & U64(63))) & U64(1) == 1])
+                # A text with nothing to join sends its key in place of an n-gram, with no weight.
+                waiting.append((key, grams, share, usual) if len(grams) else (key, np.array([key]), 0.0, usual))
+                size += max(1, len(grams))
+                if size > 500_000:
+                    yield rows(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield rows(waiting)
 
+    def rows(waiting: list[tuple]) -> pa.RecordBatch:
+        keys, grams, shares, usual = zip(*waiting)
+        sizes = np.array([len(g) for g in grams])
+        once = np.full(sizes.sum(), np.nan)
+        once[np.cumsum(sizes) - sizes] = usual
+        columns = [np.repeat(np.array(keys, np.int64), sizes), np.concatenate(grams), np.repeat(shares, sizes)]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(once, from_pandas=True)], ["key", "gram", "share", "usual"])
 
-class Shard:
-    """The part of a model that scores the characters whose code leaves ``own`` when divided by ``shards``."""
-
-    def __init__(self, model: pa.Table, shards: int, own: int) -> None:
-        self.shards, self.own = shards, own
-        grams = model["gram"].to_pylist()
-        log_p, backoff = model["log_p"].to_numpy(), model["backoff"].to_numpy()
-        lengths = np.array([len(g) for g in grams], int)
-        self.unseen = float(log_p[lengths == 0].sum())
-        self.known, self.after = {}, {}
-        for n in range(ORDER + 1):
-            at = np.flatnonzero(lengths == n)
-            codes = np.frombuffer("".join(grams[i] for i in at).encode("utf-16-le"), np.uint16).reshape(len(at), n)
-            keys = np.zeros(len(at), U64)
-            for i in range(n):
-                keys |= codes[:, i].astype(U64) << U64(16 * i)
-            self.known[n], self.after[n] = (
-                Table(keys[there], values[at][there]) for values in (log_p, backoff) for there in [~np.isnan(values[at])]
-            )
-
-    def log_probability(self, text: str) -> float:
-        total = 0.0
-        for keys in windows(text):
-            if self.shards > 1:
-                keys = keys[(keys >> U64(48)) % U64(self.shards) == U64(self.own)]
-            for n in range(ORDER, 0, -1):
-                found, left = self.known[n].total(keys >> U64(16 * (ORDER - n)) if n < ORDER else keys)
-                total, keys = total + found, keys[left]
-                if not len(keys):
-                    break
-                total += self.after[n - 1].total((keys & U64(2**48 - 1)) >> U64(16 * (ORDER - n)))[0]
-            total += len(keys) * self.unseen
-        return total
-
-
-def _scorer(shard: Broadcast) -> Callable:
-    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            rows = [t.as_py() for t in batch]
-            yield pa.array([shard.value.log_probability(t) if t else None for t in rows], pa.float64())
-
-    return score
-
-
-def surprise(text: Column, model: DataFrame, shard_grams: int = 2_000_000) -> Column:
-    """The bits per character of each whole text under the model; null for null and empty texts.
-
-    The n-grams are cut by their last character into shards of about
-    ``shard_grams``, so that what a task holds doesn't grow with the model. A
-    shard scores its own characters of a text; the parts add up.
-    """
-    shards = model.count() // shard_grams + 1
-    last = F.ascii(F.right("gram", F.lit(1)))
-    parts = []
-    for i in range(shards):
-        own = model.where((last % shards == i) | F.col("backoff").isNotNull() | (F.col("gram") == ""))
-        shard = model.sparkSession.sparkContext.broadcast(Shard(own.toArrow(), shards, i))
-        parts.append(F.arrow_udf(_scorer(shard), "double")(text))
-    return -reduce(add, parts) / F.length(text) / float(np.log(2))
+    return look_up
 
 
-def add_surprise(docs: DataFrame, model: DataFrame, shard_grams: int = 2_000_000) -> DataFrame:
-    """Add ``surprise`` of the column ``text`` to every document."""
-    return docs.withColumn("surprise", surprise(F.col("text"), model, shard_grams))
+def surprises(texts: DataFrame, model: DataFrame, frequent: int = 2_000_000) -> DataFrame:
+    """``key, surprise`` of every different text with words: its bits per word under the model.
+
+    ``key`` is the hash of the column ``text``. About ``frequent`` of the
+    model's most frequent n-grams reach the executors as a table, and a bit
+    filter of fixed size tells most of those that the model lacks; neither
+    grows with the data or changes a result.
+    """
+    sc = model.sparkSession.sparkContext
+    size = model.count()
+    least = model.agg(F.percentile_approx("n", F.lit(1 - frequent / size), F.lit(100_000))).first()[0] if size > frequent else 0
+    top = model.where(F.col("n") > least).select("gram", "weight").toArrow()
+    table = Table(top["gram"].to_numpy().view(U64), top["weight"].to_numpy())
+    rare = model.where(F.col("n") <= least).select("gram", "weight")
+    place = F.shiftrightunsigned("gram", 32).bitwiseXOR(F.shiftright(F.col("gram").bitwiseAND(F.lit(LOW)), 32 - FILTER_BITS))
+    place = place.bitwiseAND(F.lit(2**FILTER_BITS - 1))
+    bit = F.expr("shiftleft(1L, int(place & 63))")
+    filled = rare.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(2**FILTER_BITS // 64, U64)
+    bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(U64)
+    keyed = texts.where("text IS NOT NULL").select(F.xxhash64("text").alias("key"), "text")
+    sent = keyed.mapInArrow(_look_up(sc.broadcast(table), sc.broadcast(bits)), "key long, gram long, share double, usual double")
+    parts = sent.join(rare, "gram", "left").groupBy("key")
+    # Copies of a text each send their n-grams.
+    total = F.coalesce(F.sum(F.col("share") * F.col("weight")), F.lit(0.0)) + F.sum("usual")
+    return parts.agg((total / F.count("usual")).alias("surprise"))
+
+
+def add_surprise(docs: DataFrame, model: DataFrame, frequent: int = 2_000_000) -> DataFrame:
+    """Add ``surprise`` of the column ``text`` to every document; null for null texts and those without words."""
+    found = stored(surprises(docs, model, frequent), "surprises").withColumnRenamed("key", "_key")
+    docs = docs.drop("surprise")
+    return docs.withColumn("_text_key", F.xxhash64("text")).join(found, F.col("_text_key") == F.col("_key"), "left").drop("_key", "_text_key")
 
 
 def repeated(text: str) -> Column:
@@ -241,16 +257,16 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``labels`` has ``doc_id, quality, toxic``; null ids are in neither.
     """
     good = docs.join(trusted(labels).where(~held_out()), "doc_id", "left_semi")
-    return materialize(kneser_ney(good)), toxic_starts(docs, labels)
+    return kneser_ney(good), toxic_starts(docs, labels)
 
 
 def judge(docs: DataFrame, model: DataFrame, starts: DataFrame) -> DataFrame:
-    """Add ``surprise`` in bits per character, ``toxicity`` and the part ``repeated`` to every document."""
-    return add_surprise(docs, model).withColumns({"toxicity": toxicity(starts), "repeated": repeated("text")})
+    """Add ``surprise`` in bits per word, ``toxicity`` and the part ``repeated`` to every document."""
+    return add_surprise(docs.withColumns({"toxicity": toxicity(starts), "repeated": repeated("text")}), model)
 
 
 def accepted(
-    scored: DataFrame, known_good: DataFrame, keep: float = 0.998, slack: float = 0.15, least_toxicity: float = 5.0, least_repeated: float = 0.2
+    scored: DataFrame, known_good: DataFrame, keep: float = 0.998, slack: float = 0.5, least_toxicity: float = 5.0, least_repeated: float = 0.2
 ) -> Column:
     """Condition on ``lang, surprise, toxicity, repeated`` that a document reads like trusted ones of its language.
 
@@ -261,8 +277,8 @@ def accepted(
     the spread of the others. The other limits are the ``keep`` quantiles of a
     language's trusted documents, but ``least_toxicity`` and ``least_repeated``
     at least. A language without such documents, null included, has the limits
-    of all of them; without any, the surprise has no limit. Null and empty texts
-    say nothing and are never accepted.
+    of all of them; without any, the surprise has no limit. Null texts and
+    those without words say nothing and are never accepted.
     """
     known = scored.join(known_good, "doc_id", "left_semi").where("surprise IS NOT NULL")
     new = known.where(held_out())
