@@ -30,6 +30,7 @@ from flatspark.llm.toxic_words import toxic_starts, toxicity
 from flatspark.sources.storage import materialize, stored
 
 HELD_OUT = 4  # one in so many trusted documents isn't counted and shows how new text of its language reads
+SMALL = 2_000_000  # rows of a few numbers that may be broadcast; beyond, Spark chooses the join
 START, END = 1, 2  # stand before and after the words of a text
 LOW = 2**32 - 1
 FILTER_BITS = 27
@@ -42,6 +43,11 @@ _BYTE = np.arange(256, dtype=np.uint8)
 _BYTE[48:58] = 48
 
 
+def _sized(table: DataFrame, small: int = SMALL) -> DataFrame:
+    """Have a stored table broadcast if it is small, so that the other side of a join isn't shuffled."""
+    return F.broadcast(table) if table.count() <= small else table
+
+
 def tokens(text: str) -> np.ndarray:
     """32-bit hashes of a text's words and runs of punctuation, in lower case, between ``START`` and ``END``."""
     data = _BYTE[np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)]
@@ -89,7 +95,7 @@ def _discount(level: DataFrame) -> Column:
     return amounts[F.least("n", F.lit(3)).cast("int") - 1]
 
 
-def kneser_ney(texts: DataFrame, small_vocabulary: int = 2_000_000) -> DataFrame:
+def kneser_ney(texts: DataFrame, small_vocabulary: int = SMALL) -> DataFrame:
     """Model ``gram, n, weight`` of the column ``text``; null texts and those without words are ignored.
 
     The weights of a text's n-grams add up to its log probability. They are its
@@ -113,9 +119,8 @@ def kneser_ney(texts: DataFrame, small_vocabulary: int = 2_000_000) -> DataFrame
     unseen = (left / total if size else 1.0) / (size + 1.0)
     words = words.select("word", ((F.col("n") - cut_word) / F.lit(float(total or 1)) + F.lit(unseen)).alias("p"))
     vocabulary = stored(words.join(contexts, "word", "full"), "vocabulary")
-    sized = F.broadcast if size <= small_vocabulary else lambda table: table
-    first = sized(vocabulary.where("total IS NOT NULL").select(F.col("word").alias("before"), "total", "share"))
-    second = sized(vocabulary.where("p IS NOT NULL").select("word", "p"))
+    first = _sized(vocabulary.where("total IS NOT NULL").select(F.col("word").alias("before"), "total", "share"), small_vocabulary)
+    second = _sized(vocabulary.where("p IS NOT NULL").select("word", "p"), small_vocabulary)
     known = counted.withColumns({"before": before, "word": word}).join(first, "before").join(second, "word")
     rest = F.col("share") * F.col("p")
     known = known.select("gram", "n", F.log(((F.col("n") - cut) / F.col("total") + rest) / rest).cast("float").alias("weight"))
@@ -230,7 +235,7 @@ def surprises(texts: DataFrame, model: DataFrame, frequent: int = 2_000_000) ->
 
 def add_surprise(docs: DataFrame, model: DataFrame, frequent: int = 2_000_000) -> DataFrame:
     """Add ``surprise`` of the column ``text`` to every document; null for null texts and those without words."""
-    found = stored(surprises(docs, model, frequent), "surprises").withColumnRenamed("key", "_key")
+    found = _sized(stored(surprises(docs, model, frequent), "surprises").withColumnRenamed("key", "_key"))
     docs = docs.drop("surprise")
     return docs.withColumn("_text_key", F.xxhash64("text")).join(found, F.col("_text_key") == F.col("_key"), "left").drop("_key", "_text_key")
 
@@ -256,7 +261,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``labels`` has ``doc_id, quality, toxic``; null ids are in neither.
     """
-    good = docs.join(trusted(labels).where(~held_out()), "doc_id", "left_semi")
+    good = docs.join(_sized(materialize(trusted(labels).where(~held_out()))), "doc_id", "left_semi")
     return kneser_ney(good), toxic_starts(docs, labels)
 
 

@@ -35,7 +35,7 @@ def toxic_starts(docs: DataFrame, labels: DataFrame, sample: int = 10_000, least
     result is empty.
     """
     of = lambda label: labels.where(F.col("toxic") == label).select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    words = docs.select("doc_id", "text").join(of(1).union(of(0)), "doc_id").select(
+    words = docs.select("doc_id", "text").join(F.broadcast(of(1).union(of(0))), "doc_id").select(
         "toxic", F.xxhash64("doc_id").alias("doc"), F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1).alias("words")
     )
     after = F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before")))
