@@ -205,7 +205,7 @@ def _look_up(frequent: Broadcast, filled: Broadcast) -> Callable:
     return look_up
 
 
-def surprises(texts: DataFrame, model: DataFrame, frequent: int = 2_000_000) -> DataFrame:
+def surprises(texts: DataFrame, model: DataFrame, frequent: int = 1_000_000) -> DataFrame:
     """``key, surprise`` of every different text with words: its bits per word under the model.
 
     ``key`` is the hash of the column ``text``. About ``frequent`` of the
@@ -233,7 +233,7 @@ def surprises(texts: DataFrame, model: DataFrame, frequent: int = 2_000_000) ->
     return parts.agg((total / F.count("usual")).alias("surprise"))
 
 
-def add_surprise(docs: DataFrame, model: DataFrame, frequent: int = 2_000_000) -> DataFrame:
+def add_surprise(docs: DataFrame, model: DataFrame, frequent: int = 1_000_000) -> DataFrame:
     """Add ``surprise`` of the column ``text`` to every document; null for null texts and those without words."""
     found = _sized(stored(surprises(docs, model, frequent), "surprises").withColumnRenamed("key", "_key"))
     docs = docs.drop("surprise")
