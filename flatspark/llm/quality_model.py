@@ -30,7 +30,7 @@ from flatspark.llm.toxic_words import toxic_starts, toxicity
 from flatspark.sources.storage import materialize, stored
 
 HELD_OUT = 4  # one in so many trusted documents isn't counted and shows how new text of its language reads
-SMALL = 2_000_000  # rows of a few numbers that may be broadcast; beyond, Spark chooses the join
+SMALL = 500_000  # rows of a few numbers that may be broadcast; beyond, Spark chooses the join
 START, END = 1, 2  # stand before and after the words of a text
 LOW = 2**32 - 1
 FILTER_BITS = 27
