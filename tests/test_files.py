@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flatspark.layout import Layout
 from flatspark.operators.budget import scan_budget, split_cap
-from flatspark.plans.single_files import anonymize_csv_file, convert_fixed_width_files
+from flatspark.plans.single_files import anonymize_csv_file, anonymize_csv_files, convert_fixed_width_files
 from flatspark.sources.fixed_width import format_fixed_width, read_fixed_width, write_fixed_width
 from flatspark.sources.text_files import read_numbered_lines
 
@@ -169,3 +169,31 @@ def test_anonymize_csv_by_path(spark, tmp_path):
     )
     with pytest.raises(AnalysisException):
         anonymize_csv_file(spark, str(tmp_path / "p.csv"), str(tmp_path / "none"), columns=["missing"])
+
+
+def test_many_csv_files_in_one_job(spark, tmp_path):
+    # Made-up people; the second file is read in several splits.
+    source, out = tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    (source / "a b.csv").write_text('code,Address,first_name,last_name\n7,"1, Road",Ann,\n   \n8,,"""Bo""",Lee,more\n')
+    count = 120_000
+    (source / "long.csv").write_text("first_name,last_name,address\n" + "".join(f"n{i},Lee,Road\n" for i in range(count)))
+    (source / "other.csv").write_text("first_name,code\nAnn,7\n")
+    tracker, before = spark.sparkContext.statusTracker(), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.sparkContext.setJobGroup("many-files", "")
+    report = {r.file: r for r in anonymize_csv_files(spark, str(source), str(out), executor_memory="1m").collect()}
+    jobs = len(tracker.getJobIdsForGroup("many-files"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {f: (r.rows, r.missing) for f, r in report.items()} == {
+        "a b.csv": (2, []), "long.csv": (count, []), "other.csv": (0, ["address", "last_name"])
+    }
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before and jobs < 40
+    digest = lambda v: hashlib.sha256(v.encode()).hexdigest()
+    assert b"".join(_bytes(out / "csv" / "file=a b.csv" / "part=0")).decode() == (
+        f"code,Address,first_name,last_name\r\n7,{digest('1, Road')},{digest('Ann')},\r\n8,,{digest(chr(34) + 'Bo' + chr(34))},{digest('Lee')}\r\n"
+    )
+    parts = sorted((out / "csv" / "file=long.csv").iterdir(), key=lambda p: int(p.name[5:]))
+    texts = [b"".join(_bytes(p)).decode().splitlines() for p in parts]
+    assert len(parts) > 1 and all(t[0] == "first_name,last_name,address" for t in texts)
+    assert [line[:64] for t in texts for line in t[1:]] == [digest(f"n{i}") for i in range(count)]
+    assert sorted(p.name for p in (out / "csv").glob("file=*")) == ["file=a b.csv", "file=long.csv"]
