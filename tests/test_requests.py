@@ -1,5 +1,11 @@
 """Request jobs: outcomes, restarts and the split-cap setting."""
 
+import glob
+import os
+import time
+from datetime import date, datetime
+
+import pytest
 from pyspark.sql import functions as F
 
 from flatspark.plans import dispatch, generation, people_jobs
@@ -42,15 +48,20 @@ def test_a_failing_request_stops_no_other(spark, sf001, tmp_out, monkeypatch):
     bad = min(good)
 
     def failing(delivery, columns, folder):
-        if folder.rstrip("/csv").endswith(str(bad)):
+        if not delivery.requests.where(F.col("request_id") == bad).isEmpty():
             raise OSError("made up for the test")
         return anonymize(delivery, columns, folder)
 
     monkeypatch.setattr(dispatch, "anonymize_delivery", failing)
+    began = time.time()
     status = {r.request_id: r.status for r in dispatch.anonymize_csv_budgeted(spark, sf001, output_dir=f"{tmp_out}/one").collect()}
     assert {i for i, s in status.items() if s == "ok"} == good - {bad} and status[bad] == "failed"
     timings = {r.request_id: r for r in spark.read.parquet(f"{tmp_out}/one/timings").collect()}
-    assert timings[bad].error == "made up for the test" and len({t.seconds for t in timings.values()}) == len(good)
+    assert timings[bad].error == "made up for the test" and set(timings) == good
+    for i in good - {bad}:  # each has a time of its own, which ends when its last record was written
+        written = max(os.path.getmtime(p) for p in glob.glob(f"{tmp_out}/one/records/request_id={i}/part-*"))
+        assert timings[i].seconds > 0 and began < written - timings[i].seconds + 0.01
+    assert len({timings[i].seconds for i in good}) > 1
 
 
 def test_generation_goes_on_without_the_request_at_fault(spark, sf001, tmp_out, monkeypatch):
@@ -65,3 +76,32 @@ def test_generation_goes_on_without_the_request_at_fault(spark, sf001, tmp_out,
     monkeypatch.setattr(generation, "write_generated", failing)
     rest = generation.generate_round_trip(spark, sf001, f"{tmp_out}/rest").collect()
     assert sorted(rest) == sorted(r for r in whole if r.request_id != bad)
+
+
+@pytest.mark.parametrize("query", [dispatch.anonymize_csv_budgeted])
+def test_more_requests_need_no_more_jobs(spark, tmp_path, query):
+    # Two made-up files, requested again and again.
+    tables = {
+        "layouts": ([(1, "codes", ["a"], ["2"], "utf-8", "False", "utf-8", [])], "layout_id bigint, layout_name string, "
+            "column_names array<string>, offsets array<string>, fixed_width_encoding string, include_header string, "
+            "delimited_encoding string, personal_columns array<string>"),
+        "landed_files": ([(i, f"f{i}", kind, 1, "s", date(2026, 1, 1), datetime(2026, 1, 1)) for i, kind in ((1, "csv"), (2, "fixed_width"))],
+            "file_id bigint, path string, file_format string, layout_id bigint, source_system string, business_date date, received_at timestamp_ntz"),
+        "fw_lines": ([(2, 1, b"ab", "\n"), (2, 2, b"cd", "\n")], "file_id bigint, line_no bigint, raw binary, line_end string"),
+        "person_lines": ([(1, 1, "person_id,first_name,last_name,address"), (1, 2, "7,Ann,Lee,Road")], "file_id bigint, line_no bigint, line string"),
+    }
+    kinds = (("anonymize_csv", 1, None), ("fixed_width_to_csv", 2, None), ("generate_round_trip", None, 3))
+
+    def jobs(requests):
+        folder = tmp_path / str(requests)
+        rows = [(i, *kinds[i % 3][:2], 1, kinds[i % 3][2], 5, "1g", 1, datetime(2026, 1, 1)) for i in range(requests)]
+        schema = "request_id bigint, job_name string, file_id bigint, layout_id bigint, num_records bigint, seed bigint, " \
+            "executor_memory string, num_executors int, requested_at timestamp_ntz"
+        for name, (data, columns) in {**tables, "run_requests": (rows, schema)}.items():
+            spark.createDataFrame(data, columns).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        found = query(spark, str(folder), str(folder / "out")).collect()
+        assert {r.status for r in found} == {"ok"} and len(found) == requests // (3 if "rows" in found[0] else 1)
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before
+
+    assert jobs(90) < jobs(6) + 30
