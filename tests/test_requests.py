@@ -78,7 +78,7 @@ def test_generation_goes_on_without_the_request_at_fault(spark, sf001, tmp_out,
     assert sorted(rest) == sorted(r for r in whole if r.request_id != bad)
 
 
-@pytest.mark.parametrize("query", [dispatch.anonymize_csv_budgeted])
+@pytest.mark.parametrize("query", [dispatch.anonymize_csv_budgeted, dispatch.job_request_dispatch])
 def test_more_requests_need_no_more_jobs(spark, tmp_path, query):
     # Two made-up files, requested again and again.
     tables = {
