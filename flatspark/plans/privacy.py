@@ -12,7 +12,7 @@ from flatspark.functions.text import strip_ws
 from flatspark.operators.people import current_records, hash_personal
 from flatspark.plans.fixed_width_jobs import fixed_width_scan, plan_conversion
 from flatspark.plans.people_jobs import _valid_with_files, plan_people
-from flatspark.sources.storage import materialize
+from flatspark.sources.storage import stored
 from flatspark.sources.tables import Landing
 
 
@@ -106,36 +106,42 @@ def cross_format_pseudonym_match(spark: SparkSession, data_dir: str) -> DataFram
 def person_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group person ids linked, directly or through others, by a shared email address.
 
-    Connected components by minimum-label propagation on the person-email
-    graph, with pointer jumping: each round gives every email the smallest
-    label among its persons, every person the smallest label among its
-    emails, and then every person the label of its label. Labels are always
-    person ids of the same component, so the jump is safe and long chains
-    collapse in few rounds. Rounds run until no label changes; each round is
-    a few grouped aggregates and joins, checkpointed to keep lineage short.
+    An email address of several persons links each of them to the smallest one,
+    their hub; addresses of a single person link nobody and are left out, as are
+    persons without links. Connected components then come from minimum-label
+    propagation on the person-hub graph, with pointer jumping: each round gives
+    every hub the smallest label among its persons, every person the smallest
+    label among its hubs, and then every person the label of its label. Labels
+    are always person ids of the same component, so the jump is safe and long
+    chains collapse in few rounds. Rounds run until no label changes.
     """
     v = _valid_with_files(plan_people(Landing(spark, data_dir)), require_updated_at=False)
-    persons = v.select("person_id").distinct()
-    email = F.lower(F.trim(F.col("email")))
-    edges = materialize(
-        v.select("person_id", email.alias("email")).filter(F.col("email").isNotNull()).distinct()
-    )
-    labels = materialize(persons.select("person_id", F.col("person_id").alias("label")))
+    pairs = stored(v.select("person_id", F.lower(F.trim(F.col("email"))).alias("email")).distinct(), "person-emails")
+    edges = stored(shared_addresses(pairs), "person-links")
+    labels = stored(edges.select("person_id", F.col("person_id").alias("label")).distinct(), "person-labels")
     while True:
-        by_email = edges.join(labels, "person_id").groupBy("email").agg(F.min("label").alias("elabel"))
-        proposed = edges.join(by_email, "email").groupBy("person_id").agg(F.min("elabel").alias("plabel"))
-        step = labels.join(proposed, "person_id", "left").select(
-            "person_id", F.least("label", F.coalesce("plabel", "label")).alias("label"), F.col("label").alias("old")
+        by_hub = edges.join(labels, "person_id").groupBy("hub").agg(F.min("label").alias("hlabel"))
+        proposed = edges.join(by_hub, "hub").groupBy("person_id").agg(F.min("hlabel").alias("plabel"))
+        step = labels.join(proposed, "person_id").select(
+            "person_id", F.least("label", "plabel").alias("label"), F.col("label").alias("old")
         )
         hop = step.select(F.col("person_id").alias("label"), F.col("label").alias("hop"))
-        new = materialize(
+        new = stored(
             step.join(hop, "label", "left").select(
                 "person_id", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
-            )
+            ),
+            "person-labels",
         )
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new.drop("old")
-        if changed == 0:
+        if new.filter(F.col("label") != F.col("old")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("person_id", F.col("label").alias("component"), "size")
+    linked = labels.join(sizes, "label").select("person_id", F.col("label").alias("component"), "size")
+    alone = pairs.select("person_id").distinct().join(labels, "person_id", "left_anti")
+    return linked.union(alone.select("person_id", "person_id", F.lit(1).cast("bigint")))
+
+
+def shared_addresses(pairs: DataFrame) -> DataFrame:
+    """``person_id, hub`` for every person in ``person_id, email`` who shares an address; the hub is its smallest person."""
+    hubs = pairs.where("email IS NOT NULL").groupBy("email").agg(F.min("person_id").alias("hub"), F.max("person_id").alias("last"))
+    return pairs.join(hubs.where("hub < last").drop("last"), "email").select("person_id", "hub").distinct()

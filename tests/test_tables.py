@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from flatspark.plans import exports, fixed_width_jobs, payroll, people_jobs, people_tables, reports
+from flatspark.plans import exports, fixed_width_jobs, payroll, people_jobs, people_tables, privacy, reports
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -120,3 +120,10 @@ def test_events_file_keeps_line_breaks(spark, tmp_path):
     assert b"".join(p.read_bytes() for p in parts) == (
         b'event_id,ts,user_id,event_type,value,props\r\n1,2026-01-01 00:00:00.000000,2,a,1.000000,"x\ny"\r\n'
     )
+
+
+def test_only_shared_addresses_link_persons(spark):
+    # made-up persons
+    pairs = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c"), (5, None), (6, None)]
+    links = privacy.shared_addresses(spark.createDataFrame(pairs, "person_id long, email string"))
+    assert sorted(map(tuple, links.collect())) == [(1, 1), (2, 1), (2, 2), (3, 2)]
