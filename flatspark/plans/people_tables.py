@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from flatspark.functions.hashing import pseudonymize
+from flatspark.functions.hashing import DEFAULT_PERSONAL_COLUMNS, pseudonymize
 from flatspark.operators.ordering import prior_in_group
 from flatspark.operators.people import CURRENT_COLUMNS, PEOPLE_COLUMNS, current_records, hash_personal
 from flatspark.plans.people_jobs import _valid_with_files, plan_people
@@ -54,6 +54,8 @@ def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     updates is spread over tasks.
     """
     updates = hash_personal(_valid_with_files(plan_people(Landing(spark, data_dir))))
+    # As bytes, digests take half the room wherever states are sorted and stored.
+    updates = updates.withColumns({c: F.unhex(c) for c in DEFAULT_PERSONAL_COLUMNS})
     best = F.max(F.struct("received_at", "file_id", "line_no", F.struct(*CURRENT_COLUMNS).alias("state")))
     states = updates.groupBy("person_id", "updated_at").agg(best["state"].alias("state"))
     states = prior_in_group(states, ["person_id"], ["updated_at"], "state", "last", "before")
@@ -63,9 +65,10 @@ def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = prior_in_group(starts, ["person_id"], ["valid_from"], "one", "sum", "earlier")
     numbered = numbered.withColumn("version", (F.coalesce("earlier", F.lit(0)) + 1).cast("int"))
     following = numbered.select("person_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
-    return numbered.join(following, ["person_id", "version"], "left").select(
+    versions = numbered.join(following, ["person_id", "version"], "left").select(
         "person_id", "version", "state.*", "valid_from", "valid_to"
     )
+    return versions.withColumns({c: F.lower(F.hex(c)) for c in DEFAULT_PERSONAL_COLUMNS})
 
 
 def people_k_anonymous_release(

@@ -122,6 +122,21 @@ def test_events_file_keeps_line_breaks(spark, tmp_path):
     )
 
 
+def test_history_keeps_digests_as_bytes_until_the_end(spark, sf001, monkeypatch):
+    sorted_frames, original = [], people_tables.prior_in_group
+
+    def seen(df, *args):
+        sorted_frames.append(df)
+        return original(df, *args)
+
+    monkeypatch.setattr(people_tables, "prior_in_group", seen)
+    first = people_tables.person_history(spark, sf001).where("first_name IS NOT NULL").first()
+    assert len(first.first_name) == 64 and first.first_name == first.first_name.lower()
+    for df in sorted_frames:
+        types = {f.name: f.dataType.typeName() for f in df.schema["state"].dataType}
+        assert {types[c] for c in ("first_name", "last_name", "address")} == {"binary"}
+
+
 def test_only_shared_addresses_link_persons(spark):
     # made-up persons
     pairs = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c"), (5, None), (6, None)]
