@@ -65,3 +65,13 @@ def test_scattered_numbers_and_exact_shares(spark):
     assert 0.45 < rising < 0.55
     halves = [sum(r.c3 for r in half) / len(half) for half in (rows[:2000], rows[2000:])]
     assert abs(halves[0] - halves[1]) < 0.02
+
+
+def test_records_are_made_in_the_order_of_their_file(spark):
+    # so that writing them needs neither a shuffle of whole records nor a second round of making them
+    requests = spark.createDataFrame([(2, 5, 45_000), (1, None, 25_000)], "request_id long, seed long, num_records long")
+    places = generation.generate_records(requests).select("request_id", "record_no", F.spark_partition_id().alias("part"))
+    key = F.struct("request_id", "record_no")
+    ranges = places.groupBy("part").agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("n")).orderBy("part").collect()
+    assert len(ranges) > 3 and sum(r.n for r in ranges) == 70_000
+    assert all(tuple(a.last) < tuple(b.first) for a, b in zip(ranges, ranges[1:]))
