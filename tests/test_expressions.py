@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from flatspark.functions.charset import cp1252_encodable, decode_line, encode_cp1252
+from flatspark.functions.charset import cp1252_encodable, decode_cp1252, decode_line, encode_cp1252
 from flatspark.functions.csv import csv_record, csv_record_from_array, csv_tokens, csv_values, has_unclosed_quote
 from flatspark.functions.hashing import sha256_hex
 from flatspark.functions.text import WHITESPACE, pad_right, strip_ws
+from flatspark.operators.fixed_width import split_fields
 
 
 def test_whitespace_matches_python(spark):
@@ -86,3 +87,11 @@ def test_sha256_digests(spark):
         "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855",
         None,
     ]
+
+
+def test_a_line_is_decoded_once_however_many_fields_it_has(spark, capsys):
+    row = spark.createDataFrame([(b" a\xe4\x80 b,c ", [1, 5], [4, 5])], "raw binary, starts array<int>, widths array<int>")
+    cut = row.withColumn("text", decode_cp1252(F.col("raw"))).select(split_fields(F.col("text"), F.col("starts"), F.col("widths")).alias("f"))
+    assert cut.first().f == ["aä€", "b,c"]
+    cut.explain()
+    assert "substring(lambda" in (plan := capsys.readouterr().out) and "substring(CASE" not in plan

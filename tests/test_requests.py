@@ -2,6 +2,7 @@
 
 import glob
 import os
+import threading
 import time
 from datetime import date, datetime
 
@@ -22,6 +23,19 @@ def test_dispatch_restart_skips_finished(spark, sf001, tmp_out):
     assert statuses <= {"ok", "bad_memory", "no_file", "rejected"}
 
 
+def test_kinds_of_requests_run_side_by_side(spark, sf001, tmp_out, monkeypatch):
+    together = threading.Barrier(3, timeout=60)  # each kind waits until all have begun
+
+    def waiting(original):
+        return lambda *args: together.wait() is not None and original(*args)
+
+    for name in ("anonymize_delivery", "convert_delivery", "round_trip"):
+        monkeypatch.setattr(dispatch, name, waiting(getattr(dispatch, name)))
+    found = dispatch.job_request_dispatch(spark, sf001, output_dir=tmp_out).collect()
+    assert {r.job_name for r in found if r.status == "ok"} == {"fixed_width_to_csv", "anonymize_csv", "generate_round_trip"}
+    assert "failed" not in {r.status for r in found}
+
+
 def test_budgeted_rows_match_anonymized_records(spark, sf001, tmp_out):
     key = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(key)
