@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatspark.functions.csv import csv_record_from_array, csv_tokens, has_unclosed_quote, with_csv_values
-from flatspark.functions.text import WHITESPACE, strip_ws
+from flatspark.functions.text import WHITESPACE, computed_once, strip_ws
 from flatspark.operators.fixed_width import decoded_lines, fixed_width_files
 from flatspark.operators.layouts import layout_catalog
 from flatspark.operators.ordering import prior_in_group
@@ -22,19 +22,21 @@ KINDS = {"digit": "[0-9]", "upper": r"\p{Lu}", "lower": r"\p{Ll}", "space": " "}
 
 def value_form(value: Column) -> Column:
     """Kinds of a value's first character and of its last one before the padding; '' if it is all padding."""
-    kind = lambda before, after: F.coalesce(*[F.when(value.rlike(before + p + after), F.lit(k)) for k, p in KINDS.items()], F.lit("other"))
-    return F.when(F.rtrim(value) == "", F.lit("")).otherwise(F.concat_ws("-", kind("^", ""), kind("", r" *\z")))
+    kind = lambda c: F.coalesce(*[F.when(c.rlike(p), F.lit(k)) for k, p in KINDS.items()], F.lit("other"))
+    filled = F.rtrim(value)
+    return F.when(filled == "", F.lit("")).otherwise(F.concat_ws("-", kind(F.substring(value, 1, 1)), kind(F.substring(filled, -1, 1))))
 
 
 def cut_fields_at(text: Column, starts: Column, widths: Column, wide: Column | None = None, excess: Column | None = None) -> Column:
     """Unstripped fields of a line; from the ``wide``-th (from 1), ``excess`` characters wider, all later ones move on."""
-    def field(p: Column, i: Column) -> Column:
+    def field(t: Column, p: Column, i: Column) -> Column:
         if wide is None:
-            return F.substring(text, p["s"], p["w"])
+            return F.substring(t, p["s"], p["w"])
         moved = F.when(i + 1 > wide, excess).otherwise(F.lit(0))
-        return F.substring(text, p["s"] + moved, p["w"] + F.when(i + 1 == wide, excess).otherwise(F.lit(0)))
+        return F.substring(t, p["s"] + moved, p["w"] + F.when(i + 1 == wide, excess).otherwise(F.lit(0)))
 
-    return F.transform(F.arrays_zip(starts.alias("s"), widths.alias("w")), field)
+    places = F.arrays_zip(starts.alias("s"), widths.alias("w"))
+    return computed_once(text, lambda t: F.transform(places, lambda p, i: field(t, p, i)))
 
 
 def _numbered_forms(fields: Column) -> Column:

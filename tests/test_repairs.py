@@ -93,3 +93,8 @@ def test_planted_shifts_are_named(spark):
     )
     got = {r.line_no: (r.excess, r.field_no, r.fields) for r in repairs.repair_shifted(lines).collect()}
     assert got == {900: (5, 2, ["00900", "ab    long", "42", "Xy"]), 901: (2, 1, ["0090007", "ab", "42", "Xy"]), 902: (2, None, None)}
+
+
+def test_padding_is_no_part_of_a_form(spark):
+    values = spark.createDataFrame([("Ab;",), ("Ab;  ",), (" b7 ",), ("   ",)], "v string")
+    assert [r[0] for r in values.select(repairs.value_form(F.col("v"))).collect()] == ["upper-other", "upper-other", "space-digit", ""]
