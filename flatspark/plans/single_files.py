@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from flatspark.functions.charset import UTF_8, cp1252_encodable, decode_line
 from flatspark.functions.csv import csv_record, csv_record_from_array, quote_field, with_csv_values
 from flatspark.functions.hashing import DEFAULT_PERSONAL_COLUMNS, sha256_hex
-from flatspark.functions.text import strip_ws
+from flatspark.functions.text import computed_once
 from flatspark.layout import Layout
 from flatspark.operators.budget import scan_budget, split_cap
+from flatspark.operators.fixed_width import split_fields
 from flatspark.sources.delimited import header_record, read_csv_values
 from flatspark.sources.storage import stored
 from flatspark.sources.text_files import read_lines_below_header, read_numbered_lines, write_lines
@@ -33,18 +34,18 @@ def convert_fixed_width_files(spark: SparkSession, path: str | Sequence[str], la
     """
     lines = read_numbered_lines(spark, path)
     text, ok = decode_line(F.col("value").cast("binary"), F.lit(layout.encoding))
-    fields = F.array(*[strip_ws(F.substring(text, s, w)) for s, w in zip(layout.starts, layout.widths)])
-    record = csv_record_from_array(fields)
-    fits = F.lit(True) if layout.csv_encoding == UTF_8 else cp1252_encodable(record)
+    fields = split_fields(text, F.lit(list(layout.starts)), F.lit(list(layout.widths)))
+    record = computed_once(fields, csv_record_from_array)
+    fits = F.lit(True) if layout.csv_encoding == UTF_8 else cp1252_encodable(F.col("csv_record"))
     every = stored(
         lines.select(
             F.url_decode(F.element_at(F.split("file_path", "/"), -1)).alias("file"), F.col("line_no").alias("record_no"),
             (F.lit(layout.header) & (F.col("line_no") == 1)).alias("is_header"), record.alias("csv_record"),
-            ok.alias("_ok"), fits.alias("_fits"),
+            ok.alias("_ok"),
         ),
         "converted-files",
     )
-    reason = F.when(~F.bool_and("_ok"), F.lit("undecodable")).when(~F.bool_and("_fits"), F.lit("unmappable"))
+    reason = F.when(~F.bool_and("_ok"), F.lit("undecodable")).when(~F.bool_and(fits), F.lit("unmappable"))
     rejected = stored(every.groupBy("file").agg(reason.alias("reason")).filter("reason IS NOT NULL"), "rejected-files")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     rows = every.join(rejected, "file", "left_anti").select("file", "record_no", "is_header", "csv_record")
