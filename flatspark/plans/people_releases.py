@@ -28,12 +28,11 @@ def people_single_file_export(spark: SparkSession, data_dir: str, output_dir: st
     order = ["received_at", "file_id", "line_no"]
     rows = people.select("source", *order, record.alias("csv_record")).withColumn("taken", F.octet_length("csv_record").cast("long") + 2)
     header = ",".join(PEOPLE_COLUMNS)
-    placed = stored(prior_in_group(rows, ["source"], order, "taken", kind="sum", name="before"), "placed-records")
-    write_single_files(placed, f"{out}/files", "source", order, "csv_record", header)
-    index = placed.select(
-        "source", "file_id", "line_no", (F.coalesce("before", F.lit(0)) + len(header) + 2).alias("byte_start"),
-        (F.col("taken") - 2).alias("byte_length"),
-    )
+    start = (F.coalesce("before", F.lit(0)) + len(header) + 2).alias("byte_start")
+    placed = prior_in_group(rows, ["source"], order, "taken", kind="sum", name="before").select("source", "file_id", "line_no", "csv_record", start, "taken")
+    placed = stored(placed, "placed-records")
+    write_single_files(placed, f"{out}/files", "source", "byte_start", "csv_record", header)
+    index = placed.select("source", "file_id", "line_no", "byte_start", (F.col("taken") - 2).alias("byte_length"))
     index.write.mode("overwrite").parquet(f"{out}/index")
     return spark.read.parquet(f"{out}/index")
 

@@ -4,6 +4,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import DataFrame
 
 from flatspark.operators.people import PEOPLE_COLUMNS
 from flatspark.plans import people_jobs, people_releases
@@ -41,6 +42,17 @@ def test_every_record_is_found_by_its_index(spark, sf001, tmp_out, monkeypatch,
         assert at == len(data)
 
 
+def test_several_tasks_write_one_file(spark, tmp_out, monkeypatch):
+    """No task gets a whole file on a mounted disk. The file replaces one that was written elsewise, with checksums."""
+    lines = lambda count: spark.range(count, numPartitions=7).selectExpr("'a 1' AS k", "4 + id * 7 AS at", "lpad(id, 5, '0') AS line")
+    with monkeypatch.context() as patch:
+        patch.setattr(single_files, "mounted_path", lambda *_: None)
+        single_files.write_single_files(lines(5000), tmp_out, "k", "at", "line", "no")
+    monkeypatch.setattr(DataFrame, "repartition", None)
+    single_files.write_single_files(lines(4000), tmp_out, "k", "at", "line", "no")
+    assert spark.read.text(f"{tmp_out}/a 1.csv", wholetext=True).head()[0] == "no\r\n" + "".join(f"{n:05d}\r\n" for n in range(4000))
+
+
 def test_withdrawn_persons_leave_every_delivery(spark, tmp_path):
     header = ",".join(PEOPLE_COLUMNS)
     line = lambda person, updated, flag: f"{person},Ann,Lee,Road,,,,,,,,{updated},{flag}"
