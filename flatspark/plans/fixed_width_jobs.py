@@ -197,15 +197,16 @@ def line_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Every suspicious non-header line with its first reason; written with its raw bytes.
 
     Reasons in order: undecodable, blank, header_copy, short, long (long ignores
-    trailing whitespace).
+    trailing whitespace). Lines pass by unsorted; only suspicious ones are
+    compared with each other, to drop those that landed twice.
     """
     land = Landing(spark, data_dir)
     files = fixed_width_files(land.landed_files, layout_catalog(land.layouts))
-    d = decoded_lines(land.fw_lines, files)
+    d = decoded_lines(land.fw_lines, files, unique=False)
     heads = d.filter(F.col("header_on") & (F.col("line_no") == 1)).select(
         "file_id", F.col("text").alias("header_text")
-    )
-    body = join_files(d.filter(~(F.col("header_on") & (F.col("line_no") == 1))), heads, "left")
+    ).distinct()
+    body = join_files(d.filter(~(F.col("header_on") & (F.col("line_no") == 1))), heads.hint("shuffle_hash"), "left")
     chars = F.col("chars")
     trimmed_chars = F.length(F.rtrim(F.col("text"), F.lit(WHITESPACE)))
     reason = (
@@ -218,7 +219,7 @@ def line_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     q = body.select("file_id", "line_no", "raw", reason.alias("reason"), chars.cast("int").alias("chars")).filter(
         F.col("reason").isNotNull()
     )
-    q = materialize(q)
+    q = materialize(q.distinct())
     out = output_dir or job_dir(spark, "line_quarantine", data_dir)
     q.write.mode("overwrite").parquet(f"{out}/quarantine")
     return q.drop("raw")

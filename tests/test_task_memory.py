@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from flatspark.operators.fixed_width import unique_lines
+from flatspark.plans import fixed_width_jobs
 
 
 def test_lines_pass_by_their_files_unsorted(spark, capsys):
@@ -12,3 +13,20 @@ def test_lines_pass_by_their_files_unsorted(spark, capsys):
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     assert found.count() == 50
+
+
+def test_only_suspicious_lines_are_compared(spark, tmp_path, monkeypatch):
+    """Lines that landed twice are quarantined once, without a comparison of all lines."""
+    layout = [(1, "l", ["a", "b"], ["2", "2"], ["a"], "utf-8", "true")]
+    spark.createDataFrame(
+        layout, "layout_id long, layout_name string, column_names array<string>, offsets array<string>, personal_columns array<string>, fixed_width_encoding string, include_header string"
+    ).write.parquet(f"{tmp_path}/layouts.parquet")
+    spark.sql(
+        "SELECT 5L AS file_id, 'p' AS path, 'fixed_width' AS file_format, 1L AS layout_id, 's' AS source_system, current_date() AS business_date, current_timestamp() AS received_at"
+    ).write.parquet(f"{tmp_path}/landed_files.parquet")
+    texts = [b"a b ", b"1 2 ", b"", b"a b ", b"1", b"1 2 3", b"\xff"]  # made-up lines, the last one corrupted
+    rows = [(5, n, text, "\n") for n, text in enumerate(texts, 1)] * 2
+    spark.createDataFrame(rows, "file_id long, line_no long, raw binary, line_end string").write.parquet(f"{tmp_path}/fw_lines.parquet")
+    monkeypatch.setattr("flatspark.operators.fixed_width.unique_lines", None)
+    got = fixed_width_jobs.line_quarantine(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted((r.line_no, r.reason) for r in got.collect()) == [(3, "blank"), (4, "header_copy"), (5, "short"), (6, "long"), (7, "undecodable")]
