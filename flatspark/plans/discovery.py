@@ -9,7 +9,10 @@ leaves an aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +45,14 @@ def _type_checks(v: Column) -> dict[str, Column]:
     }
 
 
+def _one_of_each_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch with one row per kind of value: the smallest value ``one`` and the number ``n`` of them."""
+    for batch in batches:
+        kinds = [name for name in batch.schema.names if name != "one"]
+        found = pa.Table.from_batches([batch]).group_by(kinds).aggregate([("one", "min"), ("one", "count")])
+        yield from found.rename_columns([*kinds, "one", "n"]).combine_chunks().to_batches()
+
+
 def infer_types(cells: DataFrame) -> DataFrame:
     """The type that the CSV reader's inference gives each column: ``column_name, inferred_type, values, <type>_values``.
 
@@ -60,10 +71,10 @@ def infer_types(cells: DataFrame) -> DataFrame:
         checks["double"], F.lit("d")
     ).when(checks["date"] | checks["timestamp"] | checks["boolean"] | v.rlike("^[0-9].*[0-9Z]$"), F.left(shape, F.lit(40))).otherwise(F.lit("text"))
     names = [f"{t}_values" for t in checks]
-    grouped = cells.where(v.isNotNull()).groupBy("column_name", plain.alias("plain"), *[c.alias(t) for t, c in checks.items()]).agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("one")
-    )
-    grouped = materialize(grouped)
+    # Texts are sorted to find the smallest of a kind, so each batch is first brought down to its few kinds.
+    kinds = cells.where(v.isNotNull()).select("column_name", plain.alias("plain"), *[c.alias(t) for t, c in checks.items()], v.alias("one"))
+    few = kinds.mapInArrow(_one_of_each_kind, kinds.withColumn("n", F.lit(0).cast("long")).schema)
+    grouped = materialize(few.groupBy("column_name", "plain", *checks).agg(F.sum("n").alias("n"), F.min("one").alias("one")))
     few = {r["column_name"]: r["ones"] for r in grouped.groupBy("column_name").agg(F.collect_set("one").alias("ones")).collect()}
     spark = cells.sparkSession
     inferred = {}

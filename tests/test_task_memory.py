@@ -1,9 +1,10 @@
 """What a task holds in memory doesn't grow with the lines that it reads."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from flatspark.operators.fixed_width import unique_lines
-from flatspark.plans import fixed_width_jobs
+from flatspark.plans import discovery, fixed_width_jobs
 
 
 def test_lines_pass_by_their_files_unsorted(spark, capsys):
@@ -30,3 +31,9 @@ def test_only_suspicious_lines_are_compared(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("flatspark.operators.fixed_width.unique_lines", None)
     got = fixed_width_jobs.line_quarantine(spark, str(tmp_path), str(tmp_path / "out"))
     assert sorted((r.line_no, r.reason) for r in got.collect()) == [(3, "blank"), (4, "header_copy"), (5, "short"), (6, "long"), (7, "undecodable")]
+
+
+def test_a_batch_of_values_comes_down_to_its_kinds():
+    batch = pa.RecordBatch.from_pydict({"column_name": ["c"] * 900, "plain": ["n1", "n1", None] * 300, "one": [str(n % 9) for n in range(900)]})
+    rows = [r for b in discovery._one_of_each_kind([batch]) for r in b.to_pylist()]
+    assert rows == [{"column_name": "c", "plain": "n1", "one": "0", "n": 600}, {"column_name": "c", "plain": None, "one": "2", "n": 300}]
