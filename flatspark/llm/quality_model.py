@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from flatspark.llm.hashing import U64, Spans, signed
 from flatspark.llm.toxic_words import toxic_starts, toxicity
-from flatspark.sources.storage import materialize, stored
+from flatspark.sources.storage import freed_shuffles, materialize, stored, stored_in_parts, stored_meanwhile
 
 HELD_OUT = 4  # one in so many trusted documents isn't counted and shows how new text of its language reads
 SMALL = 500_000  # rows of a few numbers that may be broadcast; beyond, Spark chooses the join
 START, END = 1, 2  # stand before and after the words of a text
 LOW = 2**32 - 1
+PARTS = 4  # n-grams are joined in so many steps, and the disk holds one step's shuffle at a time
 FILTER_BITS = 27
 
 # Bytes by kind: 0 parts words, 1 belongs to words, 2 is punctuation. All digits read as 0.
@@ -109,7 +110,12 @@ def kneser_ney(texts: DataFrame, small_vocabulary: int = SMALL) -> DataFrame:
     chooses the joins.
     """
     counted = texts.where("text IS NOT NULL").select("text").mapInArrow(_count_pairs, "gram long, n long")
-    counted = stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), "word-pairs")
+    with stored_meanwhile(counted.groupBy("gram").agg(F.sum("n").alias("n")), "word-pairs") as counted:
+        return _weights(counted, small_vocabulary)
+
+
+def _weights(counted: DataFrame, small_vocabulary: int) -> DataFrame:
+    """The model of counted word pairs ``gram, n``."""
     before, word = F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(F.lit(LOW))
     cut = _discount(counted)
     contexts = counted.groupBy(before.alias("word")).agg(F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("share"))
@@ -121,15 +127,16 @@ def kneser_ney(texts: DataFrame, small_vocabulary: int = SMALL) -> DataFrame:
     vocabulary = stored(words.join(contexts, "word", "full"), "vocabulary")
     first = _sized(vocabulary.where("total IS NOT NULL").select(F.col("word").alias("before"), "total", "share"), small_vocabulary)
     second = _sized(vocabulary.where("p IS NOT NULL").select("word", "p"), small_vocabulary)
-    known = counted.withColumns({"before": before, "word": word}).join(first, "before").join(second, "word")
     rest = F.col("share") * F.col("p")
-    known = known.select("gram", "n", F.log(((F.col("n") - cut) / F.col("total") + rest) / rest).cast("float").alias("weight"))
+    known = counted.withColumns({"before": before, "word": word})
+    known = [known.where(F.pmod("word", F.lit(PARTS)) == i).join(first, "before").join(second, "word") for i in range(PARTS)]
+    known = [part.select("gram", "n", F.log(((F.col("n") - cut) / F.col("total") + rest) / rest).cast("float").alias("weight")) for part in known]
     alone = F.coalesce(F.log(F.col("p") / unseen), F.lit(0.0)) + F.coalesce(F.log("share"), F.lit(0.0))
     single = vocabulary.select(F.col("word").alias("gram"), F.coalesce("total", F.lit(1)).alias("n"), alone.cast("float").alias("weight"))
     empty = words.sparkSession.range(1).select(
         F.lit(0).cast("long").alias("gram"), F.lit(2**62).alias("n"), F.lit(float(np.log(unseen))).cast("float").alias("weight")
     )
-    return stored(known.union(single).union(empty), "language-model")
+    return stored_in_parts([*known, single.union(empty)], "language-model")
 
 
 class Table:
@@ -222,20 +229,26 @@ def surprises(texts: DataFrame, model: DataFrame, frequent: int = 1_000_000) ->
     place = F.shiftrightunsigned("gram", 32).bitwiseXOR(F.shiftright(F.col("gram").bitwiseAND(F.lit(LOW)), 32 - FILTER_BITS))
     place = place.bitwiseAND(F.lit(2**FILTER_BITS - 1))
     bit = F.expr("shiftleft(1L, int(place & 63))")
-    filled = rare.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    with freed_shuffles(model.sparkSession):
+        filled = rare.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(2**FILTER_BITS // 64, U64)
     bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(U64)
     keyed = texts.where("text IS NOT NULL").select(F.xxhash64("text").alias("key"), "text")
-    sent = keyed.mapInArrow(_look_up(sc.broadcast(table), sc.broadcast(bits)), "key long, gram long, share double, usual double")
-    parts = sent.join(rare, "gram", "left").groupBy("key")
+    look_up = _look_up(sc.broadcast(table), sc.broadcast(bits))
     # Copies of a text each send their n-grams.
     total = F.coalesce(F.sum(F.col("share") * F.col("weight")), F.lit(0.0)) + F.sum("usual")
-    return parts.agg((total / F.count("usual")).alias("surprise"))
+
+    def scored(part: int) -> DataFrame:
+        sent = keyed.where(F.pmod("key", F.lit(PARTS)) == part).mapInArrow(look_up, "key long, gram long, share double, usual double")
+        # An n-gram is in the model once, so a task's share of it is small and needs no sorting.
+        return sent.join(rare.hint("shuffle_hash"), "gram", "left").groupBy("key").agg((total / F.count("usual")).alias("surprise"))
+
+    return stored_in_parts(map(scored, range(PARTS)), "surprises")
 
 
 def add_surprise(docs: DataFrame, model: DataFrame, frequent: int = 1_000_000) -> DataFrame:
     """Add ``surprise`` of the column ``text`` to every document; null for null texts and those without words."""
-    found = _sized(stored(surprises(docs, model, frequent), "surprises").withColumnRenamed("key", "_key"))
+    found = _sized(surprises(docs, model, frequent).withColumnRenamed("key", "_key"))
     docs = docs.drop("surprise")
     return docs.withColumn("_text_key", F.xxhash64("text")).join(found, F.col("_text_key") == F.col("_key"), "left").drop("_key", "_text_key")
 
@@ -261,8 +274,9 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``labels`` has ``doc_id, quality, toxic``; null ids are in neither.
     """
-    good = docs.join(_sized(materialize(trusted(labels).where(~held_out()))), "doc_id", "left_semi")
-    return kneser_ney(good), toxic_starts(docs, labels)
+    with freed_shuffles(docs.sparkSession):
+        good = docs.join(_sized(materialize(trusted(labels).where(~held_out()))), "doc_id", "left_semi")
+        return kneser_ney(good), toxic_starts(docs, labels)
 
 
 def judge(docs: DataFrame, model: DataFrame, starts: DataFrame) -> DataFrame:
